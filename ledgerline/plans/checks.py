@@ -10,11 +10,11 @@ import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline import retail
 from ledgerline.operators import quality as q
 from ledgerline.plans import feeds
+from ledgerline.plans.reference_sql import gold_suite_sql, silver_suite_sql
 from ledgerline.sources.tables import read_table
 
 TABLES = [feeds.RECORDS, feeds.SILVER, feeds.GOLD, feeds.BATCHES]
@@ -167,6 +167,10 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_layers(spark, f"{root}/{feeds.SILVER}.parquet", f"{root}/{feeds.GOLD}.parquet")
 
 
+# Reference SQL (DuckDB): the verdict rows of both suites on the stored tables.
+QUALITY_GATE_SQL = f"{silver_suite_sql('orders_current')} UNION ALL {gold_suite_sql('status_totals')}"
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command line: ``python -m ledgerline.plans.checks SILVER_PATH GOLD_PATH``.
 

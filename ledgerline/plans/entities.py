@@ -10,6 +10,7 @@ from ledgerline.operators import inventory as inv
 from ledgerline.operators import payments as pay
 from ledgerline.operators.decode import decode_records, decoded_entities
 from ledgerline.plans import feeds
+from ledgerline.plans.reference_sql import ALL_TOPICS_CTE, SILVER_SELECT, money_sum
 from ledgerline.retail import COMPLETED, CUSTOMERS, INVENTORY, ORDERS, PAYMENT_FAILED, PAYMENT_SUCCESS, PAYMENTS
 
 
@@ -122,3 +123,86 @@ def dq_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.unknown_references(
         payment_rows, "order_id", known, "order_id", "payments_order_id_references_orders"
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+CUSTOMER_PROFILES_CURRENT_SQL = (
+    f"WITH {ALL_TOPICS_CTE} SELECT customer_id, name, email, address, created_at, ingested_at FROM cus_cur"
+)
+
+PAYMENTS_CURRENT_SQL = (
+    f"WITH {ALL_TOPICS_CTE} SELECT payment_id, order_id, method, status, processed_at, ingested_at FROM pay_cur"
+)
+
+INVENTORY_CURRENT_SQL = (
+    f"WITH {ALL_TOPICS_CTE} SELECT item_id, sku, quantity, location, updated_at, ingested_at FROM inv_cur"
+)
+
+_OUTCOMES = (
+    "outcomes AS (SELECT order_id, COUNT(*) AS payment_count, "
+    "COUNT(*) FILTER (WHERE status = 'SUCCESS') AS success_count, "
+    "COUNT(*) FILTER (WHERE status = 'FAILED') AS failed_count, "
+    "COUNT(*) FILTER (WHERE status = 'SUCCESS') > 0 AS paid, "
+    "arg_max(method, (processed_at IS NOT NULL, processed_at, payment_id)) AS last_method "
+    "FROM pay_cur WHERE order_id IS NOT NULL GROUP BY order_id)"
+)
+
+PAYMENT_OUTCOME_PER_ORDER_SQL = (
+    f"WITH {ALL_TOPICS_CTE}, {_OUTCOMES} "
+    "SELECT order_id, payment_count, success_count, failed_count, paid, last_method FROM outcomes"
+)
+
+ORDER_PAYMENT_RECONCILIATION_SQL = (
+    f"WITH {ALL_TOPICS_CTE}, {_OUTCOMES}, j AS (SELECT COALESCE(l.order_id, o.order_id) AS order_id, "
+    "l.order_id IS NOT NULL AS has_order, l.status AS order_status, COALESCE(o.paid, false) AS paid "
+    "FROM lat l FULL OUTER JOIN outcomes o ON l.order_id = o.order_id), "
+    "k AS (SELECT order_id, CASE WHEN has_order THEN order_status END AS order_status, paid, "
+    "CASE WHEN NOT has_order THEN 'payment_without_order' "
+    "WHEN order_status = 'COMPLETED' AND NOT paid THEN 'completed_unpaid' "
+    "WHEN paid AND order_status IS DISTINCT FROM 'COMPLETED' THEN 'paid_not_completed' END AS issue FROM j) "
+    "SELECT * FROM k WHERE issue IS NOT NULL"
+)
+
+REVENUE_BY_PAYMENT_METHOD_SQL = (
+    f"WITH {ALL_TOPICS_CTE}, m AS (SELECT order_id, "
+    "arg_max(method, (processed_at IS NOT NULL, processed_at, payment_id)) AS method FROM pay_cur "
+    "WHERE status = 'SUCCESS' AND order_id IS NOT NULL GROUP BY order_id) "
+    f"SELECT m.method, COUNT(*) AS order_count, {money_sum('l.amount')} AS total_revenue "
+    "FROM lat l LEFT JOIN m USING (order_id) WHERE l.status = 'COMPLETED' GROUP BY m.method"
+)
+
+PAYMENT_METHOD_MIX_SQL = (
+    f"WITH {ALL_TOPICS_CTE} SELECT method, status, COUNT(*) AS payment_count FROM pay_cur GROUP BY method, status"
+)
+
+ORDERS_ENRICHED_SQL = (
+    f"WITH {ALL_TOPICS_CTE}, {_OUTCOMES} SELECT l.order_id, l.customer_id, l.amount, l.status, l.created_at, "
+    "l.ingested_at, c.name AS customer_name, c.email AS customer_email, COALESCE(o.paid, false) AS paid, "
+    "CAST(COALESCE(o.payment_count, 0) AS BIGINT) AS payment_count FROM lat l "
+    "LEFT JOIN cus_cur c ON l.customer_id = c.customer_id LEFT JOIN outcomes o ON l.order_id = o.order_id"
+)
+
+CUSTOMER_DUPLICATE_EMAILS_SQL = (
+    f"WITH {ALL_TOPICS_CTE}, e AS (SELECT lower(trim(email)) AS email, customer_id FROM cus_cur) "
+    "SELECT email, COUNT(DISTINCT customer_id) AS customer_count FROM e "
+    "WHERE email IS NOT NULL AND email <> '' GROUP BY email HAVING COUNT(DISTINCT customer_id) >= 2"
+)
+
+STOCK_BY_LOCATION_SQL = (
+    f"WITH {ALL_TOPICS_CTE} SELECT location, COUNT(*) AS item_count, "
+    "CAST(SUM(quantity) AS BIGINT) AS total_quantity FROM inv_cur GROUP BY location"
+)
+
+OUT_OF_STOCK_ITEMS_SQL = (
+    f"WITH {ALL_TOPICS_CTE} SELECT item_id, sku, location, updated_at, ingested_at FROM inv_cur WHERE quantity = 0"
+)
+
+ORPHAN_ORDER_COUNT_SQL = (
+    f"WITH {ALL_TOPICS_CTE} SELECT COUNT(*) AS metric_value FROM lat WHERE customer_id IS NOT NULL "
+    "AND customer_id NOT IN (SELECT customer_id FROM cus WHERE customer_id IS NOT NULL)"
+)
+
+ORPHAN_PAYMENT_COUNT_SQL = (
+    f"WITH {ALL_TOPICS_CTE} SELECT COUNT(*) AS metric_value FROM pay WHERE order_id IS NOT NULL "
+    "AND order_id NOT IN (SELECT order_id FROM ord WHERE order_id IS NOT NULL)"
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import history, sketches, summaries
 from ledgerline.operators.decode import rejected_records
 from ledgerline.plans import feeds
+from ledgerline.plans.reference_sql import ORDERS_CTE, SILVER_SELECT, money_sum
 from ledgerline.retail import COMPLETED, ORDERS
 from ledgerline.schemas import SILVER_COLUMNS
 
@@ -78,3 +79,59 @@ def amount_quantiles_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order amount per status."""
     latest = feeds.latest_orders(feeds.records(spark, data_dir))
     return sketches.approx_quantiles(latest, ["status"], "amount")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_COMPLETED_AMOUNT = "CASE WHEN status = 'COMPLETED' THEN amount END"
+
+DECODE_ORDERS_SQL = f"WITH {ORDERS_CTE} SELECT {SILVER_SELECT} FROM ord WHERE order_id IS NOT NULL"
+
+LATEST_ORDER_STATE_SQL = f"WITH {ORDERS_CTE} SELECT {SILVER_SELECT} FROM lat"
+
+REVENUE_BY_STATUS_SQL = (
+    f"WITH {ORDERS_CTE} SELECT status, COUNT(*) AS order_count, {money_sum('amount')} AS total_revenue "
+    "FROM lat GROUP BY status"
+)
+
+DAILY_SALES_SUMMARY_SQL = (
+    f"WITH {ORDERS_CTE} SELECT DATE '1970-01-01' + CAST(floor(created_at / 86400) AS INTEGER) AS order_date, "
+    f"status, COUNT(*) AS order_count, {money_sum('amount')} AS total_revenue FROM lat GROUP BY 1, 2"
+)
+
+CUSTOMER_ORDER_TOTALS_SQL = (
+    f"WITH {ORDERS_CTE} SELECT customer_id, COUNT(*) AS order_count, "
+    "COUNT(*) FILTER (WHERE status = 'COMPLETED') AS completed_count, "
+    f"{money_sum(_COMPLETED_AMOUNT)} AS completed_revenue, "
+    "MIN(created_at) AS first_created_at, MAX(created_at) AS last_created_at FROM lat GROUP BY customer_id"
+)
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = (
+    f"WITH {ORDERS_CTE}, t AS (SELECT customer_id, "
+    f"{money_sum(_COMPLETED_AMOUNT)} AS completed_revenue, "
+    "COUNT(*) FILTER (WHERE status = 'COMPLETED') AS completed_count FROM lat GROUP BY customer_id) "
+    "SELECT CAST(row_number() OVER (ORDER BY completed_revenue DESC, customer_id ASC) AS INTEGER) AS rank, "
+    "customer_id, completed_revenue, completed_count FROM t "
+    "WHERE customer_id IS NOT NULL AND completed_revenue IS NOT NULL "
+    "ORDER BY completed_revenue DESC, customer_id ASC LIMIT 10"
+)
+
+ORDER_EVENT_HISTORY_SQL = (
+    f"WITH {ORDERS_CTE} SELECT e.order_id, COUNT(*) AS event_count, MIN(e.ingested_at) AS first_ingested_at, "
+    "MAX(e.ingested_at) AS last_ingested_at, COUNT(DISTINCT e.status) AS status_count, "
+    "ANY_VALUE(l.status) AS final_status FROM ord e JOIN lat l USING (order_id) "
+    "WHERE e.order_id IS NOT NULL GROUP BY e.order_id"
+)
+
+ORDER_STATUS_TRANSITIONS_SQL = (
+    f"WITH {ORDERS_CTE}, seq AS (SELECT order_id, status AS to_status, "
+    "lag(status) OVER w AS from_status, row_number() OVER w AS n FROM ord WHERE order_id IS NOT NULL "
+    "WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at, \"partition\", \"offset\")) "
+    "SELECT from_status, to_status, COUNT(*) AS transitions, COUNT(DISTINCT order_id) AS orders FROM seq "
+    "WHERE n > 1 AND from_status IS DISTINCT FROM to_status GROUP BY from_status, to_status"
+)
+
+QUARANTINE_REJECTED_RECORDS_SQL = (
+    f"WITH {ORDERS_CTE} SELECT 'orders' AS topic, \"partition\", \"offset\", ingested_at AS \"timestamp\", "
+    "txt AS value, CASE WHEN obj IS NULL THEN 'unparsable' ELSE 'missing_key' END AS reason "
+    "FROM ord WHERE order_id IS NULL"
+)

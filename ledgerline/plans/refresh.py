@@ -25,6 +25,7 @@ from ledgerline.operators.log_health import committed_ends, uncommitted_records
 from ledgerline.operators.records import bronze_envelope
 from ledgerline.operators.upsert import upsert, upsert_newer_only
 from ledgerline.plans import feeds
+from ledgerline.plans.reference_sql import ORDERS_CTE, SILVER_SELECT, gold_suite_sql, money_sum, silver_suite_sql
 from ledgerline.schemas import BRONZE, GOLD_COLUMNS, INGEST_BATCHES, SILVER_COLUMNS
 from ledgerline.session import bounded_broadcast, new_run_dir
 from ledgerline.sources.tables import Layer, read_table
@@ -345,3 +346,74 @@ def ingest_bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     log.write.parquet(f"{run}/ingest_batches")
     # The run folder is kept: the returned frame reads from it lazily.
     return appended
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+SILVER_FIRST_LOAD_SQL = f"WITH {ORDERS_CTE} SELECT {SILVER_SELECT} FROM lat"
+
+_REFRESHED = (
+    f"refreshed AS (SELECT {SILVER_SELECT} FROM orders_current t "
+    "WHERE t.order_id IS NULL OR t.order_id NOT IN (SELECT order_id FROM lat) "
+    f"UNION ALL SELECT {SILVER_SELECT} FROM lat)"
+)
+
+REFRESH_SILVER_ORDERS_SQL = f"WITH {ORDERS_CTE}, {_REFRESHED} SELECT * FROM refreshed"
+
+STAGE_COUNTS_SQL = (
+    f"WITH {ORDERS_CTE}, {_REFRESHED} "
+    "SELECT 'parsed' AS stage, COUNT(*) AS row_count FROM ord WHERE order_id IS NOT NULL "
+    "UNION ALL SELECT 'deduplicated', COUNT(*) FROM lat "
+    "UNION ALL SELECT 'written', COUNT(*) FROM refreshed"
+)
+
+SILVER_CHANGE_SUMMARY_SQL = (
+    f"WITH {ORDERS_CTE}, ids AS (SELECT DISTINCT order_id FROM orders_current WHERE order_id IS NOT NULL) "
+    "SELECT 'inserted' AS change, COUNT(*) AS row_count FROM lat WHERE order_id NOT IN (SELECT order_id FROM ids) "
+    "UNION ALL SELECT 'replaced', COUNT(*) FROM lat WHERE order_id IN (SELECT order_id FROM ids) "
+    "UNION ALL SELECT 'kept', COUNT(*) FROM orders_current "
+    "WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM lat)"
+)
+
+UPSERT_ORDERS_NEWER_ONLY_SQL = (
+    f"WITH {ORDERS_CTE}, tmax AS (SELECT order_id, MAX(ingested_at) AS m FROM orders_current "
+    "WHERE order_id IS NOT NULL GROUP BY order_id), "
+    "win AS (SELECT l.* FROM lat l LEFT JOIN tmax USING (order_id) WHERE tmax.m IS NULL OR l.ingested_at > tmax.m) "
+    f"SELECT {SILVER_SELECT} FROM orders_current t "
+    "WHERE t.order_id IS NULL OR t.order_id NOT IN (SELECT order_id FROM win) "
+    f"UNION ALL SELECT {SILVER_SELECT} FROM win"
+)
+
+# Applying the feed day by day with the newer-only rule equals applying it at once.
+INCREMENTAL_SILVER_BY_DAY_SQL = UPSERT_ORDERS_NEWER_ONLY_SQL
+
+GOLD_RECONCILIATION_SQL = (
+    f"WITH computed AS (SELECT status, {money_sum('amount')} AS computed_revenue, "
+    "COUNT(order_id) AS computed_count FROM orders_current GROUP BY status), "
+    "stored AS (SELECT status, total_revenue AS stored_revenue, order_count AS stored_count FROM status_totals) "
+    "SELECT s.status, s.stored_revenue, c.computed_revenue, s.stored_count, c.computed_count, "
+    "COALESCE(s.stored_count = c.computed_count AND ((s.stored_revenue IS NULL AND c.computed_revenue IS NULL) "
+    "OR abs(s.stored_revenue - c.computed_revenue) < 0.005), false) AS matches "
+    "FROM stored s LEFT JOIN computed c ON s.status IS NOT DISTINCT FROM c.status "
+    "UNION ALL SELECT c.status, NULL, c.computed_revenue, NULL, c.computed_count, false FROM computed c "
+    "WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.status IS NOT DISTINCT FROM c.status)"
+)
+
+
+GATED_REFRESH_SQL = (
+    f"WITH {ORDERS_CTE}, {_REFRESHED}, "
+    f"fresh AS (SELECT status, {money_sum('amount')} AS total_revenue, COUNT(order_id) AS order_count "
+    "FROM refreshed GROUP BY status), "
+    f"silver_gate AS ({silver_suite_sql('refreshed')}), gold_gate AS ({gold_suite_sql('fresh')}) "
+    "SELECT * FROM silver_gate UNION ALL "
+    "SELECT * FROM gold_gate WHERE (SELECT overall_status FROM silver_gate) = 'PASS'"
+)
+
+INGEST_BRONZE_RESUME_SQL = (
+    "WITH rec AS (SELECT * FROM topic_records QUALIFY row_number() OVER "
+    "(PARTITION BY topic, \"partition\", \"offset\") = 1), "
+    "done AS (SELECT topic, \"partition\", MAX(end_offset) AS committed_end FROM ingest_batches "
+    "WHERE committed GROUP BY 1, 2) "
+    "SELECT r.topic, CASE WHEN key IS NOT NULL THEN try(decode(key)) END AS key, "
+    "CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS value, r.\"timestamp\" "
+    "FROM rec r LEFT JOIN done d USING (topic, \"partition\") WHERE r.\"offset\" >= COALESCE(d.committed_end, 0)"
+)

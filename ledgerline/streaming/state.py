@@ -28,6 +28,7 @@ from ledgerline.functions.money import to_cents
 from ledgerline.functions.time import epoch_micros
 from ledgerline.operators.decode import decoded_entities
 from ledgerline.operators.latest import latest_per_key
+from ledgerline.plans.orders import LATEST_ORDER_STATE_SQL, REVENUE_BY_STATUS_SQL
 from ledgerline.retail import ORDERS
 from ledgerline.schemas import SILVER_COLUMNS
 from ledgerline.session import new_run_dir
@@ -180,3 +181,9 @@ def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_status_totals(spark, record_stream(spark, data_dir, RECORD_FILES), f"{run}/totals", f"{run}/checkpoint")
     run_available(query)
     return current_totals(spark, f"{run}/totals")
+
+
+# Reference SQL (DuckDB): once all records are processed the streamed state
+# equals the batch results over the whole table.
+STREAM_ORDER_STATE_SQL = LATEST_ORDER_STATE_SQL
+STREAM_STATUS_TOTALS_SQL = REVENUE_BY_STATUS_SQL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.log_health import hourly_volume
 from ledgerline.operators.records import LOG_POSITION
+from ledgerline.plans.log import TOPIC_HOURLY_VOLUME_SQL
 from ledgerline.session import new_run_dir
 from ledgerline.sources.streams import record_stream
 from ledgerline.streaming.runner import batch_path, last_batch, run_available, write_batch
@@ -43,3 +44,7 @@ def stream_topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(batch_path(f"{run}/volume", last)).select(
         "topic", "hour", "record_count", "value_bytes", "keyless"
     )
+
+
+# Reference SQL (DuckDB): the streamed report equals the batch report.
+TOPIC_HOURLY_VOLUME_STREAM_SQL = TOPIC_HOURLY_VOLUME_SQL
