@@ -10,10 +10,14 @@ from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.schemas import TOPIC_RECORDS
+
 TABLES = ["topic_records", "orders_current", "status_totals", "ingest_batches"]
 _EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+UTC = datetime.timezone.utc
 
 
 def data_root() -> str:
@@ -87,3 +91,31 @@ def assert_same(spark_df: DataFrame, sql: str, folder: str, columns: list[str] |
             f"only in spark {only_spark}; only in sql {only_sql}"
         )
     return sum(a.values())
+
+
+def ts(day: int, hour: int = 0, minute: int = 0, second: int = 0, micro: int = 0) -> datetime.datetime:
+    """An instant in June 2026 (UTC)."""
+    return datetime.datetime(2026, 6, day, hour, minute, second, micro, tzinfo=UTC)
+
+
+def records(spark: SparkSession, rows: list[dict]):
+    """A topic_records frame from dicts; text values are encoded as UTF-8."""
+
+    def as_bytes(v):
+        if v is None or isinstance(v, (bytes, bytearray)):
+            return v
+        return v.encode("utf-8")
+
+    data = [
+        (
+            as_bytes(r.get("key")),
+            as_bytes(r.get("value")),
+            r.get("topic", "orders"),
+            r.get("partition", 0),
+            r["offset"],
+            r["timestamp"],
+            0,
+        )
+        for r in rows
+    ]
+    return spark.createDataFrame(data, TOPIC_RECORDS)
