@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -57,6 +57,7 @@ def upsert_newer_only(
     source: DataFrame,
     keys: list[str],
     newer_than: str,
+    broadcast_below_rows: int | None = None,
 ) -> DataFrame:
     """Upsert where a source row replaces a key's target rows only if it is newer.
 
@@ -65,12 +66,36 @@ def upsert_newer_only(
     key stay unchanged. Target rows with a NULL or unmatched key are kept.
     Applying a feed in time-ordered batches gives the same result as applying
     it at once.
+
+    Two plans compute the same result. By default the target and the source
+    are shuffled together once on the key and one window decides per key;
+    rows with a NULL key bypass the shuffle, so they cannot pile up in one
+    task. When ``broadcast_below_rows`` is given and the source is proven to
+    hold at most that many rows, the source is broadcast instead and the
+    target is only scanned, never shuffled.
     """
     columns = target.columns
     src = source.select(*columns)
+    if broadcast_below_rows is not None and src.limit(broadcast_below_rows + 1).count() <= broadcast_below_rows:
+        return _newer_only_broadcast(target.select(*columns), F.broadcast(src), keys, newer_than)
+    key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    tagged = target.where(~key_null).withColumn("_from_source", F.lit(False)).unionByName(
+        src.withColumn("_from_source", F.lit(True))
+    )
+    per_key = Window.partitionBy(*keys)
+    stored_max = F.max(F.when(~F.col("_from_source"), F.col(newer_than))).over(per_key)
+    source_wins = F.col("_from_source") & (F.col("_stored_max").isNull() | (F.col(newer_than) > F.col("_stored_max")))
+    decided = (
+        tagged.withColumn("_stored_max", stored_max)
+        .withColumn("_wins", source_wins)
+        .withColumn("_key_won", F.max(F.col("_wins")).over(per_key))
+    )
+    keep = (F.col("_from_source") & F.col("_wins")) | (~F.col("_from_source") & ~F.col("_key_won"))
+    return decided.where(keep).select(*columns).unionByName(target.where(key_null).select(*columns))
+
+
+def _newer_only_broadcast(target: DataFrame, src: DataFrame, keys: list[str], newer_than: str) -> DataFrame:
     src_keys = src.select(*keys)
-    # Newest stored time of each key the source touches; the semi join lets a
-    # small source be broadcast so the target is filtered without a shuffle.
     stored = (
         target.join(src_keys, keys, "left_semi")
         .groupBy(*keys)
@@ -79,7 +104,7 @@ def upsert_newer_only(
     winners = (
         src.join(stored, keys, "left")
         .where(F.col("_stored_max").isNull() | (F.col(newer_than) > F.col("_stored_max")))
-        .select(*columns)
+        .select(*target.columns)
     )
-    kept = target.join(winners.select(*keys), keys, "left_anti")
-    return kept.select(*columns).unionByName(winners)
+    kept = target.join(F.broadcast(winners.select(*keys)), keys, "left_anti")
+    return kept.unionByName(winners)

@@ -10,7 +10,6 @@ lost executor recomputes from that table, not from the raw log.
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,13 +25,11 @@ from ledgerline.operators.records import bronze_envelope
 from ledgerline.operators.upsert import upsert, upsert_newer_only
 from ledgerline.plans import feeds
 from ledgerline.plans.reference_sql import ORDERS_CTE, SILVER_SELECT, gold_suite_sql, money_sum, silver_suite_sql
-from ledgerline.schemas import BRONZE, GOLD_COLUMNS, INGEST_BATCHES, SILVER_COLUMNS
+from ledgerline.schemas import BRONZE, GOLD_COLUMNS, INGEST_BATCHES, SILVER_COLUMNS, SILVER_ORDERS
 from ledgerline.session import bounded_broadcast, new_run_dir
 from ledgerline.sources.tables import Layer, read_table
 
 ORDER_KEY = ["order_id"]
-_EPOCH = datetime.date(1970, 1, 1)
-_MICROS_PER_DAY = 86_400_000_000
 
 
 @dataclass
@@ -286,24 +283,29 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_silver_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh Silver once per UTC day of records with the newer-only rule; returns the last Silver.
 
-    Each day's run reads only that day's records (a timestamp range that
-    Parquet can skip row groups on), upserts its latest order states into the
-    previous day's Silver and writes a new snapshot.
+    The latest state of each order within each day is computed for all days
+    in one pass (one decode of the log, one shuffle on order and day) and
+    written partitioned by day. Each day's run then reads only its own
+    partition, upserts it into the previous day's Silver and writes a new
+    snapshot, so every day starts from the Silver the day before produced.
     """
-    recs = feeds.records(spark, data_dir)
-    orders = recs.where(F.col("topic") == F.lit("orders"))
-    days = [r.d for r in orders.select(utc_date_of_instant("timestamp").alias("d")).distinct().orderBy("d").collect()]
-    silver = _run_layer(spark, "incremental_silver_by_day", "silver")
+    run = new_run_dir(spark, "incremental_silver_by_day")
+    events = feeds.order_events_with_duplicates(feeds.records(spark, data_dir)).withColumn(
+        "_day", utc_date_of_instant("ingested_at")
+    )
+    per_day = latest_per_key(events, ["_day", "order_id"], newest_first())
+    staged = f"{run}/daily_latest"
+    day_count = Observation("days")
+    per_day = per_day.observe(day_count, F.collect_set("_day").alias("days"))
+    per_day.select(*SILVER_COLUMNS, "_day").write.partitionBy("_day").parquet(staged)
+    days = sorted(day_count.get["days"])
+    daily = spark.read.parquet(staged)
+    silver = Layer(spark, f"{run}/silver")
     current = read_table(spark, data_dir, feeds.SILVER).select(*SILVER_COLUMNS)
     for day in days:
-        start = (day - _EPOCH).days * _MICROS_PER_DAY
-        day_records = recs.where(
-            (F.col("timestamp") >= F.timestamp_micros(F.lit(start)))
-            & (F.col("timestamp") < F.timestamp_micros(F.lit(start + _MICROS_PER_DAY)))
-        )
-        source = feeds.latest_orders(day_records)
+        source = daily.where(F.col("_day") == F.lit(day)).select(*SILVER_COLUMNS)
         path = silver.write(upsert_newer_only(current, source, ORDER_KEY, "ingested_at"))
-        current = spark.read.parquet(path).select(*SILVER_COLUMNS)
+        current = spark.read.schema(SILVER_ORDERS).parquet(path)
     return current
 
 

@@ -1,31 +1,27 @@
 """Continuously maintained order state and per-status totals.
 
-``stream_order_state`` keeps the latest record of every order in Spark's
-state store with a streaming aggregation (``max`` over a struct that sorts
-by record time, partition and offset), so a late record can never replace a
-newer one and the result does not depend on batch boundaries. Each
-micro-batch appends the orders whose state changed to a change table; the
+Both jobs keep the latest record of every order in Spark's state store with
+a streaming aggregation (``max`` over a struct that sorts by record time,
+partition and offset), so a late record can never replace a newer one and
+the result does not depend on batch boundaries. Each micro-batch appends the
+orders whose state changed to a change table, partitioned by batch id; the
 current Silver is the newest row per order of that table.
 
-``stream_status_totals`` needs to move an order out of its old status group
-when it changes, which a plain aggregation cannot do. A small stateful
-function (``applyInPandasWithState``, one call per changed order and batch)
-keeps each order's counted state and emits a retraction of the old state and
-an insertion of the new one. Each micro-batch folds those deltas into the
-totals table, which has one row per status.
+``stream_status_totals`` must also move an order out of its old status
+group when it changes. It does so without any per-order Python: the state
+each changed order was last counted with is looked up in the change table
+of earlier batches, and ``-old``/``+new`` deltas are folded into the totals
+table, which has one row per status. Every output is written to a folder
+named after its batch id, so a batch retried after a failure rewrites the
+same folders and nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.functions.money import to_cents
-from ledgerline.functions.time import epoch_micros
 from ledgerline.operators.decode import decoded_entities
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans.orders import LATEST_ORDER_STATE_SQL, REVENUE_BY_STATUS_SQL
@@ -81,86 +77,87 @@ def _silver_ddl() -> str:
     )
 
 
-_STATE_SCHEMA = "ts long, partition int, offset long, status string, cents long, has_amount boolean"
-_DELTA_SCHEMA = "status string, d_orders long, d_cents long, d_amounts long"
+def _previous_states(spark: SparkSession, changes_root: str, batch_id: int, changed: DataFrame) -> DataFrame | None:
+    """The last recorded state, before ``batch_id``, of each order changed in this batch."""
+    if last_batch(spark, changes_root, before=batch_id) is None:
+        return None
+    history = spark.read.parquet(changes_root).where(F.col("batch_id") < F.lit(batch_id))
+    touched = history.join(changed.select("order_id"), "order_id", "left_semi")
+    newest = [F.col(c).desc() for c in _VERSION]
+    return latest_per_key(touched, ["order_id"], newest)
 
 
-def _order_tracker():
-    """The per-order state function, built in a closure so it is shipped by value.
+def _fold_into_totals(spark: SparkSession, totals_root: str, batch_id: int, deltas: DataFrame) -> None:
+    """Add this batch's per-status deltas to the previous totals and write them under the batch id."""
+    change = deltas.groupBy("status").agg(
+        F.sum("d_orders").alias("d_orders"), F.sum("d_cents").alias("d_cents"), F.sum("d_amounts").alias("d_amounts")
+    )
+    prev_id = last_batch(spark, totals_root, before=batch_id)
+    if prev_id is None:
+        merged = change.select(
+            "status",
+            F.col("d_orders").alias("orders"),
+            F.col("d_cents").alias("cents"),
+            F.col("d_amounts").alias("amounts"),
+        )
+    else:
+        prev = spark.read.parquet(batch_path(totals_root, prev_id))
+        j = prev.join(change, prev["status"].eqNullSafe(change["status"]), "full_outer")
+        merged = j.select(
+            F.coalesce(prev["status"], change["status"]).alias("status"),
+            (F.coalesce(prev["orders"], F.lit(0)) + F.coalesce(change["d_orders"], F.lit(0))).alias("orders"),
+            (F.coalesce(prev["cents"], F.lit(0)) + F.coalesce(change["d_cents"], F.lit(0))).alias("cents"),
+            (F.coalesce(prev["amounts"], F.lit(0)) + F.coalesce(change["d_amounts"], F.lit(0))).alias("amounts"),
+        )
+    write_batch(merged.where(F.col("orders") != 0), totals_root, batch_id)
 
-    Executors then need only pandas, not this package, to run it.
-    """
 
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Emit the retraction and insertion that a newer record of one order causes.
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.sort_values(["ts", "partition", "offset"], kind="mergesort").iloc[-1]
-            candidate = (int(row["ts"]), int(row["partition"]), int(row["offset"]))
-            if best is None or candidate > best[0]:
-                best = (candidate, row)
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and (old[0], old[1], old[2]) >= best[0]:
-            return  # a late record: the counted state is newer
-        row = best[1]
-        status = None if pd.isna(row["status"]) else str(row["status"])
-        has_amount = not pd.isna(row["cents"])
-        cents = int(row["cents"]) if has_amount else 0
-        out = []
-        if old is not None:
-            out.append((old[3], -1, -(old[4] or 0), -1 if old[5] else 0))
-        out.append((status, 1, cents, 1 if has_amount else 0))
-        state.update((best[0][0], best[0][1], best[0][2], status, cents, has_amount))
-        yield pd.DataFrame(out, columns=["status", "d_orders", "d_cents", "d_amounts"])
-
-    return track
-
-
-def _fold_deltas(spark: SparkSession, totals_root: str):
-    def fold(deltas: DataFrame, batch_id: int) -> None:
-        change = deltas.groupBy("status").agg(
-            F.sum("d_orders").alias("d_orders"), F.sum("d_cents").alias("d_cents"), F.sum("d_amounts").alias("d_amounts")
-        )
-        prev_id = last_batch(spark, totals_root, before=batch_id)
-        if prev_id is None:
-            merged = change.select(
-                "status",
-                F.col("d_orders").alias("orders"),
-                F.col("d_cents").alias("cents"),
-                F.col("d_amounts").alias("amounts"),
-            )
-        else:
-            prev = spark.read.parquet(batch_path(totals_root, prev_id))
-            j = prev.join(change, prev["status"].eqNullSafe(change["status"]), "full_outer")
-            merged = j.select(
-                F.coalesce(prev["status"], change["status"]).alias("status"),
-                (F.coalesce(prev["orders"], F.lit(0)) + F.coalesce(change["d_orders"], F.lit(0))).alias("orders"),
-                (F.coalesce(prev["cents"], F.lit(0)) + F.coalesce(change["d_cents"], F.lit(0))).alias("cents"),
-                (F.coalesce(prev["amounts"], F.lit(0)) + F.coalesce(change["d_amounts"], F.lit(0))).alias("amounts"),
-            )
-        write_batch(merged.where(F.col("orders") != 0), totals_root, batch_id)
-
-    return fold
-
-
-def start_status_totals(spark: SparkSession, records: DataFrame, totals_root: str, checkpoint: str, available_now: bool = True):
-    """Maintain revenue and order count per status of the orders' latest states."""
-    events = decoded_entities(records, ORDERS).select(
-        "order_id",
-        epoch_micros("ingested_at").alias("ts"),
-        "partition",
-        "offset",
+def _counted(df: DataFrame, sign: int) -> DataFrame:
+    cents = (to_cents("amount") * F.lit(100)).cast("bigint")
+    return df.select(
         "status",
-        (to_cents("amount") * F.lit(100)).cast("bigint").alias("cents"),
-    )
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        _order_tracker(), _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        F.lit(sign).cast("bigint").alias("d_orders"),
+        (F.coalesce(cents, F.lit(0)) * F.lit(sign)).alias("d_cents"),
+        F.when(cents.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("d_amounts"),
     )
-    writer = deltas.writeStream.foreachBatch(_fold_deltas(spark, totals_root)).option("checkpointLocation", checkpoint)
+
+
+def start_status_totals(
+    spark: SparkSession,
+    records: DataFrame,
+    totals_root: str,
+    checkpoint: str,
+    changes_root: str | None = None,
+    available_now: bool = True,
+):
+    """Maintain revenue and order count per status of the orders' latest states.
+
+    The latest state of every order lives in the streaming aggregation's
+    state store. Each micro-batch receives the orders whose state changed,
+    looks up the state each of them was last counted with (the change log
+    of earlier batches, read with partition pruning and a semi join on the
+    changed ids), and folds ``-old`` and ``+new`` into the totals: an order
+    that changes status leaves its old group. The change log doubles as the
+    order state table (see :func:`current_orders`).
+    """
+    changes_root = changes_root or f"{totals_root.rstrip('/')}_changes"
+    events = decoded_entities(records, ORDERS)
+    payload = [c for c in SILVER_COLUMNS if c not in ("order_id", "ingested_at")]
+    state = events.groupBy("order_id").agg(F.max(F.struct(*_VERSION, *payload)).alias("_s"))
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.select("order_id", "_s.*").persist()
+        try:
+            previous = _previous_states(spark, changes_root, batch_id, changed)
+            deltas = _counted(changed, 1)
+            if previous is not None:
+                deltas = deltas.unionByName(_counted(previous, -1))
+            _fold_into_totals(spark, totals_root, batch_id, deltas)
+            write_batch(changed, changes_root, batch_id)
+        finally:
+            changed.unpersist()
+
+    writer = state.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
