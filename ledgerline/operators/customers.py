@@ -33,12 +33,15 @@ def unknown_references(
     Returns one verdict row. The known side is reduced to its distinct ids
     first (partial aggregation), and the left anti join is planned by Spark.
     """
+    # Rows are counted per value before the join, so a value held by a third
+    # of all rows (a marketplace customer) is one row on the join's input.
+    per_value = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     ids = known.select(F.col(known_column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    orphans = rows.where(F.col(column).isNotNull()).join(ids, F.col(column) == F.col("_ref"), "left_anti")
+    orphans = per_value.join(ids, F.col(column) == F.col("_ref"), "left_anti")
     check = q.Check(
         name=check_name,
         threshold=0.0,
-        metric=F.count(F.lit(1)),
+        metric=F.coalesce(F.sum("_n"), F.lit(0)),
         message=lambda m: F.format_string(f"%.0f rows whose {column} is unknown", m),
     )
     return q.run_checks(orphans, [check])

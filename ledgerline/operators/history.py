@@ -29,13 +29,40 @@ def state_transitions(events: DataFrame, key: str, state: str = "status") -> Dat
     Events of a key are ordered by record time, then partition, then offset.
     NULL differs from any text and equals NULL; repeated states add nothing.
     Returns ``from_<state>, to_<state>, transitions, orders``.
+
+    A key's events are never sorted in one task: the events are range
+    partitioned on (key, time, partition, offset), so Spark's sampled range
+    bounds split even a key holding a third of all events across tasks. Each
+    task pairs its own consecutive events; the pair that spans two tasks is
+    completed from a small table holding the last event of every task.
     """
-    w = Window.partitionBy(key).orderBy("ingested_at", "partition", "offset")
-    prev = F.lag(F.col(state)).over(w)
-    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
+    order = [key, "ingested_at", "partition", "offset"]
+    ranged = (
+        events.select(*order, state)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    within = Window.partitionBy("_part").orderBy("_pos")
+    paired = ranged.select(
+        key,
+        state,
+        "_part",
+        F.lag(F.struct(F.col(key).alias("k"), F.col(state).alias("s"))).over(within).alias("_prev"),
+    )
+    tails = ranged.groupBy("_part").agg(
+        F.max_by(F.struct(F.col(key).alias("k"), F.col(state).alias("s")), F.col("_pos")).alias("_tail")
+    )
+    before = tails.select(
+        "_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_tail_before")
+    )
+    prev = F.coalesce(F.col("_prev"), F.col("_tail_before"))
     moves = (
-        events.select(key, F.col(state).alias("_to"), prev.alias("_from"), has_prev.alias("_has_prev"))
-        .where(F.col("_has_prev") & ~F.col("_from").eqNullSafe(F.col("_to")))
+        paired.join(F.broadcast(before), "_part", "left")
+        .select(key, F.col(state).alias("_to"), prev.alias("_p"))
+        .where((F.col("_p.k") == F.col(key)) & ~F.col("_p.s").eqNullSafe(F.col("_to")))
+        .select(key, "_to", F.col("_p.s").alias("_from"))
     )
     return moves.groupBy(F.col("_from").alias(f"from_{state}"), F.col("_to").alias(f"to_{state}")).agg(
         F.count(F.lit(1)).alias("transitions"),

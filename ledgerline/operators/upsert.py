@@ -47,9 +47,16 @@ def upsert(
     if delete_missing:
         return src
     src_keys = src.select(*keys).alias("_src")
-    tgt = target.alias("_tgt")
+    if null_safe:
+        tgt = target.alias("_tgt")
+        kept = tgt.join(src_keys, _key_condition(tgt, src_keys, keys, null_safe), "left_anti")
+        return kept.select(*columns).unionByName(src)
+    # Rows with a NULL key can never match; they bypass the join so that a
+    # large NULL group is never hashed into a single task.
+    key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    tgt = target.where(~key_null).alias("_tgt")
     kept = tgt.join(src_keys, _key_condition(tgt, src_keys, keys, null_safe), "left_anti")
-    return kept.select(*columns).unionByName(src)
+    return kept.select(*columns).unionByName(target.where(key_null).select(*columns)).unionByName(src)
 
 
 def upsert_newer_only(
