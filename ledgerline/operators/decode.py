@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.payload import finite_or_null, is_json_object, truncate_to_long
 from ledgerline.functions.text import utf8_text
+from ledgerline.sources.tables import spread_narrow_scan
 
 _JSON_TYPES = {
     "text": T.StringType(),
@@ -78,7 +79,10 @@ def decode_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     positions too.
     """
     payload = F.from_json(utf8_text("value"), spec.json_schema)
-    decoded = records.where(F.col("topic") == F.lit(spec.topic)).select(
+    topic_rows = records.where(F.col("topic") == F.lit(spec.topic)).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    decoded = spread_narrow_scan(topic_rows, ["partition", "offset"]).select(
         "topic", "partition", "offset", "timestamp", payload.alias(_PAYLOAD)
     )
     return decoded.select(
@@ -127,7 +131,10 @@ def rejected_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     """
     text = utf8_text("value")
     id_value = F.from_json(text, spec.json_schema)[spec.id_field]
-    flagged = records.where(F.col("topic") == F.lit(spec.topic)).select(
+    topic_rows = records.where(F.col("topic") == F.lit(spec.topic)).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    flagged = spread_narrow_scan(topic_rows, ["partition", "offset"]).select(
         "topic",
         "partition",
         "offset",

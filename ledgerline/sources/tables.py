@@ -25,6 +25,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_narrow_scan(df: DataFrame, keys: list[str], min_tasks: int | None = None) -> DataFrame:
+    """Spread a scan that yields far fewer tasks than there are cores.
+
+    A single Parquet row group cannot be split, so a large log delivered as
+    one file would be decoded by one task. When the scan has at most half as
+    many splits as the session's default parallelism, its rows are hash
+    partitioned on ``keys`` before the CPU-heavy work (choose keys that a
+    later step groups by, so that step needs no shuffle of its own). A large
+    input with many splits, and any streaming frame, is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target, *keys)
+    return df
+
+
 class Layer:
     """A layer stored as numbered, complete snapshots under one base path."""
 
