@@ -223,9 +223,10 @@ def row_consistency(
 
     Growth passes. An empty source passes with metric 0 and severity WARN.
     """
-    s = source.agg(F.count(F.lit(1)).alias("_src"))
-    t = target.agg(F.count(F.lit(1)).alias("_tgt"))
-    both = s.crossJoin(t)
+    # The target count is a scalar subquery: each side is counted once, with
+    # no join between them.
+    target_rows = target.agg(F.count(F.lit(1))).scalar()
+    both = source.agg(F.count(F.lit(1)).alias("_src")).withColumn("_tgt", target_rows)
     loss = F.try_divide((F.col("_src") - F.col("_tgt")) * F.lit(100.0), F.col("_src"))
     empty = F.col("_src") == 0
     return both.select(

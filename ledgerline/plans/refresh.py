@@ -94,9 +94,8 @@ def gold_totals(silver_rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     totals = summaries.sales_summary(silver_rows.select("order_id", "amount", "status"))
     stamp = F.current_timestamp()
     if stored is not None:
-        newest = stored.agg(F.max("updated_at").alias("_newest"))
-        totals = totals.crossJoin(newest)
-        stamp = F.greatest(stamp, F.col("_newest") + F.expr("INTERVAL 1 MICROSECOND"))
+        newest = stored.agg(F.max("updated_at")).scalar()
+        stamp = F.greatest(stamp, newest + F.expr("INTERVAL 1 MICROSECOND"))
     return totals.withColumn("updated_at", stamp).select(*GOLD_COLUMNS)
 
 
@@ -170,8 +169,8 @@ def silver_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("_stored").isNull()).alias("inserted"),
         F.count_if(F.col("_stored").isNotNull()).alias("replaced"),
     )
-    kept = target.join(source_ids, "order_id", "left_anti").agg(F.count(F.lit(1)).alias("kept"))
-    return moves.crossJoin(kept).select(
+    kept = target.join(source_ids, "order_id", "left_anti").agg(F.count(F.lit(1))).scalar()
+    return moves.withColumn("kept", kept).select(
         F.inline(
             F.array(
                 F.struct(F.lit("inserted").alias("change"), F.col("inserted").alias("row_count")),
@@ -327,15 +326,14 @@ def ingest_bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     appended = spark.read.parquet(bronze_path).select(*BRONZE.fieldNames())
 
     # Advance the checkpoint: one new committed batch per topic partition read.
-    next_batch = batches.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0)).alias("batch_id"))
+    next_batch = batches.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).scalar()
     ends = bounded_broadcast(committed_ends(batches), 100_000)
     progress = (
         recs.groupBy("topic", "partition")
         .agg((F.max("offset") + 1).alias("end_offset"))
         .join(ends, ["topic", "partition"], "left")
-        .crossJoin(next_batch)
         .select(
-            "batch_id",
+            next_batch.alias("batch_id"),
             "topic",
             "partition",
             F.coalesce(F.col("committed_end"), F.lit(0)).cast("bigint").alias("start_offset"),
