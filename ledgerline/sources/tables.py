@@ -37,8 +37,12 @@ def spread_narrow_scan(df: DataFrame, keys: list[str], min_tasks: int | None = N
     """
     if df.isStreaming:
         return df
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    try:
+        target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect): leave the plan as is
+        return df
+    if splits * 2 <= target:
         return df.repartition(target, *keys)
     return df
 

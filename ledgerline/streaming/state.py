@@ -77,16 +77,45 @@ def _silver_ddl() -> str:
     )
 
 
+def _snapshot_root(changes_root: str) -> str:
+    return f"{changes_root.rstrip('/')}_snapshots"
+
+
+def _history(spark: SparkSession, changes_root: str, batch_id: int) -> DataFrame | None:
+    """Every recorded order state before ``batch_id``: the newest compacted snapshot plus later changes."""
+    snap = last_batch(spark, _snapshot_root(changes_root), before=batch_id)
+    if last_batch(spark, changes_root, before=batch_id) is None:
+        return None
+    changes = spark.read.parquet(changes_root).where(F.col("batch_id") < F.lit(batch_id))
+    if snap is None:
+        return changes.drop("batch_id")
+    recent = changes.where(F.col("batch_id") >= F.lit(snap)).drop("batch_id")
+    return spark.read.parquet(batch_path(_snapshot_root(changes_root), snap)).unionByName(recent)
+
+
 def _previous_states(spark: SparkSession, changes_root: str, batch_id: int, changed: DataFrame) -> DataFrame | None:
     """The last recorded state, before ``batch_id``, of each order changed in this batch."""
-    if last_batch(spark, changes_root, before=batch_id) is None:
+    history = _history(spark, changes_root, batch_id)
+    if history is None:
         return None
-    history = spark.read.parquet(changes_root).where(F.col("batch_id") < F.lit(batch_id))
     touched = history.join(changed.select("order_id"), "order_id", "left_semi")
     newest = [F.col(c).desc() for c in _VERSION]
     return latest_per_key(touched, ["order_id"], newest)
 
 
+def compact_changes(spark: SparkSession, changes_root: str, batch_id: int) -> None:
+    """Write the latest state of every order recorded before ``batch_id`` as one snapshot.
+
+    Later look-ups read that snapshot plus the changes from ``batch_id`` on,
+    so their cost no longer grows with the number of batches.
+    """
+    history = _history(spark, changes_root, batch_id)
+    if history is None:
+        return
+    newest = [F.col(c).desc() for c in _VERSION]
+    write_batch(latest_per_key(history, ["order_id"], newest), _snapshot_root(changes_root), batch_id)
+
+
 def _fold_into_totals(spark: SparkSession, totals_root: str, batch_id: int, deltas: DataFrame) -> None:
     """Add this batch's per-status deltas to the previous totals and write them under the batch id."""
     change = deltas.groupBy("status").agg(
@@ -129,6 +158,7 @@ def start_status_totals(
     checkpoint: str,
     changes_root: str | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
 ):
     """Maintain revenue and order count per status of the orders' latest states.
 
@@ -138,7 +168,8 @@ def start_status_totals(
     of earlier batches, read with partition pruning and a semi join on the
     changed ids), and folds ``-old`` and ``+new`` into the totals: an order
     that changes status leaves its old group. The change log doubles as the
-    order state table (see :func:`current_orders`).
+    order state table (see :func:`current_orders`); every ``compact_every``
+    batches it is compacted into one snapshot so look-ups stay bounded.
     """
     changes_root = changes_root or f"{totals_root.rstrip('/')}_changes"
     events = decoded_entities(records, ORDERS)
@@ -146,6 +177,8 @@ def start_status_totals(
     state = events.groupBy("order_id").agg(F.max(F.struct(*_VERSION, *payload)).alias("_s"))
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact_changes(spark, changes_root, batch_id)
         changed = changed.select("order_id", "_s.*").persist()
         try:
             previous = _previous_states(spark, changes_root, batch_id, changed)
