@@ -103,9 +103,11 @@ def decode_topic(records: DataFrame, spec: TopicSpec) -> DataFrame:
     """Decoded records with an entity id, one per log position.
 
     Keeps ``partition`` and ``offset`` so that later steps can break ties on
-    the log position.
+    the log position. The id filter sits after the dedup, where Catalyst
+    cannot push it into the scan, so each payload is parsed once.
     """
-    return decoded_entities(records, spec).dropDuplicates(["partition", "offset"])
+    deduped = decode_records(records, spec).dropDuplicates(["partition", "offset"])
+    return deduped.where(F.col(spec.id_field).isNotNull())
 
 
 def rejection_reason(value_text: Column, id_value: Column) -> Column:
@@ -142,4 +144,4 @@ def rejected_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
         text.alias("value"),
         rejection_reason(text, id_value).alias("reason"),
     )
-    return flagged.where(F.col("reason").isNotNull()).dropDuplicates(["partition", "offset"])
+    return flagged.dropDuplicates(["partition", "offset"]).where(F.col("reason").isNotNull())

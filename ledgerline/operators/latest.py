@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "_latest_rank"
+_KEYED = "_has_key"
 
 
 def latest_per_key(
@@ -14,6 +17,7 @@ def latest_per_key(
     order_by: list["Column | str"],
     tiebreak: list["Column | str"] | None = None,
     drop: list[str] | None = None,
+    null_keys_by: list[str] | None = None,
 ) -> DataFrame:
     """One whole row per key: the one that sorts first by ``order_by`` then ``tiebreak``.
 
@@ -24,13 +28,26 @@ def latest_per_key(
     Spark plans the ``row_number() = 1`` filter as a window group limit: each
     task first keeps its own best row per key before the shuffle, so a hot key
     sends at most one row per task across the network.
+
+    By default rows with a NULL key are filtered out first. When that filter
+    would be expensive to push down (a key decoded from JSON would be parsed a
+    second time, in the scan), pass ``null_keys_by``: NULL-key rows then go
+    through the window, each in its own group keyed by those columns (so they
+    never pile up in one task), and are dropped afterwards.
     """
     ordering = [F.col(c) if isinstance(c, str) else c for c in list(order_by) + list(tiebreak or [])]
-    w = Window.partitionBy(*keys).orderBy(*ordering)
-    not_null = df
-    for k in keys:
-        not_null = not_null.where(F.col(k).isNotNull())
-    out = not_null.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    if null_keys_by:
+        # The flag is not a partition column of the window, so Catalyst keeps
+        # the filter on it above the window instead of pushing it to the scan.
+        spread = F.when(any_null, F.struct(*[F.col(c) for c in null_keys_by]))
+        w = Window.partitionBy(*keys, spread).orderBy(*ordering)
+        flagged = df.withColumn(_KEYED, ~any_null)
+        ranked = flagged.withColumn(_RANK, F.row_number().over(w))
+        out = ranked.where((F.col(_RANK) == 1) & F.col(_KEYED)).drop(_RANK, _KEYED)
+    else:
+        w = Window.partitionBy(*keys).orderBy(*ordering)
+        out = df.where(~any_null).withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
     if drop:
         out = out.drop(*drop)
     return out

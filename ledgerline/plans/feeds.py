@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.decode import TopicSpec, decode_topic, decoded_entities
+from ledgerline.operators.decode import TopicSpec, decode_records, decode_topic, decoded_entities
 from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.retail import ORDERS
 from ledgerline.schemas import SILVER_COLUMNS
@@ -26,8 +26,12 @@ def current_state(recs: DataFrame, spec: TopicSpec) -> DataFrame:
 
     Newest record time wins; ties go to the greatest partition, then offset.
     Repeated log positions are exact copies, so they need no dedup here.
+    Records without an id pass through the window one per log position and
+    are dropped after it, so each payload is parsed once.
     """
-    return latest_per_key(decoded_entities(recs, spec), [spec.id_field], newest_first())
+    return latest_per_key(
+        decode_records(recs, spec), [spec.id_field], newest_first(), null_keys_by=["partition", "offset"]
+    )
 
 
 def order_events_with_duplicates(recs: DataFrame) -> DataFrame:

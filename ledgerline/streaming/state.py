@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import to_cents
-from ledgerline.operators.decode import decoded_entities
+from ledgerline.operators.decode import decode_records
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans.orders import LATEST_ORDER_STATE_SQL, REVENUE_BY_STATUS_SQL
 from ledgerline.retail import ORDERS
@@ -37,9 +37,17 @@ _VERSION = ["ingested_at", "partition", "offset"]
 
 def start_order_state(records: DataFrame, changes_root: str, checkpoint: str, available_now: bool = True):
     """Keep the latest state of every order; append changed orders per micro-batch."""
-    events = decoded_entities(records, ORDERS)
+    # Records without an order id fold into one NULL group that is dropped
+    # from the output. The filter is on an aggregate result, so Catalyst does
+    # not push it into the scan, where it would parse every payload twice.
+    events = decode_records(records, ORDERS)
     payload = [c for c in SILVER_COLUMNS if c not in ("order_id", "ingested_at")]
-    state = events.groupBy("order_id").agg(F.max(F.struct(*_VERSION, *payload)).alias("_s"))
+    state = (
+        events.groupBy("order_id")
+        .agg(F.max(F.struct(*_VERSION, *payload)).alias("_s"), F.max(F.col("order_id").isNotNull()).alias("_keyed"))
+        .where(F.col("_keyed"))
+        .drop("_keyed")
+    )
 
     def append_changes(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed.select("order_id", "_s.*"), changes_root, batch_id)
@@ -172,9 +180,14 @@ def start_status_totals(
     batches it is compacted into one snapshot so look-ups stay bounded.
     """
     changes_root = changes_root or f"{totals_root.rstrip('/')}_changes"
-    events = decoded_entities(records, ORDERS)
+    events = decode_records(records, ORDERS)
     payload = [c for c in SILVER_COLUMNS if c not in ("order_id", "ingested_at")]
-    state = events.groupBy("order_id").agg(F.max(F.struct(*_VERSION, *payload)).alias("_s"))
+    state = (
+        events.groupBy("order_id")
+        .agg(F.max(F.struct(*_VERSION, *payload)).alias("_s"), F.max(F.col("order_id").isNotNull()).alias("_keyed"))
+        .where(F.col("_keyed"))
+        .drop("_keyed")
+    )
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         if batch_id > 0 and batch_id % compact_every == 0:
