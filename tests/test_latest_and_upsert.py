@@ -166,3 +166,20 @@ def test_newer_only_in_time_ordered_batches_equals_one_pass(spark, events, cut):
     step = upsert_newer_only(target, latest(early), ["order_id"], "ingested_at")
     step = upsert_newer_only(step, latest(late), ["order_id"], "ingested_at")
     assert _rows(one_pass) == _rows(step)
+
+
+def test_null_keys_spread_through_the_window_give_the_same_result(spark):
+    rows = [(None, "PENDING", _at(i / 100), i % 3, i) for i in range(300)]  # many keyless records
+    rows += [("hot", "PENDING", _at(i / 100), i % 3, 1000 + i) for i in range(300)]
+    rows += [("hot", "COMPLETED", _at(4), 2, 5000), ("cold", "CANCELLED", _at(1), 0, 6000)]
+    df = _events(spark, rows).repartition(5)
+    plain = latest_per_key(df, ["order_id"], newest_first())
+    spread = latest_per_key(df, ["order_id"], newest_first(), null_keys_by=["partition", "offset"])
+    assert _rows(plain) == _rows(spread)
+    assert {r.order_id: r.status for r in spread.collect()} == {"hot": "COMPLETED", "cold": "CANCELLED"}
+
+
+def test_newer_only_broadcast_plan_equals_shuffle_plan(spark):
+    shuffled = upsert_newer_only(_target(spark), _source(spark), ["order_id"], "ingested_at")
+    broadcast = upsert_newer_only(_target(spark), _source(spark), ["order_id"], "ingested_at", broadcast_below_rows=10)
+    assert _rows(shuffled) == _rows(broadcast)
