@@ -76,13 +76,15 @@ def decode_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
 
     Returns ``topic, partition, offset, <payload fields>, ingested_at``; rows
     whose id is NULL are kept (see :func:`decoded_entities`), repeated log
-    positions too.
+    positions too. Accepts raw log records (value as bytes) and Bronze rows
+    (value as text, no log position; partition and offset are then NULL and
+    ties between equal record times are not broken by position).
     """
     payload = F.from_json(utf8_text("value"), spec.json_schema)
-    topic_rows = records.where(F.col("topic") == F.lit(spec.topic)).select(
+    topic_rows = with_log_position(records).where(F.col("topic") == F.lit(spec.topic)).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
-    decoded = spread_narrow_scan(topic_rows, ["partition", "offset"]).select(
+    decoded = spread_narrow_scan(topic_rows, spread_keys(records)).select(
         "topic", "partition", "offset", "timestamp", payload.alias(_PAYLOAD)
     )
     return decoded.select(
@@ -94,6 +96,25 @@ def decode_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     )
 
 
+def has_log_position(records: DataFrame) -> bool:
+    return "partition" in records.columns and "offset" in records.columns
+
+
+def spread_keys(records: DataFrame) -> list[str]:
+    """Columns that spread rows evenly: the log position, or the record time for Bronze rows."""
+    return ["partition", "offset"] if has_log_position(records) else ["timestamp"]
+
+
+def with_log_position(records: DataFrame) -> DataFrame:
+    """Add NULL ``partition`` and ``offset`` columns to rows that have no log position."""
+    out = records
+    if "partition" not in out.columns:
+        out = out.withColumn("partition", F.lit(None).cast("int"))
+    if "offset" not in out.columns:
+        out = out.withColumn("offset", F.lit(None).cast("bigint"))
+    return out
+
+
 def decoded_entities(records: DataFrame, spec: TopicSpec) -> DataFrame:
     """Decoded records that carry an entity id; repeated log positions not removed."""
     return decode_records(records, spec).where(F.col(spec.id_field).isNotNull())
@@ -106,7 +127,9 @@ def decode_topic(records: DataFrame, spec: TopicSpec) -> DataFrame:
     the log position. The id filter sits after the dedup, where Catalyst
     cannot push it into the scan, so each payload is parsed once.
     """
-    deduped = decode_records(records, spec).dropDuplicates(["partition", "offset"])
+    decoded = decode_records(records, spec)
+    # Bronze rows carry no log position; Bronze already holds each one once.
+    deduped = decoded.dropDuplicates(["partition", "offset"]) if has_log_position(records) else decoded
     return deduped.where(F.col(spec.id_field).isNotNull())
 
 
@@ -133,10 +156,10 @@ def rejected_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     """
     text = utf8_text("value")
     id_value = F.from_json(text, spec.json_schema)[spec.id_field]
-    topic_rows = records.where(F.col("topic") == F.lit(spec.topic)).select(
+    topic_rows = with_log_position(records).where(F.col("topic") == F.lit(spec.topic)).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
-    flagged = spread_narrow_scan(topic_rows, ["partition", "offset"]).select(
+    flagged = spread_narrow_scan(topic_rows, spread_keys(records)).select(
         "topic",
         "partition",
         "offset",
@@ -144,4 +167,5 @@ def rejected_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
         text.alias("value"),
         rejection_reason(text, id_value).alias("reason"),
     )
-    return flagged.dropDuplicates(["partition", "offset"]).where(F.col("reason").isNotNull())
+    deduped = flagged.dropDuplicates(["partition", "offset"]) if has_log_position(records) else flagged
+    return deduped.where(F.col("reason").isNotNull())

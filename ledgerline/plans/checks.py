@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import retail
 from ledgerline.operators import quality as q
+from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.plans import feeds
 from ledgerline.plans.reference_sql import gold_suite_sql, silver_suite_sql
 from ledgerline.sources.tables import read_table
@@ -131,10 +132,9 @@ def dq_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_row_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row loss between decoded Bronze orders and the deduplicated Silver orders."""
-    recs = feeds.records(spark, data_dir)
-    return q.row_consistency(
-        feeds.order_events(recs), feeds.latest_orders(recs), "bronze_orders", "silver_orders", 5.0
-    )
+    events = feeds.order_events(feeds.records(spark, data_dir))
+    latest = latest_per_key(events, ["order_id"], newest_first())
+    return q.row_consistency(events, latest, "bronze_orders", "silver_orders", 5.0)
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,10 @@ def current_state(recs: DataFrame, spec: TopicSpec) -> DataFrame:
     are dropped after it, so each payload is parsed once.
     """
     return latest_per_key(
-        decode_records(recs, spec), [spec.id_field], newest_first(), null_keys_by=["partition", "offset"]
+        decode_records(recs, spec),
+        [spec.id_field],
+        newest_first(),
+        null_keys_by=["partition", "offset", "ingested_at"],
     )
 
 

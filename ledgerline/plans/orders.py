@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import history, sketches, summaries
 from ledgerline.operators.decode import rejected_records
+from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.plans import feeds
 from ledgerline.plans.reference_sql import ORDERS_CTE, SILVER_SELECT, money_sum
 from ledgerline.retail import COMPLETED, ORDERS
@@ -53,8 +54,10 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: events, first and last record time, distinct statuses and final status."""
-    recs = feeds.records(spark, data_dir)
-    return history.event_history(feeds.order_events(recs), "order_id", feeds.latest_orders(recs)).select(
+    events = feeds.order_events(feeds.records(spark, data_dir))
+    # The final state comes from the same decoded events, so payloads are parsed once.
+    latest = latest_per_key(events, ["order_id"], newest_first())
+    return history.event_history(events, "order_id", latest).select(
         "order_id", "event_count", "first_ingested_at", "last_ingested_at", "status_count", "final_status"
     )
 

@@ -10,6 +10,7 @@ lost executor recomputes from that table, not from the raw log.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +31,7 @@ from ledgerline.session import bounded_broadcast, new_run_dir
 from ledgerline.sources.tables import Layer, read_table
 
 ORDER_KEY = ["order_id"]
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -81,7 +83,12 @@ def refresh_silver(
     new = new.observe(written_obs, F.count(F.lit(1)).alias("n"))
     staged = silver.stage(new)
     path = silver.publish(staged) if publish else staged
-    return SilverRefresh(path, parsed, deduplicated, _count(written_obs, "n"))
+    result = SilverRefresh(path, parsed, deduplicated, _count(written_obs, "n"))
+    log.info(
+        "silver refresh %s: parsed=%d deduplicated=%d written=%d published=%s",
+        path, result.parsed, result.deduplicated, result.written, publish,
+    )
+    return result
 
 
 def gold_totals(silver_rows: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -121,7 +128,9 @@ def refresh_gold(
         target.select(*GOLD_COLUMNS), fresh, ["status"], null_safe=True, delete_missing=delete_missing
     )
     staged = gold.stage(new)
-    return gold.publish(staged) if publish else staged
+    path = gold.publish(staged) if publish else staged
+    log.info("gold refresh %s: published=%s", path, publish)
+    return path
 
 
 # ---------------------------------------------------------------- jobs
@@ -202,7 +211,10 @@ def refresh_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = read_table(spark, data_dir, feeds.SILVER)
     stored = read_table(spark, data_dir, feeds.GOLD)
     path = refresh_gold(spark, silver, gold, stored)
-    return spark.read.parquet(path).select(*GOLD_COLUMNS)
+    written = spark.read.parquet(path).select(*GOLD_COLUMNS)
+    for row in written.collect():  # one row per status: the refresh reports what it wrote
+        log.info("gold row written: %s", row.asDict())
+    return written
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

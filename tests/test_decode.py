@@ -125,3 +125,14 @@ def test_decoded_frame_pushes_topic_filter_and_has_no_python(spark, tmp_path, ca
     plan = capsys.readouterr().out
     assert "EqualTo(topic,orders)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_decoding_bronze_rows_without_log_positions(spark):
+    from ledgerline.operators.records import bronze_envelope
+
+    feed = _feed(spark)
+    bronze = bronze_envelope(feed)
+    assert "partition" not in bronze.columns
+    from_bronze = sorted((r.order_id, r.amount, r.status) for r in decode_topic(bronze, ORDERS).collect())
+    from_log = sorted((r.order_id, r.amount, r.status) for r in decode_topic(feed, ORDERS).collect())
+    assert from_bronze == from_log

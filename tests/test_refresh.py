@@ -142,3 +142,16 @@ def test_failing_silver_gate_leaves_gold_untouched(spark, tmp_path):
     assert [(r.layer, r.overall_status) for r in rows] == [("silver", "FAIL")]
     assert silver.versions() == []  # the failing snapshot was never published
     assert gold.versions() == [1]
+
+
+def test_silver_from_bronze_rows(spark, tmp_path):
+    from ledgerline.operators.records import bronze_envelope, one_per_log_position
+
+    recs = feeds.records(spark, data_dir("odd"))
+    bronze = bronze_envelope(one_per_log_position(recs))
+    from_bronze = feeds.latest_orders(bronze)
+    from_log = feeds.latest_orders(recs)
+    assert from_bronze.count() == from_log.count()
+    assert sorted(r.order_id for r in from_bronze.select("order_id").collect()) == sorted(
+        r.order_id for r in from_log.select("order_id").collect()
+    )
