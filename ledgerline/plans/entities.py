@@ -10,7 +10,7 @@ from ledgerline.operators import inventory as inv
 from ledgerline.operators import payments as pay
 from ledgerline.operators.decode import decode_records, decoded_entities
 from ledgerline.plans import feeds
-from ledgerline.plans.reference_sql import ALL_TOPICS_CTE, SILVER_SELECT, money_sum
+from ledgerline.plans.reference_sql import ALL_TOPICS_CTE, money_sum
 from ledgerline.retail import COMPLETED, CUSTOMERS, INVENTORY, ORDERS, PAYMENT_FAILED, PAYMENT_SUCCESS, PAYMENTS
 
 
