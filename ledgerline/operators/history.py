@@ -23,6 +23,25 @@ def event_history(events: DataFrame, key: str, latest: DataFrame, state: str = "
     return per_key.join(final, key, "left")
 
 
+def time_between_states(events: DataFrame, key: str, start: str, end: str, state: str = "status") -> DataFrame:
+    """Per key that reached ``end``: first record time in ``start``, first in ``end``, and seconds between.
+
+    States compare as exact text. ``seconds`` is NULL when the key never
+    recorded ``start``; it can be negative when the start record arrived
+    late. One partial aggregation per key, so a hot key costs one row per task.
+    """
+    first_start = F.min(F.when(F.col(state) == F.lit(start), F.col("ingested_at")))
+    first_end = F.min(F.when(F.col(state) == F.lit(end), F.col("ingested_at")))
+    spans = events.groupBy(key).agg(first_start.alias("_start"), first_end.alias("_end"))
+    micros = F.unix_micros(F.col("_end")) - F.unix_micros(F.col("_start"))
+    return spans.where(F.col("_end").isNotNull()).select(
+        key,
+        F.col("_start").alias(f"first_{start.lower()}_at"),
+        F.col("_end").alias(f"first_{end.lower()}_at"),
+        (micros / F.lit(1_000_000.0)).alias("seconds"),
+    )
+
+
 def state_transitions(events: DataFrame, key: str, state: str = "status") -> DataFrame:
     """Count moves between consecutive differing states of each key.
 

@@ -175,6 +175,20 @@ def allowed_values(df: DataFrame, table: str, column: str, allowed: list[str]) -
     )
 
 
+def matches(df: DataFrame, table: str, column: str, pattern: str, name: str | None = None) -> Check:
+    """Rows whose value is not NULL and does not match the regular expression ``pattern``."""
+    name = name or f"{table}_{column}_format"
+    if _col_missing(df, column):
+        return _missing_column_check(name, column, table)
+    c = F.col(column)
+    return Check(
+        name=name,
+        threshold=0.0,
+        metric=F.count_if(c.isNotNull() & ~c.rlike(pattern)),
+        message=lambda m: F.format_string(f"%.0f rows with {column} not matching {pattern}", m),
+    )
+
+
 def _verdicts(metrics_row: DataFrame, checks: list[Check], names: list[str | None]) -> DataFrame:
     structs = []
     for check, mname in zip(checks, names):

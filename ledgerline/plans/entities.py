@@ -11,7 +11,16 @@ from ledgerline.operators import payments as pay
 from ledgerline.operators.decode import decode_records, decoded_entities
 from ledgerline.plans import feeds
 from ledgerline.plans.reference_sql import ALL_TOPICS_CTE, money_sum
-from ledgerline.retail import COMPLETED, CUSTOMERS, INVENTORY, ORDERS, PAYMENT_FAILED, PAYMENT_SUCCESS, PAYMENTS
+from ledgerline.retail import (
+    COMPLETED,
+    CUSTOMERS,
+    INVENTORY,
+    ORDERS,
+    PAYMENT_FAILED,
+    PAYMENT_SUCCESS,
+    PAYMENTS,
+    customer_report,
+)
 
 
 def _current(spark: SparkSession, data_dir: str, spec) -> DataFrame:
@@ -85,6 +94,11 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check suite for the customers Silver built from the feed: one result row per check."""
+    return customer_report(customer_profiles_current(spark, data_dir))
+
+
 def customer_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email addresses shared by several customers, ignoring case and surrounding white space."""
     return cust.shared_emails(customer_profiles_current(spark, data_dir))

@@ -67,6 +67,14 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.state_transitions(feeds.order_events(feeds.records(spark, data_dir)), "order_id")
 
 
+def order_fulfilment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per completed order: first PENDING and first COMPLETED record time and the seconds between."""
+    events = feeds.order_events(feeds.records(spark, data_dir))
+    return history.time_between_states(events, "order_id", "PENDING", COMPLETED).withColumnRenamed(
+        "seconds", "latency_seconds"
+    )
+
+
 def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records the Silver refresh drops, with the raw payload and the reason."""
     return rejected_records(feeds.records(spark, data_dir), ORDERS)
@@ -133,6 +141,15 @@ ORDER_STATUS_TRANSITIONS_SQL = (
     "WHERE n > 1 AND from_status IS DISTINCT FROM to_status GROUP BY from_status, to_status"
 )
 
+ORDER_FULFILMENT_LATENCY_SQL = (
+    f"WITH {ORDERS_CTE}, s AS (SELECT order_id, MIN(ingested_at) FILTER (WHERE status = 'PENDING') AS first_pending_at, "
+    "MIN(ingested_at) FILTER (WHERE status = 'COMPLETED') AS first_completed_at FROM ord "
+    "WHERE order_id IS NOT NULL GROUP BY order_id) "
+    "SELECT order_id, first_pending_at, first_completed_at, "
+    "(epoch_us(first_completed_at) - epoch_us(first_pending_at)) / 1000000.0 AS latency_seconds "
+    "FROM s WHERE first_completed_at IS NOT NULL"
+)
+
 QUARANTINE_REJECTED_RECORDS_SQL = (
     f"WITH {ORDERS_CTE} SELECT 'orders' AS topic, \"partition\", \"offset\", ingested_at AS \"timestamp\", "
     "txt AS value, CASE WHEN obj IS NULL THEN 'unparsable' ELSE 'missing_key' END AS reason "

@@ -94,6 +94,29 @@ def gold_checks(df: DataFrame) -> list[q.Check]:
     ]
 
 
+CUSTOMERS_TABLE = "silver_customers"
+# An email has one @ with text on both sides; a name has a non-space character.
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+$"
+NAME_PATTERN = r"\S"
+
+
+def customer_checks(df: DataFrame) -> list[q.Check]:
+    """Checks for the customers Silver: ids present and unique, emails and names well formed."""
+    t = CUSTOMERS_TABLE
+    return [
+        q.expected_columns(df, t, ["customer_id", "name", "email", "address", "created_at", "ingested_at"]),
+        q.not_empty(t, 1),
+        *q.no_nulls(df, t, ["customer_id", "email"]),
+        q.no_duplicates(df, t, ["customer_id"]),
+        q.matches(df, t, "email", EMAIL_PATTERN),
+        q.matches(df, t, "name", NAME_PATTERN),
+    ]
+
+
+def customer_report(df: DataFrame) -> DataFrame:
+    return q.run_checks(df, customer_checks(df))
+
+
 def silver_report(df: DataFrame) -> DataFrame:
     return q.run_checks(df, silver_checks(df))
 

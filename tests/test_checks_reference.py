@@ -6,7 +6,7 @@ import pytest
 from support import assert_same, data_dir
 
 from ledgerline.plans import checks, entities
-from ledgerline.plans.reference_sql import ORDERS_CTE
+from ledgerline.plans.reference_sql import ALL_TOPICS_CTE, ORDERS_CTE
 
 VERDICT = ["check_name", "passed", "metric_value", "threshold", "severity"]
 
@@ -168,6 +168,36 @@ ORPHAN_PAYMENTS_SQL = (
     f"FROM ({entities.ORPHAN_PAYMENT_COUNT_SQL})"
 )
 
+CUSTOMER_REPORT_SQL = (
+    f"WITH {ALL_TOPICS_CTE} "
+    + _rows(
+        _check("silver_customers_schema_check", "0", 0, "(SELECT 1) AS one"),
+        _check("silver_customers_not_empty", "COUNT(*)", 1, "cus_cur", at_least=True),
+        *[
+            _check(
+                f"silver_customers_{c}_no_nulls",
+                f"COALESCE(COUNT(*) FILTER (WHERE {c} IS NULL) * 100.0 / NULLIF(COUNT(*), 0), 0)",
+                0,
+                "cus_cur",
+            )
+            for c in ("customer_id", "email")
+        ],
+        _check("silver_customers_no_duplicates_on_customer_id", "COUNT(*) - COUNT(DISTINCT {'k': customer_id})", 0, "cus_cur"),
+        _check(
+            "silver_customers_email_format",
+            "COUNT(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_matches(email, '^[^@\\s]+@[^@\\s]+$'))",
+            0,
+            "cus_cur",
+        ),
+        _check(
+            "silver_customers_name_format",
+            "COUNT(*) FILTER (WHERE name IS NOT NULL AND NOT regexp_matches(name, '\\S'))",
+            0,
+            "cus_cur",
+        ),
+    )
+)
+
 CASES = {
     "dq_not_empty": (checks.dq_not_empty, NOT_EMPTY_SQL),
     "dq_no_nulls": (checks.dq_no_nulls, NO_NULLS_SQL),
@@ -179,6 +209,7 @@ CASES = {
     "dq_row_consistency": (checks.dq_row_consistency, ROW_CONSISTENCY_SQL),
     "dq_orphan_orders": (entities.dq_orphan_orders, ORPHAN_ORDERS_SQL),
     "dq_orphan_payments": (entities.dq_orphan_payments, ORPHAN_PAYMENTS_SQL),
+    "customer_quality_report": (entities.customer_quality_report, CUSTOMER_REPORT_SQL),
 }
 
 
