@@ -15,7 +15,7 @@ from ledgerline import retail
 from ledgerline.operators import quality as q
 from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.plans import feeds
-from ledgerline.plans.reference_sql import gold_suite_sql, silver_suite_sql
+from ledgerline.plans.duckdb_sql import gold_suite_sql, silver_suite_sql
 from ledgerline.sources.tables import read_table
 
 TABLES = [feeds.RECORDS, feeds.SILVER, feeds.GOLD, feeds.BATCHES]
@@ -167,7 +167,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_layers(spark, f"{root}/{feeds.SILVER}.parquet", f"{root}/{feeds.GOLD}.parquet")
 
 
-# Reference SQL (DuckDB): the verdict rows of both suites on the stored tables.
+# SQL (DuckDB): the verdict rows of both suites on the stored tables.
 QUALITY_GATE_SQL = f"{silver_suite_sql('orders_current')} UNION ALL {gold_suite_sql('status_totals')}"
 
 

@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference queries of the jobs.
+"""Shared DuckDB SQL fragments stating what the jobs return.
 
 The jobs' own modules hold one SQL constant per job, named for what it
 computes; tests run them with DuckDB over the same tables (registered as

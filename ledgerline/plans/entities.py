@@ -10,7 +10,7 @@ from ledgerline.operators import inventory as inv
 from ledgerline.operators import payments as pay
 from ledgerline.operators.decode import decode_records, decoded_entities
 from ledgerline.plans import feeds
-from ledgerline.plans.reference_sql import ALL_TOPICS_CTE, money_sum
+from ledgerline.plans.duckdb_sql import ALL_TOPICS_CTE, money_sum
 from ledgerline.retail import (
     COMPLETED,
     CUSTOMERS,
@@ -139,7 +139,7 @@ def dq_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL (DuckDB) stating what the jobs above return.
 CUSTOMER_PROFILES_CURRENT_SQL = (
     f"WITH {ALL_TOPICS_CTE} SELECT customer_id, name, email, address, created_at, ingested_at FROM cus_cur"
 )

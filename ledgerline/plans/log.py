@@ -8,7 +8,7 @@ from ledgerline.operators import log_health, sketches
 from ledgerline.operators.records import bronze_envelope as envelope
 from ledgerline.operators.records import encode_events, one_per_log_position
 from ledgerline.plans import feeds
-from ledgerline.plans.reference_sql import ALL_TOPICS_CTE, records_once
+from ledgerline.plans.duckdb_sql import ALL_TOPICS_CTE, records_once
 from ledgerline.retail import ORDERS, TOPICS
 from ledgerline.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def approx_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hot_keys(one_per_log_position(feeds.records(spark, data_dir)), 0.01)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL (DuckDB) stating what the jobs above return.
 BRONZE_ENVELOPE_SQL = (
     "SELECT topic, CASE WHEN key IS NOT NULL THEN try(decode(key)) END AS key, "
     "CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS value, \"timestamp\" FROM topic_records"

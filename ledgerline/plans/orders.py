@@ -13,7 +13,7 @@ from ledgerline.operators import history, sketches, summaries
 from ledgerline.operators.decode import rejected_records
 from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.plans import feeds
-from ledgerline.plans.reference_sql import ORDERS_CTE, SILVER_SELECT, money_sum
+from ledgerline.plans.duckdb_sql import ORDERS_CTE, SILVER_SELECT, money_sum
 from ledgerline.retail import COMPLETED, ORDERS
 from ledgerline.schemas import SILVER_COLUMNS
 
@@ -92,7 +92,7 @@ def amount_quantiles_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_quantiles(latest, ["status"], "amount")
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL (DuckDB) stating what the jobs above return.
 _COMPLETED_AMOUNT = "CASE WHEN status = 'COMPLETED' THEN amount END"
 
 DECODE_ORDERS_SQL = f"WITH {ORDERS_CTE} SELECT {SILVER_SELECT} FROM ord WHERE order_id IS NOT NULL"

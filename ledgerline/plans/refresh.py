@@ -25,7 +25,7 @@ from ledgerline.operators.log_health import committed_ends, uncommitted_records
 from ledgerline.operators.records import bronze_envelope
 from ledgerline.operators.upsert import upsert, upsert_newer_only
 from ledgerline.plans import feeds
-from ledgerline.plans.reference_sql import ORDERS_CTE, SILVER_SELECT, gold_suite_sql, money_sum, silver_suite_sql
+from ledgerline.plans.duckdb_sql import ORDERS_CTE, SILVER_SELECT, gold_suite_sql, money_sum, silver_suite_sql
 from ledgerline.schemas import BRONZE, GOLD_COLUMNS, INGEST_BATCHES, SILVER_COLUMNS, SILVER_ORDERS
 from ledgerline.session import bounded_broadcast, new_run_dir
 from ledgerline.sources.tables import Layer, read_table
@@ -360,7 +360,7 @@ def ingest_bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL (DuckDB) stating what the jobs above return.
 SILVER_FIRST_LOAD_SQL = f"WITH {ORDERS_CTE} SELECT {SILVER_SELECT} FROM lat"
 
 _REFRESHED = (

@@ -226,7 +226,7 @@ def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_totals(spark, f"{run}/totals")
 
 
-# Reference SQL (DuckDB): once all records are processed the streamed state
+# SQL (DuckDB): once all records are processed the streamed state
 # equals the batch results over the whole table.
 STREAM_ORDER_STATE_SQL = LATEST_ORDER_STATE_SQL
 STREAM_STATUS_TOTALS_SQL = REVENUE_BY_STATUS_SQL

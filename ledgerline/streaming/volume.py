@@ -46,5 +46,5 @@ def stream_topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the streamed report equals the batch report.
+# SQL (DuckDB): the streamed report equals the batch report.
 TOPIC_HOURLY_VOLUME_STREAM_SQL = TOPIC_HOURLY_VOLUME_SQL

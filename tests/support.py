@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark jobs with reference SQL run in DuckDB."""
+"""Helpers for comparing Spark jobs with SQL run in DuckDB."""
 
 from __future__ import annotations
 

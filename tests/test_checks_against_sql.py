@@ -6,7 +6,7 @@ import pytest
 from support import assert_same, data_dir
 
 from ledgerline.plans import checks, entities
-from ledgerline.plans.reference_sql import ALL_TOPICS_CTE, ORDERS_CTE
+from ledgerline.plans.duckdb_sql import ALL_TOPICS_CTE, ORDERS_CTE
 
 VERDICT = ["check_name", "passed", "metric_value", "threshold", "severity"]
 
