@@ -169,3 +169,31 @@ def rejected_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     )
     deduped = flagged.dropDuplicates(["partition", "offset"]) if has_log_position(records) else flagged
     return deduped.where(F.col("reason").isNotNull())
+
+
+def rejected_records_by_topic(records: DataFrame, specs: list[TopicSpec]) -> DataFrame:
+    """Rejected records of every topic with a spec, in one pass over the log.
+
+    Each record's entity id is decoded with its own topic's id field (a
+    one-field parse), so the log is scanned once for all topics. Same columns
+    and reasons as :func:`rejected_records`.
+    """
+    text = utf8_text("value")
+    id_value = F.lit(None).cast("string")
+    for spec in specs:
+        ident = F.from_json(text, f"`{spec.id_field}` STRING")[spec.id_field]
+        id_value = F.when(F.col("topic") == F.lit(spec.topic), ident).otherwise(id_value)
+    rows = with_log_position(records).where(F.col("topic").isin([s.topic for s in specs])).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    flagged = spread_narrow_scan(rows, spread_keys(records)).select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        text.alias("value"),
+        rejection_reason(text, id_value).alias("reason"),
+    )
+    positions = ["topic", "partition", "offset"]
+    deduped = flagged.dropDuplicates(positions) if has_log_position(records) else flagged
+    return deduped.where(F.col("reason").isNotNull())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import customers as cust
 from ledgerline.operators import inventory as inv
 from ledgerline.operators import payments as pay
+from ledgerline.operators import decode as decode_ops
 from ledgerline.operators.decode import decode_records, decoded_entities
 from ledgerline.plans import feeds
 from ledgerline.plans.duckdb_sql import ALL_TOPICS_CTE, money_sum
@@ -19,7 +20,9 @@ from ledgerline.retail import (
     PAYMENT_FAILED,
     PAYMENT_SUCCESS,
     PAYMENTS,
+    TOPICS,
     customer_report,
+    inventory_report,
 )
 
 
@@ -99,6 +102,16 @@ def customer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_report(customer_profiles_current(spark, data_dir))
 
 
+def inventory_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check suite for the inventory Silver built from the feed: one result row per check."""
+    return inventory_report(inventory_current(spark, data_dir))
+
+
+def rejected_records_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every topic that cannot become Silver rows, with the raw value and the reason."""
+    return decode_ops.rejected_records_by_topic(feeds.records(spark, data_dir), list(TOPICS.values()))
+
+
 def customer_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email addresses shared by several customers, ignoring case and surrounding white space."""
     return cust.shared_emails(customer_profiles_current(spark, data_dir))
@@ -220,3 +233,13 @@ ORPHAN_PAYMENT_COUNT_SQL = (
     f"WITH {ALL_TOPICS_CTE} SELECT COUNT(*) AS metric_value FROM pay WHERE order_id IS NOT NULL "
     "AND order_id NOT IN (SELECT order_id FROM ord WHERE order_id IS NOT NULL)"
 )
+
+REJECTED_RECORDS_BY_TOPIC_SQL = (
+    f"WITH {ALL_TOPICS_CTE}, r AS ("
+    "SELECT 'orders' AS topic, \"partition\", \"offset\", ingested_at, txt, obj, order_id AS id FROM ord UNION ALL "
+    "SELECT 'payments', \"partition\", \"offset\", ingested_at, txt, obj, payment_id FROM pay UNION ALL "
+    "SELECT 'customers', \"partition\", \"offset\", ingested_at, txt, obj, customer_id FROM cus UNION ALL "
+    "SELECT 'inventory', \"partition\", \"offset\", ingested_at, txt, obj, item_id FROM inv) "
+    "SELECT topic, \"partition\", \"offset\", ingested_at AS \"timestamp\", txt AS value, "
+    "CASE WHEN obj IS NULL THEN 'unparsable' ELSE 'missing_key' END AS reason FROM r WHERE id IS NULL"
+)

@@ -113,6 +113,28 @@ def customer_checks(df: DataFrame) -> list[q.Check]:
     ]
 
 
+INVENTORY_TABLE = "silver_inventory"
+# A stock-keeping unit is a 13-digit EAN code.
+SKU_PATTERN = r"^[0-9]{13}$"
+
+
+def inventory_checks(df: DataFrame) -> list[q.Check]:
+    """Checks for the inventory Silver: ids unique, 13-digit sku, quantity known and not negative."""
+    t = INVENTORY_TABLE
+    return [
+        q.expected_columns(df, t, ["item_id", "sku", "quantity", "location", "updated_at", "ingested_at"]),
+        q.not_empty(t, 1),
+        *q.no_nulls(df, t, ["item_id", "quantity", "location"]),
+        q.no_duplicates(df, t, ["item_id"]),
+        q.matches(df, t, "sku", SKU_PATTERN),
+        q.value_range(df, t, "quantity", min_value=0),
+    ]
+
+
+def inventory_report(df: DataFrame) -> DataFrame:
+    return q.run_checks(df, inventory_checks(df))
+
+
 def customer_report(df: DataFrame) -> DataFrame:
     return q.run_checks(df, customer_checks(df))
 

@@ -198,6 +198,31 @@ CUSTOMER_REPORT_SQL = (
     )
 )
 
+INVENTORY_REPORT_SQL = (
+    f"WITH {ALL_TOPICS_CTE} "
+    + _rows(
+        _check("silver_inventory_schema_check", "0", 0, "(SELECT 1) AS one"),
+        _check("silver_inventory_not_empty", "COUNT(*)", 1, "inv_cur", at_least=True),
+        *[
+            _check(
+                f"silver_inventory_{c}_no_nulls",
+                f"COALESCE(COUNT(*) FILTER (WHERE {c} IS NULL) * 100.0 / NULLIF(COUNT(*), 0), 0)",
+                0,
+                "inv_cur",
+            )
+            for c in ("item_id", "quantity", "location")
+        ],
+        _check("silver_inventory_no_duplicates_on_item_id", "COUNT(*) - COUNT(DISTINCT {'k': item_id})", 0, "inv_cur"),
+        _check(
+            "silver_inventory_sku_format",
+            "COUNT(*) FILTER (WHERE sku IS NOT NULL AND NOT regexp_matches(sku, '^[0-9]{13}$'))",
+            0,
+            "inv_cur",
+        ),
+        _check("silver_inventory_quantity_in_range", "COUNT(*) FILTER (WHERE quantity < 0)", 0, "inv_cur"),
+    )
+)
+
 CASES = {
     "dq_not_empty": (checks.dq_not_empty, NOT_EMPTY_SQL),
     "dq_no_nulls": (checks.dq_no_nulls, NO_NULLS_SQL),
@@ -210,6 +235,7 @@ CASES = {
     "dq_orphan_orders": (entities.dq_orphan_orders, ORPHAN_ORDERS_SQL),
     "dq_orphan_payments": (entities.dq_orphan_payments, ORPHAN_PAYMENTS_SQL),
     "customer_quality_report": (entities.customer_quality_report, CUSTOMER_REPORT_SQL),
+    "inventory_quality_report": (entities.inventory_quality_report, INVENTORY_REPORT_SQL),
 }
 
 
