@@ -38,6 +38,34 @@ def payment_outcomes(payments: DataFrame, success: str = "SUCCESS", failed: str
     )
 
 
+def payment_recovery(payments: DataFrame, success: str = "SUCCESS", failed: str = "FAILED") -> DataFrame:
+    """Per order with at least one failed attempt: attempts, failures, first failure and recovery.
+
+    ``recovered`` is true when a successful attempt was processed after the
+    order's first failed one (processing times; attempts without a time do
+    not count as later). One aggregation per order.
+    """
+    first_failure = F.min(F.when(F.col("status") == F.lit(failed), F.col("processed_at")))
+    last_success = F.max(F.when(F.col("status") == F.lit(success), F.col("processed_at")))
+    per_order = (
+        payments.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(F.col("status") == F.lit(failed)).alias("failures"),
+            first_failure.alias("first_failure_at"),
+            last_success.alias("_last_success"),
+        )
+    )
+    return per_order.where(F.col("failures") > 0).select(
+        "order_id",
+        "attempts",
+        "failures",
+        "first_failure_at",
+        F.coalesce(F.col("_last_success") > F.col("first_failure_at"), F.lit(False)).alias("recovered"),
+    )
+
+
 def order_payment_issues(orders: DataFrame, outcomes: DataFrame, completed: str = "COMPLETED") -> DataFrame:
     """Orders and payments that disagree, one row per order id with an issue.
 

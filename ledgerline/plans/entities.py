@@ -51,6 +51,11 @@ def payment_outcome_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.payment_outcomes(payments_current(spark, data_dir), PAYMENT_SUCCESS, PAYMENT_FAILED)
 
 
+def payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order with a failed payment attempt: attempts, failures, first failure, and whether it recovered."""
+    return pay.payment_recovery(payments_current(spark, data_dir), PAYMENT_SUCCESS, PAYMENT_FAILED)
+
+
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and payments that disagree, with the kind of disagreement."""
     orders = feeds.latest_orders(feeds.records(spark, data_dir))
@@ -243,3 +248,13 @@ REJECTED_RECORDS_BY_TOPIC_SQL = (
     "SELECT topic, \"partition\", \"offset\", ingested_at AS \"timestamp\", txt AS value, "
     "CASE WHEN obj IS NULL THEN 'unparsable' ELSE 'missing_key' END AS reason FROM r WHERE id IS NULL"
 )
+
+PAYMENT_RECOVERY_SQL = (
+    f"WITH {ALL_TOPICS_CTE}, p AS (SELECT order_id, COUNT(*) AS attempts, "
+    "COUNT(*) FILTER (WHERE status = 'FAILED') AS failures, "
+    "MIN(processed_at) FILTER (WHERE status = 'FAILED') AS first_failure_at, "
+    "MAX(processed_at) FILTER (WHERE status = 'SUCCESS') AS last_success FROM pay_cur "
+    "WHERE order_id IS NOT NULL GROUP BY order_id) "
+    "SELECT order_id, attempts, failures, first_failure_at, "
+    "COALESCE(last_success > first_failure_at, false) AS recovered FROM p WHERE failures > 0"
+)
