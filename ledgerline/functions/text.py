@@ -14,8 +14,3 @@ def utf8_text(col: "Column | str") -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.make_valid_utf8(c.cast("string"))
 
-
-def as_text(df, column: str):
-    """The column as UTF-8 text whether it is stored as binary or already as a string."""
-    dtype = dict(df.dtypes)[column]
-    return utf8_text(column) if dtype == "binary" else F.col(column)

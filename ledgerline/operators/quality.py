@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.schemas import CHECK_COLUMNS
+from ledgerline.schemas import CHECK_COLUMNS, REPORT_COLUMNS
 
 ERROR = "ERROR"
 WARN = "WARN"
@@ -272,7 +272,7 @@ def summarize(results: DataFrame, layer: str, table: str) -> DataFrame:
     report passes.
     """
     blocking = F.count_if(~F.col("passed") & (F.col("severity") == F.lit(ERROR)))
-    return results.agg(
+    summary = results.agg(
         F.lit(layer).alias("layer"),
         F.lit(table).alias("table"),
         F.count(F.lit(1)).alias("total_checks"),
@@ -280,6 +280,7 @@ def summarize(results: DataFrame, layer: str, table: str) -> DataFrame:
         F.count_if(~F.col("passed")).alias("failed"),
         F.when(blocking > 0, F.lit("FAIL")).otherwise(F.lit("PASS")).alias("overall_status"),
     )
+    return summary.select(*REPORT_COLUMNS)
 
 
 def gate(summaries: DataFrame) -> bool:
