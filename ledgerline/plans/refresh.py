@@ -291,6 +291,45 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_topics_run(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Build and gate Silver for every topic; publish each topic's snapshot only if its gate passes.
+
+    Each topic's Silver (under ``root/<topic>``) is upserted by its entity id
+    with the latest decoded state of every entity, staged, checked with the
+    topic's suite and published on a pass. A failing topic leaves its
+    current Silver untouched and does not stop the others. Returns one
+    summary row per topic.
+    """
+    suites = [
+        (retail.ORDERS, retail.silver_checks),
+        (retail.PAYMENTS, retail.payment_checks),
+        (retail.CUSTOMERS, retail.customer_checks),
+        (retail.INVENTORY, retail.inventory_checks),
+    ]
+    rows = []
+    schema = None
+    for spec, checks_for in suites:
+        layer = Layer(spark, f"{root.rstrip('/')}/{spec.topic}")
+        columns = spec.field_names + ["ingested_at"]
+        source = feeds.current_state(records, spec).select(*columns)
+        target = layer.read()
+        new = source if target is None else upsert(target.select(*columns), source, [spec.id_field])
+        staged = layer.stage(new)
+        candidate = spark.read.parquet(staged)
+        summary = q.summarize(q.run_checks(candidate, checks_for(candidate)), "silver", spec.topic)
+        schema = summary.schema
+        row = summary.first()
+        if row.overall_status == "PASS":
+            layer.publish(staged)
+        rows.append(row)
+    return spark.createDataFrame(rows, schema)
+
+
+def silver_refresh_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gated Silver refresh for orders, payments, customers and inventory, one summary row per topic."""
+    return refresh_topics_run(spark, feeds.records(spark, data_dir), new_run_dir(spark, "silver_refresh_all_topics"))
+
+
 def incremental_silver_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh Silver once per UTC day of records with the newer-only rule; returns the last Silver.
 

@@ -56,9 +56,10 @@ TOPICS = {spec.topic: spec for spec in (ORDERS, PAYMENTS, CUSTOMERS, INVENTORY)}
 
 # Order statuses the producer sends.
 ORDER_STATUSES = ["PENDING", "COMPLETED", "CANCELLED"]
-# Payment outcomes the producer sends.
+# Payment outcomes and methods the producer sends.
 PAYMENT_SUCCESS = "SUCCESS"
 PAYMENT_FAILED = "FAILED"
+PAYMENT_METHODS = ["CREDIT_CARD", "PAYPAL", "BITCOIN"]
 COMPLETED = "COMPLETED"
 
 SILVER_TABLE = "silver_orders"
@@ -131,6 +132,22 @@ def inventory_checks(df: DataFrame) -> list[q.Check]:
     ]
 
 
+PAYMENTS_TABLE = "silver_payments"
+
+
+def payment_checks(df: DataFrame) -> list[q.Check]:
+    """Checks for the payments Silver: ids unique, order named, outcome and method in their domains."""
+    t = PAYMENTS_TABLE
+    return [
+        q.expected_columns(df, t, ["payment_id", "order_id", "method", "status", "processed_at", "ingested_at"]),
+        q.not_empty(t, 1),
+        *q.no_nulls(df, t, ["payment_id", "order_id", "status"]),
+        q.no_duplicates(df, t, ["payment_id"]),
+        q.allowed_values(df, t, "status", [PAYMENT_SUCCESS, PAYMENT_FAILED]),
+        q.allowed_values(df, t, "method", PAYMENT_METHODS),
+    ]
+
+
 def inventory_report(df: DataFrame) -> DataFrame:
     return q.run_checks(df, inventory_checks(df))
 

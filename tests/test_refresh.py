@@ -155,3 +155,21 @@ def test_silver_from_bronze_rows(spark, tmp_path):
     assert sorted(r.order_id for r in from_bronze.select("order_id").collect()) == sorted(
         r.order_id for r in from_log.select("order_id").collect()
     )
+
+
+def test_refresh_of_every_topic_gates_each_one(spark, tmp_path):
+    from ledgerline import retail
+    from ledgerline.operators import quality as q
+
+    recs = feeds.records(spark, data_dir("odd"))
+    out = {r.table: r for r in refresh.refresh_topics_run(spark, recs, str(tmp_path)).collect()}
+    assert set(out) == {"orders", "payments", "customers", "inventory"}
+    assert out["orders"].total_checks == 9 and out["payments"].total_checks == 8
+    # A topic is published exactly when its gate passed.
+    for topic, row in out.items():
+        layer = Layer(spark, str(tmp_path / topic))
+        assert (layer.versions() == [1]) == (row.overall_status == "PASS")
+    # The summary agrees with running the suite on the topic's latest states directly.
+    cust = feeds.current_state(recs, retail.CUSTOMERS).select(*retail.CUSTOMERS.field_names, "ingested_at")
+    direct = q.summarize(retail.customer_report(cust), "silver", "customers").first()
+    assert (direct.passed, direct.failed) == (out["customers"].passed, out["customers"].failed)
