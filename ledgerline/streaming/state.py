@@ -35,8 +35,19 @@ RECORD_FILES = "topic_records.parquet"
 _VERSION = ["ingested_at", "partition", "offset"]
 
 
-def start_order_state(records: DataFrame, changes_root: str, checkpoint: str, available_now: bool = True):
-    """Keep the latest state of every order; append changed orders per micro-batch."""
+def start_order_state(
+    records: DataFrame,
+    changes_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = 50,
+):
+    """Keep the latest state of every order; append changed orders per micro-batch.
+
+    Every ``compact_every`` batches the change table is compacted into one
+    Silver snapshot, so reading the current Silver costs one snapshot plus
+    the changes since, however long the stream has run.
+    """
     # Records without an order id fold into one NULL group that is dropped
     # from the output. The filter is on an aggregate result, so Catalyst does
     # not push it into the scan, where it would parse every payload twice.
@@ -50,6 +61,8 @@ def start_order_state(records: DataFrame, changes_root: str, checkpoint: str, av
     )
 
     def append_changes(changed: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact_changes(changed.sparkSession, changes_root, batch_id)
         write_batch(changed.select("order_id", "_s.*"), changes_root, batch_id)
 
     writer = (
@@ -62,10 +75,13 @@ def start_order_state(records: DataFrame, changes_root: str, checkpoint: str, av
 
 
 def current_orders(spark: SparkSession, changes_root: str) -> DataFrame:
-    """Silver as of the last completed micro-batch: the newest changed row of every order."""
-    changes = spark.read.parquet(changes_root)
+    """Silver as of the last completed micro-batch: the newest recorded row of every order."""
+    last = last_batch(spark, changes_root)
+    history = _history(spark, changes_root, (last or 0) + 1)
+    if history is None:
+        return spark.createDataFrame([], _silver_ddl())
     newest = [F.col(c).desc() for c in _VERSION]
-    return latest_per_key(changes, ["order_id"], newest).select(*SILVER_COLUMNS)
+    return latest_per_key(history, ["order_id"], newest).select(*SILVER_COLUMNS)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
