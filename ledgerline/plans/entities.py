@@ -23,6 +23,7 @@ from ledgerline.retail import (
     TOPICS,
     customer_report,
     inventory_report,
+    payment_report,
 )
 
 
@@ -107,6 +108,11 @@ def customer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_report(customer_profiles_current(spark, data_dir))
 
 
+def payments_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check suite for the payments Silver built from the feed: one result row per check."""
+    return payment_report(payments_current(spark, data_dir))
+
+
 def inventory_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check suite for the inventory Silver built from the feed: one result row per check."""
     return inventory_report(inventory_current(spark, data_dir))

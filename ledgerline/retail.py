@@ -148,6 +148,10 @@ def payment_checks(df: DataFrame) -> list[q.Check]:
     ]
 
 
+def payment_report(df: DataFrame) -> DataFrame:
+    return q.run_checks(df, payment_checks(df))
+
+
 def inventory_report(df: DataFrame) -> DataFrame:
     return q.run_checks(df, inventory_checks(df))
 

@@ -223,6 +223,36 @@ INVENTORY_REPORT_SQL = (
     )
 )
 
+PAYMENTS_REPORT_SQL = (
+    f"WITH {ALL_TOPICS_CTE} "
+    + _rows(
+        _check("silver_payments_schema_check", "0", 0, "(SELECT 1) AS one"),
+        _check("silver_payments_not_empty", "COUNT(*)", 1, "pay_cur", at_least=True),
+        *[
+            _check(
+                f"silver_payments_{c}_no_nulls",
+                f"COALESCE(COUNT(*) FILTER (WHERE {c} IS NULL) * 100.0 / NULLIF(COUNT(*), 0), 0)",
+                0,
+                "pay_cur",
+            )
+            for c in ("payment_id", "order_id", "status")
+        ],
+        _check("silver_payments_no_duplicates_on_payment_id", "COUNT(*) - COUNT(DISTINCT {'k': payment_id})", 0, "pay_cur"),
+        _check(
+            "silver_payments_status_allowed_values",
+            "COUNT(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('SUCCESS', 'FAILED'))",
+            0,
+            "pay_cur",
+        ),
+        _check(
+            "silver_payments_method_allowed_values",
+            "COUNT(*) FILTER (WHERE method IS NOT NULL AND method NOT IN ('CREDIT_CARD', 'PAYPAL', 'BITCOIN'))",
+            0,
+            "pay_cur",
+        ),
+    )
+)
+
 CASES = {
     "dq_not_empty": (checks.dq_not_empty, NOT_EMPTY_SQL),
     "dq_no_nulls": (checks.dq_no_nulls, NO_NULLS_SQL),
@@ -236,6 +266,7 @@ CASES = {
     "dq_orphan_payments": (entities.dq_orphan_payments, ORPHAN_PAYMENTS_SQL),
     "customer_quality_report": (entities.customer_quality_report, CUSTOMER_REPORT_SQL),
     "inventory_quality_report": (entities.inventory_quality_report, INVENTORY_REPORT_SQL),
+    "payments_quality_report": (entities.payments_quality_report, PAYMENTS_REPORT_SQL),
 }
 
 
