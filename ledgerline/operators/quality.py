@@ -189,7 +189,9 @@ def matches(df: DataFrame, table: str, column: str, pattern: str, name: str | No
     )
 
 
-def _verdicts(metrics_row: DataFrame, checks: list[Check], names: list[str | None]) -> DataFrame:
+def _verdicts(
+    metrics_row: DataFrame, checks: list[Check], names: list[str | None], by: list[str] | None = None
+) -> DataFrame:
     structs = []
     for check, mname in zip(checks, names):
         metric = F.col(mname).cast("double") if mname else F.lit(check.fixed_metric).cast("double")
@@ -210,7 +212,8 @@ def _verdicts(metrics_row: DataFrame, checks: list[Check], names: list[str | Non
                 message.cast("string").alias("message"),
             )
         )
-    return metrics_row.select(F.inline(F.array(*structs))).select(*CHECK_COLUMNS)
+    keys = list(by or [])
+    return metrics_row.select(*keys, F.inline(F.array(*structs))).select(*keys, *CHECK_COLUMNS)
 
 
 def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
@@ -226,6 +229,25 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
     return _verdicts(metrics_row, checks, names)
 
 
+def run_checks_by(df: DataFrame, checks: list[Check], by: list["Column | str"]) -> DataFrame:
+    """Evaluate the checks for every group of ``by``: one row per group and check.
+
+    All metrics come from one grouped aggregation, which combines map-side, so
+    a group holding most rows costs one row per task in the shuffle.
+    """
+    aggs, names = [], []
+    for i, check in enumerate(checks):
+        if check.metric is None:
+            names.append(None)
+        else:
+            names.append(f"_m{i}")
+            aggs.append(check.metric.alias(f"_m{i}"))
+    grouped = df.groupBy(*by)
+    metrics = grouped.agg(*aggs) if aggs else grouped.count().drop("count")
+    keys = [c for c in metrics.columns if not c.startswith("_m")]
+    return _verdicts(metrics, checks, names, keys)
+
+
 def row_consistency(
     source: DataFrame,
     target: DataFrame,

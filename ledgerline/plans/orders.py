@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import history, sketches, summaries
+from ledgerline.functions.time import utc_date_of_instant
+from ledgerline.operators import history, quality, sketches, summaries
 from ledgerline.operators.decode import rejected_records
 from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.plans import feeds
 from ledgerline.plans.duckdb_sql import ORDERS_CTE, SILVER_SELECT, money_sum
-from ledgerline.retail import COMPLETED, ORDERS
+from ledgerline.retail import COMPLETED, ORDER_STATUSES, ORDERS
 from ledgerline.schemas import SILVER_COLUMNS
 
 
@@ -75,6 +76,20 @@ def order_fulfilment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order checks per UTC day of record time, one row per day and check, to date producer faults."""
+    events = feeds.order_events(feeds.records(spark, data_dir))
+    dated = events.withColumn("day", utc_date_of_instant("ingested_at"))
+    t = "order_events"
+    checks = [
+        quality.not_empty(t, 1),
+        *quality.no_nulls(dated, t, ["customer_id", "amount", "status", "created_at"]),
+        quality.value_range(dated, t, "amount", min_value=0),
+        quality.allowed_values(dated, t, "status", ORDER_STATUSES),
+    ]
+    return quality.run_checks_by(dated, checks, ["day"])
+
+
 def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records the Silver refresh drops, with the raw payload and the reason."""
     return rejected_records(feeds.records(spark, data_dir), ORDERS)

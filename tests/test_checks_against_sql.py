@@ -287,3 +287,28 @@ def test_expected_columns_and_types(spark, dataset):
     types = checks.dq_column_types(spark, folder).collect()
     assert len(types) == 24
     assert all(r.passed for r in types), [r for r in types if not r.passed]
+
+
+def test_order_quality_trend_per_day(spark):
+    from ledgerline.plans import orders
+
+    folder = data_dir("odd")
+    by_day = {(r.day, r.check_name): r for r in orders.order_quality_trend(spark, folder).collect()}
+    days = {d for d, _ in by_day}
+    assert len(by_day) == 7 * len(days)
+    sql = (
+        f"WITH {ORDERS_CTE} SELECT DATE '1970-01-01' + CAST(floor(epoch_us(ingested_at) / 86400000000) AS INTEGER) AS day, "
+        "COUNT(*) AS n, COUNT(*) FILTER (WHERE amount < 0) AS neg, "
+        "COUNT(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('PENDING', 'COMPLETED', 'CANCELLED')) AS bad, "
+        "COUNT(*) FILTER (WHERE customer_id IS NULL) * 100.0 / COUNT(*) AS cnull "
+        "FROM ord WHERE order_id IS NOT NULL GROUP BY 1"
+    )
+    from support import duck_rows
+
+    _, rows = duck_rows(sql, folder)
+    assert {r[0] for r in rows} == days
+    for day, n, neg, bad, cnull in rows:
+        assert by_day[(day, "order_events_not_empty")].metric_value == n
+        assert by_day[(day, "order_events_amount_in_range")].metric_value == neg
+        assert by_day[(day, "order_events_status_allowed_values")].metric_value == bad
+        assert abs(by_day[(day, "order_events_customer_id_no_nulls")].metric_value - float(cnull)) < 1e-9
