@@ -1,6 +1,7 @@
 """Sources and sinks: table reads, layer snapshots and record streams."""
 
+from ledgerline.sources.sinks import publish_events, write_event_files
 from ledgerline.sources.streams import record_stream
 from ledgerline.sources.tables import Layer, read_table
 
-__all__ = ["Layer", "read_table", "record_stream"]
+__all__ = ["Layer", "publish_events", "read_table", "record_stream", "write_event_files"]

@@ -123,3 +123,16 @@ def test_encoded_values_keep_unicode_and_omit_nan(spark):
     )
     value = encode_events(df, "orders", ORDERS.field_names, "ingested_at").first().value
     assert "客户" in value and "NaN" not in value and "amount" not in value
+
+
+def test_encoded_events_written_by_topic_read_back(spark, tmp_path):
+    from ledgerline.sources.sinks import write_event_files
+
+    folder = data_dir("sf0.001")
+    encoded = log.encode_order_events(spark, folder)
+    path = str(tmp_path / "events")
+    write_event_files(encoded, path)
+    back = spark.read.parquet(path)
+    assert back.count() == encoded.count()
+    assert [r.topic for r in back.select("topic").distinct().collect()] == ["orders"]
+    assert sorted(r.value for r in back.collect()) == sorted(r.value for r in encoded.collect())
