@@ -182,9 +182,12 @@ def decode_health(records: DataFrame, specs: list[TopicSpec]) -> DataFrame:
         ident = F.from_json(text, f"`{spec.id_field}` STRING")[spec.id_field]
         id_value = F.when(F.col("topic") == F.lit(spec.topic), ident).otherwise(id_value)
     has_spec = F.col("topic").isin([s.topic for s in specs])
+    # A record whose id decoded is an object; the object test (a second
+    # parse) runs only for the others.
+    unparsable = F.when(id_value.isNotNull(), F.lit(False)).otherwise(~is_json_object(text))
     flagged = records.select(
         "topic",
-        (~is_json_object(text)).alias("_unparsable"),
+        unparsable.alias("_unparsable"),
         (has_spec & id_value.isNull()).alias("_no_id"),
     )
     return (
