@@ -45,11 +45,13 @@ def late_records(records: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     A topic partition can be arbitrarily large, so it is never sorted in one
     task: offsets are cut into blocks of ``block_size``. The running maximum
     is computed inside each block (one task per block), and the maxima of
-    all earlier blocks come from a small per-block table.
+    all earlier blocks come from a small per-block table. Repeated rows of a
+    log position are collapsed first by a narrow aggregation that combines
+    map-side, so even a position repeated a million times is one row and a
+    block never holds more than ``block_size`` rows.
     """
-    rec = records.select("topic", "partition", "offset", "timestamp").withColumn(
-        "_block", F.floor(F.col("offset") / F.lit(block_size)).cast("bigint")
-    )
+    positions = records.groupBy("topic", "partition", "offset").agg(F.max("timestamp").alias("timestamp"))
+    rec = positions.withColumn("_block", F.floor(F.col("offset") / F.lit(block_size)).cast("bigint"))
     block_key = PARTITION_KEY + ["_block"]
     block_max = rec.groupBy(*block_key).agg(F.max("timestamp").alias("_block_max"))
     earlier = Window.partitionBy(*PARTITION_KEY).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,16 +62,13 @@ def late_records(records: DataFrame, block_size: int = 1 << 20) -> DataFrame:
         "prior_max", F.greatest(F.col("_in_block"), F.col("_before_block"))
     )
     late = prior.where(F.col("timestamp") < F.col("prior_max"))
-    out = late.select(
+    return late.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         ((epoch_micros("prior_max") - epoch_micros("timestamp")) / F.lit(1_000_000.0)).alias("lateness_seconds"),
     )
-    # Repeated rows of one log position are identical and only the late ones
-    # (a small share) are deduplicated.
-    return out.dropDuplicates(["topic", "partition", "offset"])
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
