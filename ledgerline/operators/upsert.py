@@ -64,7 +64,8 @@ def upsert_newer_only(
     source: DataFrame,
     keys: list[str],
     newer_than: str,
-    broadcast_below_rows: int | None = None,
+    single_shuffle: bool = False,
+    source_is_small: bool = False,
 ) -> DataFrame:
     """Upsert where a source row replaces a key's target rows only if it is newer.
 
@@ -74,21 +75,36 @@ def upsert_newer_only(
     Applying a feed in time-ordered batches gives the same result as applying
     it at once.
 
-    Two plans compute the same result. By default the target and the source
-    are shuffled together once on the key and one window decides per key;
-    rows with a NULL key bypass the shuffle, so they cannot pile up in one
-    task. When ``broadcast_below_rows`` is given and the source is proven to
-    hold at most that many rows, the source is broadcast instead and the
-    target is only scanned, never shuffled.
+    The default plan is built from steps that stay balanced whatever the key
+    distribution: the newest stored time of each key the source touches (a
+    semi join, then an aggregation that combines map-side), the winners (a
+    join of one row per key on both sides), and the target without the
+    winners' keys (an anti join that adaptive execution broadcasts when the
+    winners are small and splits when a key is skewed). NULL keys bypass the
+    joins. Pass ``source_is_small=True`` only when the source's size is known
+    to be small (for example counted while it was written): it is then
+    broadcast explicitly and the target is scanned, never shuffled.
+    ``single_shuffle=True`` instead shuffles target and source together once
+    and decides per key in a window: fewer stages, but every target row of a
+    key lands in one task.
     """
     columns = target.columns
     src = source.select(*columns)
-    if broadcast_below_rows is not None and src.limit(broadcast_below_rows + 1).count() <= broadcast_below_rows:
-        return _newer_only_broadcast(target.select(*columns), F.broadcast(src), keys, newer_than)
     key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    tagged = target.where(~key_null).withColumn("_from_source", F.lit(False)).unionByName(
-        src.withColumn("_from_source", F.lit(True))
-    )
+    keyed = target.select(*columns).where(~key_null)
+    keyless = target.select(*columns).where(key_null)
+    if source_is_small:
+        decided = _newer_only_joins(keyed, F.broadcast(src), keys, newer_than, broadcast=True)
+    elif single_shuffle:
+        decided = _newer_only_window(keyed, src, keys, newer_than)
+    else:
+        decided = _newer_only_joins(keyed, src, keys, newer_than)
+    return decided.unionByName(keyless)
+
+
+def _newer_only_window(keyed: DataFrame, src: DataFrame, keys: list[str], newer_than: str) -> DataFrame:
+    columns = keyed.columns
+    tagged = keyed.withColumn("_from_source", F.lit(False)).unionByName(src.withColumn("_from_source", F.lit(True)))
     per_key = Window.partitionBy(*keys)
     stored_max = F.max(F.when(~F.col("_from_source"), F.col(newer_than))).over(per_key)
     source_wins = F.col("_from_source") & (F.col("_stored_max").isNull() | (F.col(newer_than) > F.col("_stored_max")))
@@ -98,20 +114,23 @@ def upsert_newer_only(
         .withColumn("_key_won", F.max(F.col("_wins")).over(per_key))
     )
     keep = (F.col("_from_source") & F.col("_wins")) | (~F.col("_from_source") & ~F.col("_key_won"))
-    return decided.where(keep).select(*columns).unionByName(target.where(key_null).select(*columns))
+    return decided.where(keep).select(*columns)
 
 
-def _newer_only_broadcast(target: DataFrame, src: DataFrame, keys: list[str], newer_than: str) -> DataFrame:
+def _newer_only_joins(
+    keyed: DataFrame, src: DataFrame, keys: list[str], newer_than: str, broadcast: bool = False
+) -> DataFrame:
     src_keys = src.select(*keys)
     stored = (
-        target.join(src_keys, keys, "left_semi")
+        keyed.join(F.broadcast(src_keys) if broadcast else src_keys, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.max(newer_than).alias("_stored_max"))
     )
     winners = (
         src.join(stored, keys, "left")
         .where(F.col("_stored_max").isNull() | (F.col(newer_than) > F.col("_stored_max")))
-        .select(*target.columns)
+        .select(*keyed.columns)
     )
-    kept = target.join(F.broadcast(winners.select(*keys)), keys, "left_anti")
+    winner_keys = winners.select(*keys)
+    kept = keyed.join(F.broadcast(winner_keys) if broadcast else winner_keys, keys, "left_anti")
     return kept.unionByName(winners)

@@ -37,11 +37,6 @@ def current_state(recs: DataFrame, spec: TopicSpec) -> DataFrame:
     )
 
 
-def order_events_with_duplicates(recs: DataFrame) -> DataFrame:
-    """Decoded order events with an order id; repeated log positions are not removed."""
-    return decoded_entities(recs, ORDERS)
-
-
 def latest_orders(recs: DataFrame) -> DataFrame:
     """Silver-shaped latest state of every order in the feed."""
     return current_state(recs, ORDERS).select(*SILVER_COLUMNS)

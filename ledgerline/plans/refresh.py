@@ -21,6 +21,7 @@ from ledgerline.functions.time import utc_date_of_instant
 from ledgerline.operators import quality as q
 from ledgerline.operators import summaries
 from ledgerline.operators.latest import latest_per_key, newest_first
+from ledgerline.operators.decode import decode_records
 from ledgerline.operators.log_health import committed_ends, uncommitted_records
 from ledgerline.operators.records import bronze_envelope
 from ledgerline.operators.upsert import upsert, upsert_newer_only
@@ -31,6 +32,8 @@ from ledgerline.session import bounded_broadcast, new_run_dir
 from ledgerline.sources.tables import Layer, read_table
 
 ORDER_KEY = ["order_id"]
+# Day sources up to this many rows are broadcast explicitly in the daily refresh.
+SMALL_SOURCE_ROWS = 200_000
 log = logging.getLogger(__name__)
 
 
@@ -340,21 +343,23 @@ def incremental_silver_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, so every day starts from the Silver the day before produced.
     """
     run = new_run_dir(spark, "incremental_silver_by_day")
-    events = feeds.order_events_with_duplicates(feeds.records(spark, data_dir)).withColumn(
+    events = decode_records(feeds.records(spark, data_dir), retail.ORDERS).withColumn(
         "_day", utc_date_of_instant("ingested_at")
     )
-    per_day = latest_per_key(events, ["_day", "order_id"], newest_first())
+    per_day = latest_per_key(
+        events, ["_day", "order_id"], newest_first(), null_keys_by=["partition", "offset", "ingested_at"]
+    )
     staged = f"{run}/daily_latest"
-    day_count = Observation("days")
-    per_day = per_day.observe(day_count, F.collect_set("_day").alias("days"))
     per_day.select(*SILVER_COLUMNS, "_day").write.partitionBy("_day").parquet(staged)
-    days = sorted(day_count.get["days"])
     daily = spark.read.parquet(staged)
+    # One row per day: how many order states each day's refresh upserts.
+    sizes = {r._day: r.n for r in daily.groupBy("_day").agg(F.count(F.lit(1)).alias("n")).collect()}
     silver = Layer(spark, f"{run}/silver")
     current = read_table(spark, data_dir, feeds.SILVER).select(*SILVER_COLUMNS)
-    for day in days:
+    for day in sorted(sizes):
         source = daily.where(F.col("_day") == F.lit(day)).select(*SILVER_COLUMNS)
-        path = silver.write(upsert_newer_only(current, source, ORDER_KEY, "ingested_at"))
+        small = sizes[day] <= SMALL_SOURCE_ROWS
+        path = silver.write(upsert_newer_only(current, source, ORDER_KEY, "ingested_at", source_is_small=small))
         current = spark.read.schema(SILVER_ORDERS).parquet(path)
     return current
 

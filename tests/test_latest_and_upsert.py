@@ -179,7 +179,7 @@ def test_null_keys_spread_through_the_window_give_the_same_result(spark):
     assert {r.order_id: r.status for r in spread.collect()} == {"hot": "COMPLETED", "cold": "CANCELLED"}
 
 
-def test_newer_only_broadcast_plan_equals_shuffle_plan(spark):
-    shuffled = upsert_newer_only(_target(spark), _source(spark), ["order_id"], "ingested_at")
-    broadcast = upsert_newer_only(_target(spark), _source(spark), ["order_id"], "ingested_at", broadcast_below_rows=10)
-    assert _rows(shuffled) == _rows(broadcast)
+def test_newer_only_join_plan_equals_single_shuffle_plan(spark):
+    joins = upsert_newer_only(_target(spark), _source(spark), ["order_id"], "ingested_at")
+    window = upsert_newer_only(_target(spark), _source(spark), ["order_id"], "ingested_at", single_shuffle=True)
+    assert _rows(joins) == _rows(window)
