@@ -17,6 +17,7 @@ from ledgerline.functions.time import epoch_micros, utc_hour_of_instant
 from ledgerline.operators.decode import TopicSpec
 from ledgerline.operators.records import one_per_log_position
 from ledgerline.session import bounded_broadcast
+from ledgerline.sources.tables import spread_narrow_scan
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -24,13 +25,23 @@ PARTITION_KEY = ["topic", "partition"]
 def hourly_volume(records: DataFrame) -> DataFrame:
     """Records, payload bytes and keyless records per topic and UTC hour of record time.
 
-    ``records`` must hold one row per log position. Late records count in
-    their own hour.
+    Counts one row per log position; late records count in their own hour.
+    Repeated positions are exact copies, so each record is first reduced to
+    a few fixed-width facts and only those are shuffled for the dedup, never
+    the payload itself.
     """
-    return records.groupBy(F.col("topic"), utc_hour_of_instant("timestamp").alias("hour")).agg(
+    facts = records.select(
+        "topic",
+        "partition",
+        "offset",
+        utc_hour_of_instant("timestamp").alias("hour"),
+        F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"),
+        F.col("key").isNull().alias("_keyless"),
+    ).dropDuplicates(["topic", "partition", "offset"])
+    return facts.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("record_count"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
-        F.count_if(F.col("key").isNull()).alias("keyless"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.count_if(F.col("_keyless")).alias("keyless"),
     )
 
 
@@ -172,8 +183,9 @@ def first_deliveries(records: DataFrame) -> DataFrame:
 def decode_health(records: DataFrame, specs: list[TopicSpec]) -> DataFrame:
     """Per topic: records, unparsable payloads, objects without their entity id, and bad share.
 
-    ``records`` must hold one row per log position. Topics without a spec
-    count their unparsable payloads only.
+    Counts one row per log position. Each record is reduced to two flags
+    before repeated positions are dropped, so the dedup shuffles flags, not
+    payloads. Topics without a spec count their unparsable payloads only.
     """
     text = utf8_text("value")
     id_value = F.lit(None).cast("string")
@@ -184,11 +196,14 @@ def decode_health(records: DataFrame, specs: list[TopicSpec]) -> DataFrame:
     # A record whose id decoded is an object; the object test (a second
     # parse) runs only for the others.
     unparsable = F.when(id_value.isNotNull(), F.lit(False)).otherwise(~is_json_object(text))
-    flagged = records.select(
+    rows = spread_narrow_scan(records, ["partition", "offset"])
+    flagged = rows.select(
         "topic",
+        "partition",
+        "offset",
         unparsable.alias("_unparsable"),
         (has_spec & id_value.isNull()).alias("_no_id"),
-    )
+    ).dropDuplicates(["topic", "partition", "offset"])
     return (
         flagged.groupBy("topic")
         .agg(

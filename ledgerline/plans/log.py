@@ -31,7 +31,7 @@ def encode_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, payload bytes and keyless records per topic and UTC hour."""
-    return log_health.hourly_volume(one_per_log_position(feeds.records(spark, data_dir)))
+    return log_health.hourly_volume(feeds.records(spark, data_dir))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,7 @@ def redelivered_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: unparsable payloads and payloads without their entity id."""
-    recs = one_per_log_position(feeds.records(spark, data_dir))
-    return log_health.decode_health(recs, list(TOPICS.values()))
+    return log_health.decode_health(feeds.records(spark, data_dir), list(TOPICS.values()))
 
 
 def approx_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.log_health import hourly_volume
-from ledgerline.operators.records import LOG_POSITION
 from ledgerline.plans.log import TOPIC_HOURLY_VOLUME_SQL
 from ledgerline.session import new_run_dir
 from ledgerline.sources.streams import record_stream
@@ -17,11 +16,13 @@ RECORD_FILES = "topic_records.parquet"
 def start_hourly_volume(records: DataFrame, volume_root: str, checkpoint: str, available_now: bool = True):
     """Keep records, payload bytes and keyless records per topic and UTC hour up to date.
 
-    The aggregation state has one row per (topic, hour); each micro-batch
-    writes the whole (small) table to a folder named after the batch id.
+    Repeated log positions are dropped by streaming deduplication on the
+    narrow per-record facts; the aggregation state has one row per (topic,
+    hour), and each micro-batch writes the whole (small) table to a folder
+    named after the batch id.
     Late records update their own hour, however late they arrive.
     """
-    counts = hourly_volume(records.dropDuplicates(LOG_POSITION))
+    counts = hourly_volume(records)
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda df, batch_id: write_batch(df, volume_root, batch_id))
