@@ -147,6 +147,25 @@ def rejection_reason(value_text: Column, id_value: Column) -> Column:
     )
 
 
+def _flag_rejections(rows: DataFrame, text: Column, id_value: Column) -> DataFrame:
+    """Each record's rejection reason; the raw text is kept only for rejected records.
+
+    The repeated-position dedup that follows then shuffles the payload of
+    rejected records only, and accepted records cross it as a few narrow
+    columns.
+    """
+    reason = rejection_reason(text, id_value)
+    flagged = rows.select("topic", "partition", "offset", "timestamp", text.alias("_text"), reason.alias("reason"))
+    return flagged.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        F.when(F.col("reason").isNotNull(), F.col("_text")).alias("value"),
+        "reason",
+    )
+
+
 def rejected_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     """Records of the spec's topic that decoding drops, with the raw value and a reason.
 
@@ -159,14 +178,7 @@ def rejected_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     topic_rows = with_log_position(records).where(F.col("topic") == F.lit(spec.topic)).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
-    flagged = spread_narrow_scan(topic_rows, spread_keys(records)).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        text.alias("value"),
-        rejection_reason(text, id_value).alias("reason"),
-    )
+    flagged = _flag_rejections(spread_narrow_scan(topic_rows, spread_keys(records)), text, id_value)
     deduped = flagged.dropDuplicates(["partition", "offset"]) if has_log_position(records) else flagged
     return deduped.where(F.col("reason").isNotNull())
 
@@ -186,14 +198,7 @@ def rejected_records_by_topic(records: DataFrame, specs: list[TopicSpec]) -> Dat
     rows = with_log_position(records).where(F.col("topic").isin([s.topic for s in specs])).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
-    flagged = spread_narrow_scan(rows, spread_keys(records)).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        text.alias("value"),
-        rejection_reason(text, id_value).alias("reason"),
-    )
+    flagged = _flag_rejections(spread_narrow_scan(rows, spread_keys(records)), text, id_value)
     positions = ["topic", "partition", "offset"]
     deduped = flagged.dropDuplicates(positions) if has_log_position(records) else flagged
     return deduped.where(F.col("reason").isNotNull())
