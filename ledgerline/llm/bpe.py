@@ -164,6 +164,12 @@ class MergeAutomaton:
         parts = (((self.special[x],),) if x in self.special else self._encode_plain(x) for x in self._split.split(text))
         return list(chain.from_iterable(chain.from_iterable(parts)))
 
+    def count(self, text: str) -> int:
+        """Number of tokens of ``text``."""
+        if self.special and any(x in text for x in self.special):
+            return len(self.encode(text))
+        return sum(map(len, self._encode_plain(text)))
+
     def decode(self, tokens: list[int]) -> str:
         return b"".join(map(self.labels.__getitem__, tokens)).decode("utf-8", "replace")
 

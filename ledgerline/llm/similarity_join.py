@@ -27,46 +27,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import words as W
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.frequency import cell, frequency_classes
 from ledgerline.llm.scratch import staged
 
-CELL_BITS = 22  # the frequency table has 4 million cells, 4 MB once it is reduced to classes
-BLOCK = 4096
 PARITY = ["p0", "p1", "p2", "p3"]
 TOKEN_BYTES = 5  # kept of each shingle hash for verification
 
 
-def _sets(column: pa.Array, size: int) -> Iterator[tuple[W.Slice, np.ndarray, np.ndarray]]:
-    for part in W.slices(column):
-        yield part, *W.distinct(*W.shingles(W.words(part, W.FOLDED), size))
-
-
-def _cell(tokens: np.ndarray) -> np.ndarray:
-    return (W.mix(tokens) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-
-
-def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
-    """For each hash cell, half the steps of log2 of how many shingles fall into it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
-            for _, tokens, _ in _sets(batch.column(0), size):
-                np.add.at(cells, _cell(tokens), 1)
-        rows = [(i, x.astype(np.min_scalar_type(int(x.max())))) for i, x in enumerate(cells.reshape(-1, BLOCK)) if x.any()]
-        yield pa.RecordBatch.from_pydict({"block": pa.array([i for i, _ in rows], pa.int32()), "counts": pa.array([x.tobytes() for _, x in rows], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(BLOCK, np.int64)
-        for x in table["counts"].to_pylist():
-            total += np.frombuffer(x, f"u{len(x) // BLOCK}")
-        classes = (2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
-        return pa.table({"block": table["block"][:1], "counts": pa.array([classes.tobytes()], pa.binary())})
-
-    schema = "block int, counts binary"
-    out = np.zeros((1 << CELL_BITS) // BLOCK * BLOCK, np.uint8).reshape(-1, BLOCK)
-    for row in docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect():
-        out[row.block] = np.frombuffer(row.counts, np.uint8)
-    return out.reshape(-1)
+def _set(part: W.Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text."""
+    return W.distinct(*W.shingles(W.words(part, W.FOLDED), size))
 
 
 def _sketches(docs: DataFrame, classes: np.ndarray, size: int, percent: int, orders: int) -> DataFrame:
@@ -82,11 +52,12 @@ def _sketches(docs: DataFrame, classes: np.ndarray, size: int, percent: int, ord
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, tokens, bounds in _sets(batch.column(1), size):
+            for part in W.slices(batch.column(1)):
+                tokens, bounds = _set(part, size)
                 n = np.diff(bounds)
                 keep = np.where(n > 0, n - -(-n * percent // 100) + 1, 0)
                 ends = pa.array(np.append(0, np.cumsum(keep)), pa.int32())
-                rare = np.minimum(shared.value[_cell(tokens)], 63).astype(np.uint64)
+                rare = np.minimum(shared.value[cell(tokens)], 63).astype(np.uint64)
                 text = np.repeat(np.arange(len(n)), n)
                 bits = np.bincount(text * 256 + (W.mix(tokens * np.uint64(3)) >> np.uint64(56)).astype(np.int64), minlength=256 * len(n)) & 1
                 parity = np.packbits(bits.reshape(-1, 256).astype(np.uint8), axis=1).view(np.int64)
@@ -168,7 +139,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, orders: in
     an id joins the group of an equal text that has one; else its component is null.
     """
     docs = docs.select("doc_id", "text")
-    sketches = staged(_sketches(docs, _frequency_classes(docs, size), size, percent, orders), "similar_groups")
+    sketches = staged(_sketches(docs, frequency_classes(docs, lambda part: _set(part, size)[0]), size, percent, orders), "similar_groups")
     texts = sketches.where("signature IS NOT NULL").groupBy("signature").agg(F.min("doc_id").alias("node"))
     nodes = sketches.join(texts.select("node", F.col("signature").alias("s")), (F.col("doc_id") == F.col("node")) & (F.col("signature") == F.col("s")))
     nodes = nodes.drop("doc_id", "signature", "s")

@@ -14,13 +14,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SLICE_TEXTS = 1 << 12  # so that the number of a text within its slice takes 12 bits
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Separators for matching that ignores punctuation: all ASCII but letters and digits.
+NOT_ALPHANUMERIC = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+
 EXACT = np.arange(256, dtype=np.uint8)
 FOLDED = EXACT.copy()
 FOLDED[ord("A") : ord("Z") + 1] += 32
@@ -34,18 +37,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_weights = mix(np.arange(1, 4097, dtype=np.uint64) * _GOLDEN) | np.uint64(1)
+_BASE = 0x9E3779B97F4A7C15 | 1
+
 
+def _powers(n: int, base: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]))
 
-def _position_weights(n: int) -> np.ndarray:
-    global _weights
-    if n > len(_weights):
-        size = 1 << int(n - 1).bit_length()
-        weights = mix(np.arange(1, size + 1, dtype=np.uint64) * _GOLDEN) | np.uint64(1)
-        if size > SLICE_BYTES:  # one huge word: not worth keeping
-            return weights
-        _weights = weights
-    return _weights
+
+#: Powers of an odd number and of its inverse modulo 2^64, for slices of the usual size.
+_up, _down = (_powers(SLICE_BYTES, x) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
 @dataclass
@@ -82,7 +82,9 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
             return
     if len(column) == 0:
         return
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_string())
+    if column.null_count:
+        column = column.fill_null("")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -95,23 +97,24 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans [start, end); the spans are ordered and don't overlap."""
-    lengths = ends - starts
-    total = int(lengths.sum())
-    if not total:
-        return mix(lengths.astype(np.uint64))
-    before = np.cumsum(lengths) - lengths
-    within = np.arange(total) - np.repeat(before, lengths)
-    chars = data[within + np.repeat(starts, lengths)].astype(np.uint64) + np.uint64(1)
-    sums = np.zeros(len(starts), np.uint64)
-    full = lengths > 0
-    sums[full] = np.add.reduceat(chars * _position_weights(int(lengths.max()))[within], before[full])
-    return mix(sums + lengths.astype(np.uint64))
+    """64-bit hashes of the byte spans [start, end), from the running sums of one polynomial over all bytes."""
+    up, down = _up, _down
+    if len(data) >= len(up):  # one very long text
+        up, down = (_powers(len(data), int(x[1])) for x in (_up, _down))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(data, up[: len(data)], out=sums[1:], dtype=np.uint64)
+    np.cumsum(sums, out=sums)
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def mapped(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of 256 bytes, several times as fast."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
 
 
 def words(part: Slice, fold: np.ndarray = EXACT, space: np.ndarray = SPACE) -> Words:
     """The words of each text, ``fold`` mapping bytes before hashing (FOLDED: A-Z to a-z)."""
-    inside = ~space[part.data]
+    inside = ~mapped(part.data, space)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     stops = inside.copy()
@@ -121,7 +124,7 @@ def words(part: Slice, fold: np.ndarray = EXACT, space: np.ndarray = SPACE) -> W
     begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    data = part.data if fold is EXACT else fold[part.data]
+    data = part.data if fold is EXACT else mapped(part.data, fold)
     return Words(span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, part.bounds))
 
 
@@ -161,3 +164,12 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     if full.any():
         out[full] = np.add.reduceat(values, bounds[:-1][full])
     return out
+
+
+def distinct_pairs(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and the number of their text without repeats."""
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[new], owner[new]
