@@ -49,13 +49,12 @@ class Templates:
     names: list[str]
     shingles: list[np.ndarray]  # distinct and sorted
     levels: list[int]  # each has from 2^level to 2^(level+1) - 1 shingles, repeats included
-    lengths: list[int]
     bands: int
 
     @classmethod
     def of(cls, texts: list[tuple[str, str]], bands: int) -> Templates:
         found = [_shingles(next(W.slices(pa.array([text]))))[0] for _, text in texts]
-        return cls([name for name, _ in texts], [np.unique(x) for x in found], [len(x).bit_length() - 1 for x in found], [len(x) for x in found], bands)
+        return cls([name for name, _ in texts], [np.unique(x) for x in found], [len(x).bit_length() - 1 for x in found], bands)
 
     def candidates(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Template, and the first and last shingle of a window that shares a band with it."""
@@ -95,19 +94,23 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]], containment
         for batch in batches:
             for part in W.slices(batch.column(1)):
                 shingles, bounds = _shingles(part)
-                best: dict[tuple[int, str], tuple[float, int]] = {}
+                best: dict[tuple[int, str], tuple[float, int]] = {}  # by text and license: share, negative for the order, and place
                 for template, first, last in known.candidates(shingles) if len(shingles) else ():
                     wanted = known.shingles[template]
-                    for text in range(np.searchsorted(bounds, first, "right") - 1, np.searchsorted(bounds, last, "left")):
-                        low, high = max(first, bounds[text]), min(last, bounds[text + 1])
-                        inside = np.flatnonzero(np.isin(shingles[low:high], wanted))
-                        share = len(np.unique(shingles[low:high][inside])) / len(wanted)
-                        key = (text, known.names[template])
-                        if share >= containment and (share, -low - inside[0]) > (best[key][0], -best[key][1] - bounds[text] if key in best else 0) if key in best else share >= containment:
-                            best[key] = (share, int(low + inside[0] - bounds[text]))
-                keys = list(best)
-                columns = [pa.array([k[1] for k in keys], pa.string()), pa.array([best[k][0] for k in keys], pa.float64()), pa.array([best[k][1] for k in keys], pa.int64())]
-                doc_id = batch.column(0).take(pa.array([part.first + k[0] for k in keys], pa.int64()))
+                    for text in range(np.searchsorted(bounds, first, "right") - 1, np.searchsorted(bounds[:-1], last, "left")):
+                        low = max(first, bounds[text])
+                        here = shingles[low : min(last, bounds[text + 1])]
+                        inside = np.flatnonzero(np.isin(here, wanted))
+                        share = len(np.unique(here[inside])) / len(wanted)
+                        if share >= containment:
+                            key = (text, known.names[template])
+                            best[key] = min(best.get(key, (0.0, 0)), (-share, int(low + inside[0] - bounds[text])))
+                columns = [
+                    pa.array([name for _, name in best], pa.string()),
+                    pa.array([-share for share, _ in best.values()], pa.float64()),
+                    pa.array([place for _, place in best.values()], pa.int64()),
+                ]
+                doc_id = batch.column(0).take(pa.array([part.first + text for text, _ in best], pa.int64()))
                 yield pa.RecordBatch.from_arrays([doc_id, *columns], ["doc_id", "license", "contained", "first_word"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, license string, contained double, first_word long"

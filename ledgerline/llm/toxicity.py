@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words as W
@@ -54,6 +54,8 @@ class SeverityModel:
 
 def present(part: W.Slice, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the sorted hashes ``wanted`` each text has, each once."""
+    if not len(wanted):
+        return np.zeros(0, int), np.zeros(0, int)
     hashes, owner = features(part)
     likely = np.zeros(1 << 16, bool)
     likely[(wanted >> np.uint64(48)).astype(int)] = True
@@ -140,6 +142,21 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, most:
     return SeverityModel(wanted, *_regress(x, grade, max(3, int(grade.max()) + 1)))
 
 
+def severity(model: SeverityModel, text: str = "text") -> Column:
+    """The expected grade of a text column and the grade it reaches, as a struct ``severity``, ``grade``."""
+
+    @F.arrow_udf("severity double, grade int")
+    def grade(texts: pa.Array) -> pa.Array:
+        expected, reached = [np.zeros(0)], [np.zeros(0, int)]
+        for part in W.slices(texts):
+            chance = model.at_least(model.scores(part))
+            expected.append(chance.sum(1))
+            reached.append((chance >= 0.5).sum(1))
+        return pa.StructArray.from_arrays([np.concatenate(expected), np.concatenate(reached).astype(np.int32)], ["severity", "grade"])
+
+    return grade(F.col(text))
+
+
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """``doc_id``, ``severity``, ``grade`` and ``toxic`` for every row, from its whole text.
 
@@ -147,15 +164,4 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     reaches more likely than not, and ``toxic`` whether that is over 0. Null and
     empty texts have no feature and so are clean. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in W.slices(batch.column(1)):
-                score = shared.value.scores(part) if len(shared.value.features) else np.zeros(len(part))
-                chance = shared.value.at_least(score)
-                columns = [pa.array(chance.sum(1)), pa.array((chance >= 0.5).sum(1).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), *columns], ["doc_id", "severity", "grade"])
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, severity double, grade int"
-    return docs.select("doc_id", "text").mapInArrow(grade, schema).withColumn("toxic", F.col("grade") > 0)
+    return docs.select("doc_id", severity(model).alias("s")).select("doc_id", "s.severity", "s.grade", (F.col("s.grade") > 0).alias("toxic"))
