@@ -29,8 +29,10 @@ from ledgerline.llm import words as W
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.frequency import cell, frequency_classes
 from ledgerline.llm.scratch import staged
+from ledgerline.session import bounded_broadcast
 
 PARITY = ["p0", "p1", "p2", "p3"]
+MOST_SENT = 5_000_000  # ids that every executor may get at once
 TOKEN_BYTES = 5  # kept of each shingle hash for verification
 
 
@@ -40,7 +42,7 @@ def _set(part: W.Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(docs: DataFrame, classes: np.ndarray, size: int, percent: int, orders: int) -> DataFrame:
-    """Per document: its set, the set's 128-bit signature, parity bits and prefixes by order."""
+    """Per document: the 128-bit signature of its set, parity bits and prefixes by order."""
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def prefix(tokens: np.ndarray, bounds: np.ndarray, rare: np.ndarray, keep: np.ndarray, order: int) -> np.ndarray:
@@ -62,12 +64,10 @@ def _sketches(docs: DataFrame, classes: np.ndarray, size: int, percent: int, ord
                 bits = np.bincount(text * 256 + (W.mix(tokens * np.uint64(3)) >> np.uint64(56)).astype(np.int64), minlength=256 * len(n)) & 1
                 parity = np.packbits(bits.reshape(-1, 256).astype(np.uint8), axis=1).view(np.int64)
                 signature = np.stack([W.sums(W.mix(tokens + np.uint64(k << 53)), bounds) for k in (1, 2)], 1)
-                short = np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES])
                 out = {
                     "doc_id": batch.column(0).slice(part.first, len(part)),
                     "n": pa.array(n, pa.int64()),
                     "signature": pa.array([x.tobytes() if k else None for x, k in zip(signature, n, strict=True)], pa.binary()),
-                    "tokens": pa.array([short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
                 }
                 out |= {name: pa.array(parity[:, i]) for i, name in enumerate(PARITY)}
                 first = prefix(tokens, bounds, rare, keep, 0).astype(np.int64)
@@ -77,7 +77,7 @@ def _sketches(docs: DataFrame, classes: np.ndarray, size: int, percent: int, ord
                     out[f"prefix{k}"] = pa.ListArray.from_arrays(ends, pa.array(other))
                 yield pa.RecordBatch.from_pydict(out)
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, signature binary, tokens binary, " + ", ".join(f"{p} long" for p in PARITY) + ", prefix array<long>" + "".join(f", prefix{k} array<int>" for k in range(1, orders))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, signature binary, " + ", ".join(f"{p} long" for p in PARITY) + ", prefix array<long>" + "".join(f", prefix{k} array<int>" for k in range(1, orders))
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
@@ -96,26 +96,45 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked))
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, percent: int, orders: int) -> DataFrame:
-    """The pairs that pass the filters of the other orders and have the wanted similarity."""
+def _token_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``tokens``, the whole set, for the documents that are in some pair."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.slices(batch.column(1)):
+                tokens, bounds = _set(part, size)
+                short = np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES])
+                packed = pa.array([short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), packed], ["node", "tokens"])
+
+    chosen = docs.join(bounded_broadcast(ids, MOST_SENT), "doc_id", "left_semi")
+    return staged(chosen.mapInArrow(sets, f"node {docs.schema['doc_id'].dataType.simpleString()}, tokens binary"), "similar_groups")
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int, orders: int) -> DataFrame:
+    """The pairs that pass the remaining filters and have the wanted similarity."""
 
-    def with_columns(pairs: DataFrame, names: list[str]) -> DataFrame:
+    def with_columns(pairs: DataFrame, of: DataFrame, names: list[str]) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(nodes.select(F.col("node").alias(side), *(F.col(x).alias(f"{x}_{side}") for x in names)), side)
+            pairs = pairs.join(of.select(F.col("node").alias(side), *(F.col(x).alias(f"{x}_{side}") for x in names)), side)
         return pairs
 
+    pairs = with_columns(pairs.distinct(), nodes, ["n", *PARITY])
+    differing = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITY), F.lit(0))
+    pairs = pairs.where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
     others = [f"prefix{k}" for k in range(1, orders)]
-    pairs = with_columns(pairs.distinct(), others)
+    pairs = with_columns(pairs, nodes, others)
     for name in others:
         pairs = pairs.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
-    pairs = with_columns(pairs.select("a", "b"), ["tokens"])
+    pairs = staged(pairs.select("a", "b"), "similar_groups")
+    ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "similar_groups")
+    pairs = with_columns(pairs, _token_sets(docs, ids, size), ["tokens"])
     return pairs.mapInArrow(lambda batches: _verify(batches, percent), pairs.select("a", "b").schema)
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     """Pairs of different nodes and components that share a prefix token and may be similar."""
     a, b = left.alias("x"), right.alias("y")
-    differing = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
     total = F.col("x.n") + F.col("y.n")
     most = F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))  # common tokens, if this is the first
     return a.join(
@@ -123,8 +142,7 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
         (F.col("x.token") == F.col("y.token"))
         & (F.col("x.label") != F.col("y.label"))
         & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        & ((100 + percent) * most >= percent * total)
-        & ((100 + percent) * differing <= (100 - percent) * total),
+        & ((100 + percent) * most >= percent * total),
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
 
@@ -144,21 +162,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, orders: in
     nodes = sketches.join(texts.select("node", F.col("signature").alias("s")), (F.col("doc_id") == F.col("node")) & (F.col("signature") == F.col("s")))
     nodes = nodes.drop("doc_id", "signature", "s")
 
-    postings = nodes.select("node", "n", *PARITY, F.posexplode("prefix").alias("pos", "token"))
+    postings = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
     postings = postings.withColumn("draw", F.xxhash64("token", "node"))
     groups = postings.groupBy("token").agg(F.min("draw").alias("least"), F.max("draw").alias("most")).where("least <> most")
     postings = staged(postings.join(groups.drop("most"), "token"), "similar_groups")
     hubs = postings.where("draw = least")
 
     first = _candidates(postings.withColumn("label", F.col("node")), hubs.withColumn("label", F.col("node")), percent)
-    links = staged(_links(first, nodes, percent, orders), "similar_groups")
+    links = staged(_links(first, nodes, docs, size, percent, orders), "similar_groups")
     labels = connected_components(links)
 
     labelled = postings.join(labels, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
     labelled = staged(labelled, "similar_groups")
     of_hub = labelled.where("draw = least").select("token", F.col("label").alias("hub_label"))
     strays = labelled.join(of_hub, "token").where("label <> hub_label").drop("hub_label")
-    more = _links(_candidates(strays, labelled, percent), nodes, percent, orders)
+    more = _links(_candidates(strays, labelled, percent), nodes, docs, size, percent, orders)
     labels = connected_components(labels.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     texts = texts.join(labels, "node", "left").select("signature", F.coalesce("root", "node").alias("component_id"))
