@@ -15,17 +15,26 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import finite_or_null
 
-# Wide enough for any realistic amount and any realistic total; a value that
-# does not fit becomes NULL rather than failing the job.
+# Wide enough for any realistic amount; see money_total for those that do not fit.
 CENTS_TYPE = "decimal(38,2)"
 
 
 def to_cents(amount: "Column | str") -> Column:
-    """The amount rounded to cents as a decimal; NULL for NULL, NaN and infinities."""
+    """The amount rounded to cents as a decimal; NULL for NULL, NaN, infinities and amounts from 1e36 up."""
     c = F.col(amount) if isinstance(amount, str) else amount
     return finite_or_null(c).try_cast(CENTS_TYPE)
 
 
 def money_total(amount: "Column | str") -> Column:
-    """Aggregate: exact sum of the amounts in cents, as a double; NULL when none."""
-    return F.sum(to_cents(amount)).cast("double")
+    """Aggregate: exact sum of the amounts in cents, as a double; NULL when none.
+
+    Amounts too large for cents are added as doubles, whose spacing there is far above a cent.
+    """
+    exact, large = F.sum(to_cents(amount)).cast("double"), F.sum(beyond_cents(amount))
+    return F.coalesce(exact + large, exact, large)
+
+
+def beyond_cents(amount: "Column | str") -> Column:
+    """The amount where it is finite but too large for :func:`to_cents`, else NULL."""
+    c = F.col(amount) if isinstance(amount, str) else amount
+    return F.when(to_cents(c).isNull(), finite_or_null(c))

@@ -3,25 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CORRUPT = "_corrupt_record"
-
-
 def is_json_object(text: "Column | str") -> Column:
     """True when the text is one JSON object, False otherwise, NULL stays False.
 
-    Parses against a schema whose only field is the corrupt-record column, so
-    no field conversion can fail: the record is flagged only when the text is
-    malformed, truncated, or a JSON value other than an object (array, string,
-    number, ``null``). ``NaN`` and ``Infinity`` tokens, as Python's ``json``
-    module writes them, are accepted.
+    The only field asked for has a name that no payload uses, so no conversion
+    can fail. ``NaN`` and ``Infinity`` tokens, as Python's ``json`` module
+    writes them, are accepted.
+    """
+    return parse_object(text, "`_no such field_`: string").isNotNull()
+
+
+def parse_object(text: "Column | str", fields: str) -> Column:
+    """The text as a struct if it is exactly one JSON object, else NULL.
+
+    ``fields`` lists them as in ``name: type, ...``. Spark's reader stops at the end of the first value, so the text is read as
+    the only element of an array; anything after the object then fails or adds
+    elements.
     """
     c = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(
-        c,
-        f"`{_CORRUPT}` STRING",
-        {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"},
-    )
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+    # The lambda names the parsed array, so that it isn't parsed again for its element.
+    only = F.transform(F.array(found), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0))))
+    return F.get(only, F.lit(0))
+
+
+def text_of(value: Column) -> Column:
+    """A variant as text if it is a JSON string or number; NULL for booleans, arrays and objects."""
+    return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL.*|DOUBLE|FLOAT)$"), value.cast("string"))
 
 
 def finite_or_null(col: Column) -> Column:

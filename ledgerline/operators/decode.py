@@ -4,9 +4,9 @@ Decoding rules (the same for every topic):
 
 * field names match exactly, case-sensitively; unknown fields are ignored and
   a missing field is NULL;
-* a value that is NULL or not a JSON object decodes to all NULL;
+* a value that is NULL or not exactly one JSON object decodes to all NULL;
 * ``text`` fields keep a JSON string as is (no trimming, case kept, empty
-  string kept) and give a JSON number as its text;
+  string kept) and give a JSON number as its text; anything else gives NULL;
 * ``number`` fields take a JSON number as a double; text, NaN and the
   infinities give NULL;
 * ``integer`` fields take a JSON whole number; text or any number written
@@ -25,17 +25,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerline.functions.payload import finite_or_null, is_json_object, truncate_to_long
+from ledgerline.functions.payload import finite_or_null, is_json_object, parse_object, text_of, truncate_to_long
 from ledgerline.functions.text import utf8_text
 from ledgerline.sources.tables import spread_narrow_scan
 
 _JSON_TYPES = {
-    "text": T.StringType(),
-    "number": T.DoubleType(),
-    "integer": T.LongType(),
-    "seconds": T.DoubleType(),
+    "text": "variant",
+    "number": "double",
+    "integer": "bigint",
+    "seconds": "double",
 }
 _PAYLOAD = "_payload"
 
@@ -47,7 +46,9 @@ class PayloadField:
 
     def column(self, payload: Column) -> Column:
         raw = payload[self.name]
-        if self.kind == "number":
+        if self.kind == "text":
+            raw = text_of(raw)
+        elif self.kind == "number":
             raw = finite_or_null(raw)
         elif self.kind == "seconds":
             raw = truncate_to_long(raw)
@@ -62,9 +63,13 @@ class TopicSpec:
     id_field: str
     fields: tuple[PayloadField, ...]
 
-    @property
-    def json_schema(self) -> T.StructType:
-        return T.StructType([T.StructField(f.name, _JSON_TYPES[f.kind]) for f in self.fields])
+    def payload(self, text: Column) -> Column:
+        """The payload as a struct of all fields, for :meth:`PayloadField.column`."""
+        return parse_object(text, ", ".join(f"`{f.name}`: {_JSON_TYPES[f.kind]}" for f in self.fields))
+
+    def id_value(self, text: Column) -> Column:
+        """The entity id alone."""
+        return text_of(parse_object(text, f"`{self.id_field}`: variant")[self.id_field])
 
     @property
     def field_names(self) -> list[str]:
@@ -80,7 +85,7 @@ def decode_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     (value as text, no log position; partition and offset are then NULL and
     ties between equal record times are not broken by position).
     """
-    payload = F.from_json(utf8_text("value"), spec.json_schema)
+    payload = spec.payload(utf8_text("value"))
     topic_rows = with_log_position(records).where(F.col("topic") == F.lit(spec.topic)).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
@@ -174,7 +179,7 @@ def rejected_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     log position of the topic exactly once.
     """
     text = utf8_text("value")
-    id_value = F.from_json(text, spec.json_schema)[spec.id_field]
+    id_value = spec.id_value(text)
     topic_rows = with_log_position(records).where(F.col("topic") == F.lit(spec.topic)).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
@@ -193,7 +198,7 @@ def rejected_records_by_topic(records: DataFrame, specs: list[TopicSpec]) -> Dat
     text = utf8_text("value")
     id_value = F.lit(None).cast("string")
     for spec in specs:
-        ident = F.from_json(text, f"`{spec.id_field}` STRING")[spec.id_field]
+        ident = spec.id_value(text)
         id_value = F.when(F.col("topic") == F.lit(spec.topic), ident).otherwise(id_value)
     rows = with_log_position(records).where(F.col("topic").isin([s.topic for s in specs])).select(
         "topic", "partition", "offset", "timestamp", "value"

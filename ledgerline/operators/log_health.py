@@ -190,7 +190,7 @@ def decode_health(records: DataFrame, specs: list[TopicSpec]) -> DataFrame:
     text = utf8_text("value")
     id_value = F.lit(None).cast("string")
     for spec in specs:
-        ident = F.from_json(text, f"`{spec.id_field}` STRING")[spec.id_field]
+        ident = spec.id_value(text)
         id_value = F.when(F.col("topic") == F.lit(spec.topic), ident).otherwise(id_value)
     has_spec = F.col("topic").isin([s.topic for s in specs])
     # A record whose id decoded is an object; the object test (a second

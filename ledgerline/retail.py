@@ -171,8 +171,8 @@ def gold_report(df: DataFrame) -> DataFrame:
 def report_or_unreadable(spark: SparkSession, load, report, table: str) -> DataFrame:
     """Run ``report`` on the frame ``load()`` returns; a load error becomes one failed check."""
     try:
-        df = load()
-        df.schema  # resolve now so that a missing or corrupt location fails here
+        checked = report(load())
+        # A report has a row for each check. Run it now, so that a corrupt part file fails here too.
+        return spark.createDataFrame(checked.collect(), checked.schema)
     except Exception as error:  # any read failure is reported, not raised
         return q.unreadable(spark, table, error)
-    return report(df)

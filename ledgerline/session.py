@@ -65,6 +65,15 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def is_dir(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+    def names(self, path: str) -> list[str]:
+        """Names of the files and folders in ``path``; empty when it does not exist."""
+        p, fs = self._fs(path)
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
     def rename(self, src: str, dst: str) -> None:
         ps, fs = self._fs(src)
         pd, _ = self._fs(dst)

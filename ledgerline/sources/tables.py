@@ -69,10 +69,14 @@ class Layer:
 
     def current_path(self) -> str | None:
         v = self.versions()
-        return self.version_path(v[-1]) if v else None
+        if v:
+            return self.version_path(v[-1])
+        if others := [n for n in self._fs.names(self.path) if n != _STAGING]:
+            raise ValueError(f"{self.path} holds {others[0]} but no snapshot; move that table away or load it into the layer first")
+        return None
 
     def is_first_run(self) -> bool:
-        """True only when the location is missing or holds no snapshot."""
+        """True only when the location is missing or empty; anything but snapshots in it raises."""
         return self.current_path() is None
 
     def read(self) -> DataFrame | None:

@@ -21,17 +21,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import to_cents
+from ledgerline.functions.money import beyond_cents, to_cents
 from ledgerline.operators.decode import decode_records
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans.orders import LATEST_ORDER_STATE_SQL, REVENUE_BY_STATUS_SQL
 from ledgerline.retail import ORDERS
 from ledgerline.schemas import SILVER_COLUMNS
 from ledgerline.session import new_run_dir
-from ledgerline.sources.streams import record_stream
+from ledgerline.sources.streams import table_stream
 from ledgerline.streaming.runner import batch_path, last_batch, run_available, write_batch
 
-RECORD_FILES = "topic_records.parquet"
 _VERSION = ["ingested_at", "partition", "offset"]
 
 
@@ -87,7 +86,7 @@ def current_orders(spark: SparkSession, changes_root: str) -> DataFrame:
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream order records, keeping each order's latest state; returns the final Silver."""
     run = new_run_dir(spark, "stream_order_state")
-    query = start_order_state(record_stream(spark, data_dir, RECORD_FILES), f"{run}/changes", f"{run}/checkpoint")
+    query = start_order_state(table_stream(spark, data_dir), f"{run}/changes", f"{run}/checkpoint")
     run_available(query)
     if last_batch(spark, f"{run}/changes") is None:
         return spark.createDataFrame([], _silver_ddl())
@@ -166,7 +165,8 @@ def _fold_into_totals(spark: SparkSession, totals_root: str, batch_id: int, delt
 
 
 def _counted(df: DataFrame, sign: int) -> DataFrame:
-    cents = (to_cents("amount") * F.lit(100)).cast("bigint")
+    too_large = F.raise_error(F.concat(F.lit("order amount too large for exact totals: "), F.col("amount").cast("string")))
+    cents = F.when(beyond_cents("amount").isNotNull(), too_large.cast("decimal(38,0)")).otherwise((to_cents("amount") * 100).cast("decimal(38,0)"))
     return df.select(
         "status",
         F.lit(sign).cast("bigint").alias("d_orders"),
@@ -237,7 +237,7 @@ def current_totals(spark: SparkSession, totals_root: str) -> DataFrame:
 def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream order records, keeping revenue and order count per status; returns the final totals."""
     run = new_run_dir(spark, "stream_status_totals")
-    query = start_status_totals(spark, record_stream(spark, data_dir, RECORD_FILES), f"{run}/totals", f"{run}/checkpoint")
+    query = start_status_totals(spark, table_stream(spark, data_dir), f"{run}/totals", f"{run}/checkpoint")
     run_available(query)
     return current_totals(spark, f"{run}/totals")
 

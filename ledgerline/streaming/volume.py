@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators.log_health import hourly_volume
 from ledgerline.plans.log import TOPIC_HOURLY_VOLUME_SQL
 from ledgerline.session import new_run_dir
-from ledgerline.sources.streams import record_stream
+from ledgerline.sources.streams import table_stream
 from ledgerline.streaming.runner import batch_path, last_batch, run_available, write_batch
 
-RECORD_FILES = "topic_records.parquet"
-
 
 def start_hourly_volume(records: DataFrame, volume_root: str, checkpoint: str, available_now: bool = True):
     """Keep records, payload bytes and keyless records per topic and UTC hour up to date.
@@ -35,7 +33,7 @@ def start_hourly_volume(records: DataFrame, volume_root: str, checkpoint: str, a
 def stream_topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly volume report computed over the records read as a stream."""
     run = new_run_dir(spark, "topic_hourly_volume_stream")
-    query = start_hourly_volume(record_stream(spark, data_dir, RECORD_FILES), f"{run}/volume", f"{run}/checkpoint")
+    query = start_hourly_volume(table_stream(spark, data_dir), f"{run}/volume", f"{run}/checkpoint")
     run_available(query)
     last = last_batch(spark, f"{run}/volume")
     if last is None:
