@@ -58,15 +58,11 @@ def test_silver_refresh_is_idempotent_and_counts_its_stages(spark, tmp_path):
     assert first.deduplicated == feeds.latest_orders(recs).count()
 
 
-def test_sales_summary_fixture(spark):
-    t = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
-    rows = [
-        ("o1", "c", 100.0, "COMPLETED", 1, t), ("o2", "c", 200.0, "COMPLETED", 1, t),
-        ("o3", "c", 300.0, "COMPLETED", 1, t), ("o4", "c", 50.0, "PENDING", 1, t),
-        ("o5", "c", 75.0, "CANCELLED", 1, t),
-    ]
+def test_sales_summary_adds_up_each_status(spark):
+    t = datetime.datetime(2026, 6, 1, tzinfo=datetime.timezone.utc)
+    rows = [(f"o{i}", "c", i / 4, "PAID" if i % 3 else "SHIPPED", 1, t) for i in range(1, 13)]
     got = {r.status: (r.total_revenue, r.order_count) for r in status_totals(spark.createDataFrame(rows, SILVER_ORDERS)).collect()}
-    assert got == {"COMPLETED": (600.0, 3), "PENDING": (50.0, 1), "CANCELLED": (75.0, 1)}
+    assert got == {"SHIPPED": (7.5, 4), "PAID": (12.0, 8)}  # 30 and 48 quarters
 
 
 def test_sales_summary_null_groups_nan_and_exact_cents(spark):
