@@ -23,9 +23,10 @@ from ledgerline.llm import words as W
 from ledgerline.llm.frequency import cell, frequency_classes
 
 BLOCK = 5  # words; a window begins with every block
-WINDOW = 3 * BLOCK
+WINDOW = 3 * BLOCK  # less for shorter items
 OFTEN = 300  # a word that is more than one in so many tells nothing
-KNOWN = 0.5  # least share of a window's weight in words of the benchmark
+PRODUCTS = 1 << 19  # cosines held at a time
+PLACES = 1 << 16  # words compared at a time
 QUERIES = 20_000  # benchmark items looked up in one pass over the documents
 
 
@@ -152,44 +153,73 @@ class Finder:
         self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=1, keepdims=True), 1e-9)
         self.row_of = np.full(len(weights), -1, np.int32)
         self.row_of[space.terms] = np.arange(len(space.terms))
+        self.directions = np.concatenate([space.vectors, np.zeros((1, space.vectors.shape[1]), np.float32)])  # the last is for other words
+        self.sizes = np.array([len(x) for x in passages.hashes], int)
+        blocks = -(-np.minimum(self.sizes[self.item], WINDOW) // BLOCK)
+        self.of_blocks = [np.flatnonzero(blocks == i + 1) for i in range(WINDOW // BLOCK)]  # short items have shorter windows
+        self.salts = W.mix(np.arange(1, len(self.sizes) + 1))
+        pairs = np.concatenate([np.zeros(0, np.uint64), *(x ^ salt for x, salt in zip(passages.hashes, self.salts, strict=True))])
+        self.holds = np.zeros(1 << (16 * len(pairs)).bit_length(), bool)  # whether an item may have a word
+        self.holds[pairs & np.uint64(len(self.holds) - 1)] = True
         self.masks: dict[int, dict[int, int]] = {}
 
     def candidates(self, found: W.Words) -> np.ndarray:
         """Text, item and the word where the item would begin, for each window near a passage; rows without repeats."""
-        of = cell(found.hashes)
-        blocks = np.arange(0, len(of), BLOCK)
-        if not len(blocks) or not len(self.item):
+        rows = self.row_of[cell(found.hashes)]
+        if not len(rows) or not len(self.item):
             return np.zeros((0, 3), int)
-        rows, squares = self.row_of[of], self.weights[of] ** 2
-        window = lambda x: np.convolve(x, np.ones(WINDOW // BLOCK))[WINDOW // BLOCK - 1 :]
-        known, whole = (window(np.add.reduceat(x, blocks)) for x in (np.where(rows >= 0, squares, 0), squares))
-        begins = np.flatnonzero((known >= KNOWN * whole) & (known > 0)) * BLOCK
+        rows = np.append(rows, np.full(-len(rows) % BLOCK + WINDOW - BLOCK, -1)).reshape(-1, BLOCK)
+        more, step = WINDOW // BLOCK - 1, max(1, PRODUCTS // len(self.item))
         out = []
-        for some in np.array_split(begins, len(begins) // 4096 + 1):
-            at = some[:, None] + np.arange(WINDOW)
-            inside = np.where(at < len(of), rows[np.minimum(at, len(of) - 1)], -1)
-            vectors = np.where(inside[:, :, None] >= 0, self.space.vectors[inside], 0).sum(1)
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            which, passage = np.nonzero(vectors @ self.vectors.T >= self.cosine)
-            middle = np.minimum(some[which] + WINDOW // 2, len(of) - 1)
-            text = np.searchsorted(found.bounds, middle, "right") - 1
-            out.append(np.stack([text, self.item[passage], (some[which] - self.start[passage]) // WINDOW * WINDOW], 1))
+        for first in range(0, len(rows) - more, step):
+            blocks = self.directions[rows[first : first + step + more]].sum(1)
+            windows = np.zeros((len(blocks) - more, blocks.shape[1]), np.float32)
+            for i, passages in enumerate(self.of_blocks):
+                windows += blocks[i : i + len(windows)]
+                if not len(passages):
+                    continue
+                lengths = np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+                near = np.flatnonzero(windows / lengths @ self.vectors[passages].T >= self.cosine)
+                which, nth = np.divmod(near, len(passages))
+                at, passage = (first + which) * BLOCK, passages[nth]
+                text = np.searchsorted(found.bounds, np.minimum(at + (i + 1) * BLOCK // 2, len(found.hashes) - 1), "right") - 1
+                out.append(self.possible(found, text, self.item[passage], (at - self.start[passage]) // WINDOW * WINDOW))
         return np.unique(np.concatenate(out), axis=0)
 
+    def near(self, found: W.Words, text: np.ndarray, item: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words among which an item that begins about there is looked for: first and end."""
+        size = self.sizes[item]
+        margin, low, high = WINDOW + size // 4, found.bounds[text], found.bounds[text + 1]
+        first = np.maximum(low, begin - margin)
+        return first, np.maximum(first, np.minimum(high, begin + size + margin))
+
+    def possible(self, found: W.Words, text: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Candidates without those near which too few words are in the item: no common subsequence is longer than their number."""
+        first, end = self.near(found, text, item, begin)
+        bounds = np.concatenate([[0], np.cumsum(end - first)])
+        keep = np.zeros(len(text), bool)
+        for some in np.split(np.arange(len(text)), np.searchsorted(bounds, np.arange(PLACES, bounds[-1], PLACES))):
+            length = (end - first)[some]
+            at = np.arange(length.sum()) + np.repeat(first[some] - np.cumsum(length) + length, length)
+            pairs = found.hashes[at] ^ np.repeat(self.salts[item[some]], length)
+            inside = W.sums(self.holds[pairs & np.uint64(len(self.holds) - 1)].astype(np.int32), np.concatenate([[0], np.cumsum(length)]))
+            keep[some] = inside / self.sizes[item[some]] >= self.reworded
+        return np.stack([text, item, begin], 1)[keep]
+
     def find(self, found: W.Words) -> dict[tuple[int, int], float]:
         """The part of an item that a text has, by text and item, where it is enough."""
         out: dict[tuple[int, int], float] = {}
-        for text, item, begin in self.candidates(found).tolist():
-            words = self.passages.hashes[item]
-            size, margin = len(words), WINDOW + len(words) // 4
-            low, high = found.bounds[text : text + 2]
-            near = found.hashes[max(low, begin - margin) : max(low, min(high, begin + size + margin))].tolist()
+        hits = self.candidates(found)
+        for text, item, first, end in zip(*hits[:, :2].T.tolist(), *(x.tolist() for x in self.near(found, *hits.T)), strict=True):
+            words, near = self.passages.hashes[item], found.hashes[first:end].tolist()
+            if sum(map(set(near).__contains__, words.tolist())) / len(words) < self.reworded:
+                continue  # nor is one longer than this
             if item not in self.masks:
                 masks: dict[int, int] = {}
                 for i, word in enumerate(words.tolist()):
                     masks[word] = masks.get(word, 0) | 1 << i
                 self.masks[item] = masks
-            share = common_words(self.masks[item], size, near) / size
+            share = common_words(self.masks[item], len(words), near) / len(words)
             if share < self.reworded or share <= out.get((text, item), 0.0):
                 continue
             answer = words[self.passages.answers[item] :].tolist()
