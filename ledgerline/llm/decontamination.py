@@ -24,7 +24,8 @@ from ledgerline.llm.frequency import cell, frequency_classes
 
 BLOCK = 5  # words; a window begins with every block
 WINDOW = 3 * BLOCK  # less for shorter items
-OFTEN = 300  # a word that is more than one in so many tells nothing
+OFTEN = 300  # a word that is more than one in so many tells little
+LEAST = 0.1  # weight of such words, so that items made of them are found too
 PRODUCTS = 1 << 19  # cosines held at a time
 PLACES = 1 << 16  # words compared at a time
 QUERIES = 20_000  # benchmark items looked up in one pass over the documents
@@ -35,9 +36,9 @@ def _words(part: W.Slice) -> W.Words:
 
 
 def term_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse frequency of each hashed word over all documents; 0 for words that are everywhere."""
+    """Inverse frequency of each hashed word over all documents; ``LEAST`` for words that are everywhere."""
     counts = np.exp2(frequency_classes(docs, lambda part: _words(part).hashes) / 2)
-    return np.maximum(np.log(counts[counts > 1].sum() + 1) - np.log(OFTEN * counts), 0.0).astype(np.float32)
+    return np.maximum(np.log(counts[counts > 1].sum() + 1) - np.log(OFTEN * counts), LEAST).astype(np.float32)
 
 
 @dataclass
@@ -110,7 +111,6 @@ def latent_space(benchmark: DataFrame, weights: np.ndarray, rank: int, passes: i
                 sums: dict[int, np.ndarray] = {}
                 for passage in cut_items([(None, x) for x in batch.column(0).to_pylist()]).rows():
                     of = cell(passage)
-                    of = of[shared.value[of] > 0]
                     row = shared.value[of] / np.linalg.norm(shared.value[of])
                     product = row @ directions(of)
                     for term, weight in zip(of.tolist(), row.tolist(), strict=True):
@@ -149,7 +149,7 @@ class Finder:
         self.vectors = np.zeros((len(self.item), space.vectors.shape[1]), np.float32)
         for i, passage in enumerate(passages.rows()):
             of = cell(passage)
-            self.vectors[i] = space.vectors[np.searchsorted(space.terms, of[weights[of] > 0])].sum(0)
+            self.vectors[i] = space.vectors[np.searchsorted(space.terms, of)].sum(0)
         self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=1, keepdims=True), 1e-9)
         self.row_of = np.full(len(weights), -1, np.int32)
         self.row_of[space.terms] = np.arange(len(space.terms))
