@@ -118,10 +118,11 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     found = pieces(html)
     best, start, total, region = 0.0, 0, 0.0, (0, 0)
     for i, piece in enumerate(found):
+        if piece.other:
+            continue
         if total <= 0:
             total, start = 0.0, i
-        words = 0 if piece.other else len(piece.text.split())
-        total += weights[WORD] * words if piece.kind == WORD else weights.get(piece.kind, -MILD)
+        total += weights[WORD] * len(piece.text.split()) if piece.kind == WORD else weights.get(piece.kind, -MILD)
         if total > best:
             best, region = total, (start, i + 1)
     blocks, block = [], []
