@@ -12,7 +12,7 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.03, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.03, min_pages: int = 3) -> DataFrame:
     """Lines of each host that stand on more than ``ratio`` of its pages, and on ``min_pages`` or more.
 
     Returns ``host``, ``line_key``, ``pages`` (that have the line) and ``host_pages``.
@@ -27,7 +27,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.03
     return common.where(F.col("pages") > ratio * F.col("host_pages"))
 
 
-def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.03, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.03, min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, plus ``dropped_lines``, how many went.
 
     Lines compare without spaces at their ends; blank lines stay. Rows without
