@@ -127,13 +127,13 @@ def fit_languages(docs: DataFrame, documents: int = 100, length: int = 30_000) -
     """Learn from ``text`` and ``lang`` of labelled rows.
 
     The model needs little text, so it takes ``documents`` per language, drawn
-    by a hash, and ``length`` bytes of them, an equal share of each.
+    by a hash from those that differ, and ``length`` bytes of them, an equal share of each.
     """
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     share = max(1, length // documents)
     some = labelled.select("lang", F.expr(f"substring(text, 1 + pmod(xxhash64(text), greatest(1, length(text) - {share})), {share})").alias("text"))
-    rows = some.withColumn("n", draw).where(F.col("n") <= documents).collect()
+    rows = some.distinct().withColumn("n", draw).where(F.col("n") <= documents).collect()
     texts: dict[str, bytes] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.n)):
         texts[row.lang] = texts.get(row.lang, b"") + b" " + row.text.encode()
