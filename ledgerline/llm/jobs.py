@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, html_text, language_id, license_scan, line_dedup, quality_rules, similarity_join, token_counts, toxicity
+from ledgerline.llm import bpe, decontamination, html_text, language_id, license_scan, line_dedup, quality_rules, similarity_join, token_counts, toxicity, vector_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, folder, "pages")
     return html_text.extract_text(pages, html_text.fit_weights(pages))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every embedding, by links of cosine 0.98 within a label."""
+    return vector_duplicates.similar_vectors(_table(spark, folder, "embeddings"), cosine=0.98)
