@@ -13,23 +13,37 @@ def is_json_object(text: "Column | str") -> Column:
     return parse_object(text, "`_no such field_`: string").isNotNull()
 
 
+_JSON = {"allowSingleQuotes": "false"}
+
+
 def parse_object(text: "Column | str", fields: str) -> Column:
     """The text as a struct if it is exactly one JSON object, else NULL.
 
     ``fields`` lists them as in ``name: type, ...``. Spark's reader stops at the end of the first value, so the text is read as
     the only element of an array; anything after the object then fails or adds
-    elements.
+    elements. Only a closing bracket could end that array early. A text that has
+    one after a brace must also stand as a value within an object.
     """
     c = F.col(text) if isinstance(text, str) else text
-    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{fields}>>", _JSON)
+    inside = F.from_json(F.concat(F.lit('{"value":'), c, F.lit(',"closed":1}')), "closed int", _JSON)["closed"]
+    whole = F.when(c.rlike(r"\}\s*\]"), inside.isNotNull()).otherwise(True)
     # The lambda names the parsed array, so that it isn't parsed again for its element.
-    only = F.transform(F.array(found), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0))))
+    only = F.transform(F.array(found), lambda x: F.when((F.size(x) == 1) & whole, F.get(x, F.lit(0))))
     return F.get(only, F.lit(0))
 
 
-def text_of(value: Column) -> Column:
-    """A variant as text if it is a JSON string or number; NULL for booleans, arrays and objects."""
-    return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL.*|DOUBLE|FLOAT)$"), value.cast("string"))
+def text_of(value: Column, text: "Column | str", name: str) -> Column:
+    """The field ``name`` of a JSON object as text if it is a string or a number; NULL for booleans, arrays and objects.
+
+    ``value`` is the field as a variant, which tells its type but shortens
+    numbers (12.00 to 12, many digits to an exponent). Numbers are therefore read
+    again from ``text``: whole ones keep their digits, others are the shortest
+    text of their double value.
+    """
+    kind = F.schema_of_variant(value)
+    number = F.from_json(text, f"struct<`{name}`: string>", _JSON)[name]
+    return F.when(kind == "STRING", value.cast("string")).when(kind.rlike("^(BIGINT|DECIMAL.*|DOUBLE|FLOAT)$"), F.replace(number, F.lit('"'), F.lit("")))
 
 
 def finite_or_null(col: Column) -> Column:

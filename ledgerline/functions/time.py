@@ -37,3 +37,9 @@ def utc_date_of_epoch_seconds(seconds: "Column | str") -> Column:
     c = (F.col(seconds) if isinstance(seconds, str) else seconds).cast("bigint")
     days = (c - F.pmod(c, F.lit(_SECONDS_PER_DAY))) / F.lit(_SECONDS_PER_DAY)
     return F.date_from_unix_date(days.try_cast("int"))
+
+
+def utc_month_of_epoch_seconds(seconds: "Column | str") -> Column:
+    """First day of the UTC month of a whole number of epoch seconds; NULL outside the years 1 to 9999."""
+    day = utc_date_of_epoch_seconds(seconds)
+    return F.when(F.year(day).between(1, 9999), F.trunc(day, "month"))

@@ -37,6 +37,7 @@ _JSON_TYPES = {
     "seconds": "double",
 }
 _PAYLOAD = "_payload"
+_TEXT = "_text"
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,10 @@ class PayloadField:
     name: str
     kind: str  # one of: text, number, integer, seconds
 
-    def column(self, payload: Column) -> Column:
+    def column(self, payload: Column, text: Column) -> Column:
         raw = payload[self.name]
         if self.kind == "text":
-            raw = text_of(raw)
+            raw = text_of(raw, text, self.name)
         elif self.kind == "number":
             raw = finite_or_null(raw)
         elif self.kind == "seconds":
@@ -57,11 +58,16 @@ class PayloadField:
 
 @dataclass(frozen=True)
 class TopicSpec:
-    """The payload layout of one topic and the field that identifies its entity."""
+    """The payload layout of one topic and the field that identifies its entity.
+
+    ``ties`` lists the other fields in the order in which they decide between
+    records of equal time that have no log position; by default as declared.
+    """
 
     topic: str
     id_field: str
     fields: tuple[PayloadField, ...]
+    ties: tuple[str, ...] = ()
 
     def payload(self, text: Column) -> Column:
         """The payload as a struct of all fields, for :meth:`PayloadField.column`."""
@@ -69,7 +75,7 @@ class TopicSpec:
 
     def id_value(self, text: Column) -> Column:
         """The entity id alone."""
-        return text_of(parse_object(text, f"`{self.id_field}`: variant")[self.id_field])
+        return text_of(parse_object(text, f"`{self.id_field}`: variant")[self.id_field], text, self.id_field)
 
     @property
     def field_names(self) -> list[str]:
@@ -85,18 +91,18 @@ def decode_records(records: DataFrame, spec: TopicSpec) -> DataFrame:
     (value as text, no log position; partition and offset are then NULL and
     ties between equal record times are not broken by position).
     """
-    payload = spec.payload(utf8_text("value"))
+    text = utf8_text("value")
     topic_rows = with_log_position(records).where(F.col("topic") == F.lit(spec.topic)).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
     decoded = spread_narrow_scan(topic_rows, spread_keys(records)).select(
-        "topic", "partition", "offset", "timestamp", payload.alias(_PAYLOAD)
+        "topic", "partition", "offset", "timestamp", text.alias(_TEXT), spec.payload(text).alias(_PAYLOAD)
     )
     return decoded.select(
         "topic",
         "partition",
         "offset",
-        *[f.column(F.col(_PAYLOAD)) for f in spec.fields],
+        *[f.column(F.col(_PAYLOAD), F.col(_TEXT)) for f in spec.fields],
         F.col("timestamp").alias("ingested_at"),
     )
 

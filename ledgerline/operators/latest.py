@@ -60,3 +60,12 @@ def newest_first(ts: str = "ingested_at") -> list[Column]:
         F.col("partition").desc_nulls_last(),
         F.col("offset").desc_nulls_last(),
     ]
+
+
+def newest_by_content(fields: list[str], ts: str = "ingested_at") -> list[Column]:
+    """Order for the newest record where none has a log position: time descending, then the fields ascending.
+
+    With every field that a row carries in it the order is total, so the same
+    row comes first whatever the files and partitions.
+    """
+    return [F.col(ts).desc_nulls_last(), *(F.col(f).asc_nulls_last() for f in fields)]

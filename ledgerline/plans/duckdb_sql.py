@@ -43,23 +43,23 @@ def _seconds(field: str) -> str:
 _KINDS = {"text": _text, "number": _number, "integer": _integer, "seconds": _seconds}
 
 
-def records_once() -> str:
-    """CTE ``rec``: one row per log position with key and value as text."""
+def records_once(name: str = "rec", table: str = "topic_records") -> str:
+    """CTE ``name``: one row per log position of ``table`` with key and value as text."""
     return (
-        "rec AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", key AS key_bytes, value AS value_bytes, "
+        f"{name} AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", key AS key_bytes, value AS value_bytes, "
         "CASE WHEN key IS NOT NULL THEN try(decode(key)) END AS key_text, "
         "CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt "
-        "FROM topic_records QUALIFY row_number() OVER (PARTITION BY topic, \"partition\", \"offset\") = 1)"
+        f"FROM {table} QUALIFY row_number() OVER (PARTITION BY topic, \"partition\", \"offset\") = 1)"
     )
 
 
-def decoded(name: str, topic: str, fields: list[tuple[str, str]]) -> str:
-    """CTE ``name``: every record of ``topic`` (one per log position) with decoded fields."""
+def decoded(name: str, topic: str, fields: list[tuple[str, str]], source: str = "rec") -> str:
+    """CTE ``name``: every record of ``topic`` in ``source`` (one per log position) with decoded fields."""
     cols = ", ".join(f"{_KINDS[kind](f)} AS {f}" for f, kind in fields)
     return (
         f"{name}_obj AS (SELECT \"partition\", \"offset\", \"timestamp\", txt, "
         f"CASE WHEN json_valid(txt) THEN (CASE WHEN json_type(txt) = 'OBJECT' THEN txt END) END AS obj "
-        f"FROM rec WHERE topic = '{topic}'), "
+        f"FROM {source} WHERE topic = '{topic}'), "
         f"{name} AS (SELECT \"partition\", \"offset\", \"timestamp\" AS ingested_at, txt, obj, {cols} FROM {name}_obj)"
     )
 
@@ -112,6 +112,12 @@ def money_sum(expr: str) -> str:
 
 
 ORDERS_CTE = f"{records_once()}, {decoded('ord', 'orders', ORDER_FIELDS)}, {latest('lat', 'ord', 'order_id')}"
+#: The records that the next dump adds, and the latest state of each order among them.
+NEXT_ORDERS_CTE = (
+    f"{records_once('next_rec', 'topic_records_next')}, "
+    'added AS (SELECT * FROM next_rec ANTI JOIN topic_records USING (topic, "partition", "offset")), '
+    f"{decoded('next_ord', 'orders', ORDER_FIELDS, 'added')}, {latest('next_lat', 'next_ord', 'order_id')}"
+)
 PAYMENTS_CTE = f"{decoded('pay', 'payments', PAYMENT_FIELDS)}, {latest('pay_cur', 'pay', 'payment_id')}"
 CUSTOMERS_CTE = f"{decoded('cus', 'customers', CUSTOMER_FIELDS)}, {latest('cus_cur', 'cus', 'customer_id')}"
 INVENTORY_CTE = f"{decoded('inv', 'inventory', INVENTORY_FIELDS)}, {latest('inv_cur', 'inv', 'item_id')}"

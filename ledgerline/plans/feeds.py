@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from ledgerline.operators.decode import TopicSpec, decode_records, decode_topic, decoded_entities
-from ledgerline.operators.latest import latest_per_key, newest_first
+from ledgerline.operators.decode import TopicSpec, decode_records, decode_topic, has_log_position
+from ledgerline.operators.latest import latest_per_key, newest_by_content, newest_first
 from ledgerline.retail import ORDERS
 from ledgerline.schemas import SILVER_COLUMNS
 from ledgerline.sources.tables import read_table
 
 RECORDS = "topic_records"
+NEXT_RECORDS = "topic_records_next"
 SILVER = "orders_current"
 GOLD = "status_totals"
 BATCHES = "ingest_batches"
@@ -21,10 +22,19 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RECORDS)
 
 
+def newest(recs: DataFrame, spec: TopicSpec) -> list[Column]:
+    """What makes a record of an entity the current one: its time, then its log position.
+
+    Bronze rows have no log position; among equal times their content decides.
+    """
+    return newest_first() if has_log_position(recs) else newest_by_content(list(spec.ties or spec.field_names))
+
+
 def current_state(recs: DataFrame, spec: TopicSpec) -> DataFrame:
     """The latest decoded record of every entity of a topic, with partition and offset.
 
-    Newest record time wins; ties go to the greatest partition, then offset.
+    Newest record time wins; ties go to the greatest partition, then offset
+    (see :func:`newest` for Bronze rows).
     Repeated log positions are exact copies, so they need no dedup here.
     Records without an id pass through the window one per log position and
     are dropped after it, so each payload is parsed once.
@@ -32,7 +42,7 @@ def current_state(recs: DataFrame, spec: TopicSpec) -> DataFrame:
     return latest_per_key(
         decode_records(recs, spec),
         [spec.id_field],
-        newest_first(),
+        newest(recs, spec),
         null_keys_by=["partition", "offset", "ingested_at"],
     )
 

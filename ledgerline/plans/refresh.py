@@ -55,11 +55,10 @@ def _stage_latest_orders(records: DataFrame, work: Layer) -> tuple[DataFrame, in
     """Decode, deduplicate and write each order's latest state once; returns it and two counts."""
     parsed_obs, dedup_obs = Observation("parsed"), Observation("deduplicated")
     parsed = feeds.order_events(records).observe(parsed_obs, F.count(F.lit(1)).alias("n"))
-    latest = latest_per_key(parsed, ORDER_KEY, newest_first()).select(*SILVER_COLUMNS)
+    latest = latest_per_key(parsed, ORDER_KEY, feeds.newest(records, retail.ORDERS)).select(*SILVER_COLUMNS)
     latest = latest.observe(dedup_obs, F.count(F.lit(1)).alias("n"))
     path = work.stage(latest)
-    staged = work.spark.read.parquet(path)
-    return staged, _count(parsed_obs, "n"), _count(dedup_obs, "n")
+    return work.load(path), _count(parsed_obs, "n"), _count(dedup_obs, "n")
 
 
 def refresh_silver(
@@ -149,7 +148,7 @@ def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     if not silver.is_first_run():
         raise RuntimeError(f"{silver.path} already holds a Silver table")
     result = refresh_silver(spark, feeds.records(spark, data_dir), silver)
-    return spark.read.parquet(result.path).select(*SILVER_COLUMNS)
+    return silver.load(result.path).select(*SILVER_COLUMNS)
 
 
 def refresh_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +156,7 @@ def refresh_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = _run_layer(spark, "refresh_silver_orders", "silver")
     target = read_table(spark, data_dir, feeds.SILVER)
     result = refresh_silver(spark, feeds.records(spark, data_dir), silver, target)
-    return spark.read.parquet(result.path).select(*SILVER_COLUMNS)
+    return silver.load(result.path).select(*SILVER_COLUMNS)
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +213,7 @@ def refresh_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = read_table(spark, data_dir, feeds.SILVER)
     stored = read_table(spark, data_dir, feeds.GOLD)
     path = refresh_gold(spark, silver, gold, stored)
-    written = spark.read.parquet(path).select(*GOLD_COLUMNS)
+    written = gold.load(path).select(*GOLD_COLUMNS)
     for row in written.collect():  # one row per status: the refresh reports what it wrote
         log.info("gold row written: %s", row.asDict())
     return written
@@ -266,15 +265,15 @@ def gated_refresh_run(
     only its own layer. Returns one summary row per gate that ran, in order.
     """
     r = refresh_silver(spark, records, silver, silver_target, publish=False)
-    staged = spark.read.parquet(r.path)
+    staged = silver.load(r.path)
     silver_summary = q.summarize(retail.silver_report(staged), *retail.SILVER_REPORT)
     silver_rows = silver_summary.collect()
     silver_summary = spark.createDataFrame(silver_rows, silver_summary.schema)
     if silver_rows[0].overall_status != "PASS":
         return silver_summary
     published = silver.publish(r.path)
-    gold_staged = refresh_gold(spark, spark.read.parquet(published), gold, gold_target, publish=False)
-    gold_summary = q.summarize(retail.gold_report(spark.read.parquet(gold_staged)), *retail.GOLD_REPORT)
+    gold_staged = refresh_gold(spark, silver.load(published), gold, gold_target, publish=False)
+    gold_summary = q.summarize(retail.gold_report(gold.load(gold_staged)), *retail.GOLD_REPORT)
     gold_rows = gold_summary.collect()
     if gold_rows[0].overall_status == "PASS":
         gold.publish(gold_staged)
@@ -318,7 +317,7 @@ def refresh_topics_run(spark: SparkSession, records: DataFrame, root: str) -> Da
         target = layer.read()
         new = source if target is None else upsert(target.select(*columns), source, [spec.id_field])
         staged = layer.stage(new)
-        candidate = spark.read.parquet(staged)
+        candidate = layer.load(staged)
         summary = q.summarize(q.run_checks(candidate, checks_for(candidate)), "silver", spec.topic)
         schema = summary.schema
         row = summary.first()

@@ -18,6 +18,7 @@ ORDERS = TopicSpec(
         PayloadField("status", "text"),
         PayloadField("created_at", "seconds"),
     ),
+    ties=("status", "customer_id", "amount", "created_at"),  # PENDING yields to the final states
 )
 PAYMENTS = TopicSpec(
     topic="payments",

@@ -87,9 +87,11 @@ class Layer:
         layer to be recreated from scratch.
         """
         current = self.current_path()
-        if current is None:
-            return None
-        return self.spark.read.format(self.fmt).load(current)
+        return None if current is None else self.load(current)
+
+    def load(self, path: str) -> DataFrame:
+        """A published or staged snapshot, read in the layer's own format."""
+        return self.spark.read.format(self.fmt).load(path)
 
     def stage(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a candidate snapshot that readers do not see yet."""

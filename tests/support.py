@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.schemas import TOPIC_RECORDS
 
-TABLES = ["topic_records", "orders_current", "status_totals", "ingest_batches"]
+TABLES = ["topic_records", "topic_records_next", "orders_current", "status_totals", "ingest_batches"]
 _EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
 UTC = datetime.timezone.utc
 

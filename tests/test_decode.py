@@ -27,6 +27,13 @@ CASES = [
     ("plain text", None),
     ("", None),
     (None, None),
+    ('{"order_id": "c"}]garbage', None),
+    ('{"order_id": "c"} ]', None),
+    ('{"order_id": "c"}],"more":[{}', None),
+    ('{"order_id": "}]", "status": "COMPLETED"}', ("}]", None, None, "COMPLETED", None)),
+    ('{"order_id": 12.00, "customer_id": 1.50, "status": 1e2}', ("12.0", "1.5", None, "100.0", None)),
+    ('{"order_id": 12345678901234567890123456789012345678901234567890}', ("12345678901234567890123456789012345678901234567890", None, None, None, None)),
+    ('{"order_id": 0.1234567890123456789, "customer_id": true, "status": ["x"]}', ("0.12345678901234568", None, None, None, None)),
 ]
 
 
@@ -55,7 +62,7 @@ def test_rejections_account_for_every_record(spark):
     assert accepted | set(rejected) == set(range(len(CASES)))
     reasons = {i: rejected[i] for i in rejected}
     assert reasons[6] == "missing_key" and reasons[8] == "missing_key" and reasons[9] == "missing_key"
-    for i in (10, 11, 12, 13, 14, 15):
+    for i in (10, 11, 12, 13, 14, 15, 16, 17, 18):
         assert reasons[i] == "unparsable"
 
 
