@@ -3,10 +3,12 @@
     python -m ledgerline.cli refresh --records R --silver S --gold G [--silver-seed T] [--gold-seed T]
     python -m ledgerline.cli gate --silver S --gold G
     python -m ledgerline.cli ingest --source DIR --bronze B --checkpoint C [--continuous]
+    python -m ledgerline.cli ingest --kafka SERVERS --topics T1,T2 --bronze B --checkpoint C [--continuous]
 
 ``refresh`` runs the quality-gated refresh (Silver, its gate, Gold, its gate)
 and exits 1 when a gate fails. ``gate`` audits the current snapshots of both
-layers. ``ingest`` streams record files into Bronze. Paths may use any
+layers. ``ingest`` streams record files, or Kafka topics if Spark has the Kafka
+connector, into Bronze. Paths may use any
 Hadoop file-system scheme.
 """
 
@@ -19,7 +21,8 @@ from pyspark.sql import SparkSession
 
 from ledgerline.plans.checks import audit_layers
 from ledgerline.plans.refresh import gated_refresh_run
-from ledgerline.sources.streams import record_stream
+from ledgerline.retail import TOPICS
+from ledgerline.sources.streams import kafka_record_stream, record_stream
 from ledgerline.sources.tables import Layer
 from ledgerline.streaming.ingest import start_bronze_ingest
 from ledgerline.streaming.runner import run_available
@@ -43,8 +46,11 @@ def main(argv: list[str] | None = None) -> int:
     g = sub.add_parser("gate", help="audit the current Silver and Gold snapshots")
     g.add_argument("--silver", required=True)
     g.add_argument("--gold", required=True)
-    i = sub.add_parser("ingest", help="stream record files into Bronze")
-    i.add_argument("--source", required=True, help="folder of Parquet record files")
+    i = sub.add_parser("ingest", help="stream record files or Kafka topics into Bronze")
+    origin = i.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="folder of Parquet record files")
+    origin.add_argument("--kafka", help="Kafka bootstrap servers")
+    i.add_argument("--topics", default=",".join(TOPICS), help="Kafka topics, joined by commas")
     i.add_argument("--bronze", required=True)
     i.add_argument("--checkpoint", required=True)
     i.add_argument("--continuous", action="store_true", help="keep running instead of draining and stopping")
@@ -68,8 +74,9 @@ def main(argv: list[str] | None = None) -> int:
         missing = f"{args.silver}/_no_snapshot"
         rows = audit_layers(spark, silver.current_path() or missing, gold.current_path() or f"{args.gold}/_no_snapshot").collect()
         return 0 if _print(rows) else 1
+    stream = kafka_record_stream(spark, args.kafka, args.topics.split(",")) if args.kafka else record_stream(spark, args.source)
     query = start_bronze_ingest(
-        record_stream(spark, args.source), args.bronze, args.checkpoint, available_now=not args.continuous
+        stream, args.bronze, args.checkpoint, dedup_positions=not args.kafka, available_now=not args.continuous
     )
     if args.continuous:
         query.awaitTermination()

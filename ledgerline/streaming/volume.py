@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators.log_health import hourly_volume
 from ledgerline.plans.log import TOPIC_HOURLY_VOLUME_SQL
 from ledgerline.session import new_run_dir
 from ledgerline.sources.streams import table_stream
+from ledgerline.streaming.delivered import DeliveredPositions
 from ledgerline.streaming.runner import batch_path, last_batch, run_available, write_batch
 
 
 def start_hourly_volume(records: DataFrame, volume_root: str, checkpoint: str, available_now: bool = True):
     """Keep records, payload bytes and keyless records per topic and UTC hour up to date.
 
-    Repeated log positions are dropped by streaming deduplication on the
-    narrow per-record facts; the aggregation state has one row per (topic,
-    hour), and each micro-batch writes the whole (small) table to a folder
-    named after the batch id.
+    Each micro-batch adds its own counts to the table of the batch before, which
+    has one row per topic and hour, and writes the sums to a folder named after
+    the batch id. Log positions that an earlier batch delivered don't count again.
     Late records update their own hour, however late they arrive.
     """
-    counts = hourly_volume(records)
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: write_batch(df, volume_root, batch_id))
-        .option("checkpointLocation", checkpoint)
-    )
+    delivered = DeliveredPositions(f"{checkpoint.rstrip('/')}_delivered")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = hourly_volume(delivered.unseen(batch, batch_id))
+        last = last_batch(batch.sparkSession, volume_root, before=batch_id)
+        if last is not None:
+            counts = counts.unionByName(batch.sparkSession.read.parquet(batch_path(volume_root, last)))
+        sums = [F.sum(x).alias(x) for x in ("record_count", "value_bytes", "keyless")]
+        write_batch(counts.groupBy("topic", "hour").agg(*sums), volume_root, batch_id)
+        delivered.add(batch, batch_id)
+
+    writer = records.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
