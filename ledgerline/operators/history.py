@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import beyond_cents, to_cents
+
+BLOCK_SECONDS = 3600  # of a key's history that one task looks at together
+
 
 def event_history(events: DataFrame, key: str, latest: DataFrame, state: str = "status") -> DataFrame:
     """Per key: events (log positions), first and last record time, distinct states, final state.
@@ -42,48 +46,79 @@ def time_between_states(events: DataFrame, key: str, start: str, end: str, state
     )
 
 
+def with_neighbour(events: DataFrame, key: str, order: list[str], columns: list[str], name: str, later: bool = False) -> DataFrame:
+    """Add ``name``, a struct of ``columns`` of the same key's event just before (or just after) each event.
+
+    ``order`` names the columns that order a key's events, a timestamp first; it
+    is NULL for the first event. A key's events are cut into blocks of time, so
+    that one with a third of all events is many tasks' work. A task looks within
+    its block, and the event that begins a block takes its neighbour from a table
+    with one row per key and block.
+    """
+    place, value = F.struct(*order), F.struct(*columns)
+    events = events.withColumn("_block", F.floor(F.unix_seconds(order[0]) / BLOCK_SECONDS))
+
+    def nearest(column: Column, keys: list[str], by: list[str]) -> Column:
+        return F.lag(column).over(Window.partitionBy(*keys).orderBy(*(F.col(x).desc() if later else F.col(x).asc() for x in by)))
+
+    edges = events.groupBy(key, "_block").agg((F.min_by if later else F.max_by)(value, place).alias("_edge"))
+    edges = edges.withColumn("_edge", nearest(F.col("_edge"), [key], ["_block"])).where("_edge IS NOT NULL")
+    within = events.withColumn(name, nearest(value, [key, "_block"], order))
+    return within.join(edges, [key, "_block"], "left").withColumn(name, F.coalesce(name, "_edge")).drop("_edge", "_block")
+
+
+def state_periods(events: DataFrame, key: str, states: list[str], time: str = "ingested_at") -> DataFrame:
+    """Runs of equal state in the history of each key: ``key, <states>, valid_from, valid_to``.
+
+    ``events`` has one row per key and time. A run begins with the key's first
+    event and with each one whose states differ from those before it (NULL equals
+    NULL). It ends where the next begins; ``valid_to`` is NULL for the last run.
+    """
+    before = with_neighbour(events.select(key, time, *states), key, [time], states, "_before")
+    begins = before.where(F.col("_before").isNull() | ~F.struct(*states).eqNullSafe(F.col("_before"))).drop("_before")
+    periods = with_neighbour(begins, key, [time], [time], "_next", later=True)
+    return periods.select(key, *states, F.col(time).alias("valid_from"), F.col(f"_next.{time}").alias("valid_to"))
+
+
 def state_transitions(events: DataFrame, key: str, state: str = "status") -> DataFrame:
     """Count moves between consecutive differing states of each key.
 
     Events of a key are ordered by record time, then partition, then offset.
     NULL differs from any text and equals NULL; repeated states add nothing.
     Returns ``from_<state>, to_<state>, transitions, orders``.
-
-    A key's events are never sorted in one task: the events are range
-    partitioned on (key, time, partition, offset), so Spark's sampled range
-    bounds split even a key holding a third of all events across tasks. Each
-    task pairs its own consecutive events; the pair that spans two tasks is
-    completed from a small table holding the last event of every task.
     """
-    order = [key, "ingested_at", "partition", "offset"]
-    ranged = (
-        events.select(*order, state)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    within = Window.partitionBy("_part").orderBy("_pos")
-    paired = ranged.select(
-        key,
-        state,
-        "_part",
-        F.lag(F.struct(F.col(key).alias("k"), F.col(state).alias("s"))).over(within).alias("_prev"),
-    )
-    tails = ranged.groupBy("_part").agg(
-        F.max_by(F.struct(F.col(key).alias("k"), F.col(state).alias("s")), F.col("_pos")).alias("_tail")
-    )
-    before = tails.select(
-        "_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_tail_before")
-    )
-    prev = F.coalesce(F.col("_prev"), F.col("_tail_before"))
-    moves = (
-        paired.join(F.broadcast(before), "_part", "left")
-        .select(key, F.col(state).alias("_to"), prev.alias("_p"))
-        .where((F.col("_p.k") == F.col(key)) & ~F.col("_p.s").eqNullSafe(F.col("_to")))
-        .select(key, "_to", F.col("_p.s").alias("_from"))
-    )
-    return moves.groupBy(F.col("_from").alias(f"from_{state}"), F.col("_to").alias(f"to_{state}")).agg(
+    moves = with_neighbour(events, key, ["ingested_at", "partition", "offset"], [state], "_from")
+    moves = moves.where(F.col("_from").isNotNull() & ~F.col(f"_from.{state}").eqNullSafe(F.col(state)))
+    return moves.groupBy(F.col(f"_from.{state}").alias(f"from_{state}"), F.col(state).alias(f"to_{state}")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct(key).alias("orders"),
     )
+
+
+def backlog_by_day(states: DataFrame, key: str, state: str = "status", amount: str = "amount") -> DataFrame:
+    """Keys and amounts that stood in each state at the end of each day.
+
+    ``states`` has one row per ``day`` and key, the key's last state of that day;
+    a key stays in it until its next row. Each row adds to its own state and
+    takes from the one before, so that no key is repeated for the days without
+    news. The sums of these changes then run over the days. Returns ``day,
+    <state>, order_count, total_amount`` for every day in ``states`` and state
+    that has any key then; amounts as in :func:`ledgerline.functions.money.money_total`.
+    """
+    before = F.lag(F.struct(state, amount)).over(Window.partitionBy(key).orderBy("day"))  # a row per day at most
+    moves = states.select("day", F.struct(state, amount).alias("_new"), before.alias("_old"))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("_new").alias("s")), F.struct(F.lit(-1).alias("sign"), F.col("_old").alias("s")))
+    moves = moves.select("day", F.inline(signed)).where("s IS NOT NULL").select("day", "sign", "s.*")
+    # Amounts too large for cents are counted, so that their sum is dropped with the last of them.
+    parts = {"order_count": F.lit(1), "_amounts": F.col(amount).isNotNull().cast("int"), "_cents": to_cents(amount), "_larges": beyond_cents(amount).isNotNull().cast("int"), "_large": beyond_cents(amount)}
+    changes = moves.groupBy(state, "day").agg(*(F.sum(F.col("sign") * F.coalesce(x, F.lit(0))).alias(k) for k, x in parts.items()))
+
+    days = Window.partitionBy(state).orderBy("day")
+    so_far = changes.select("day", state, F.lead("day").over(days).alias("_until"), *(F.sum(k).over(days).alias(k) for k in parts))
+    every = states.agg(F.array_sort(F.collect_set("day"))).scalar()
+    first, until = F.array_position(every, F.col("day")), F.array_position(every, F.col("_until"))
+    lasts = F.slice(every, first.cast("int"), (F.coalesce(until, F.size(every) + 1) - first).cast("int"))
+    total = F.col("_cents").cast("double") + F.when(F.col("_larges") > 0, F.col("_large")).otherwise(0)
+    return so_far.where("order_count > 0").select(
+        F.explode(lasts).alias("day"), state, F.col("order_count").cast("bigint").alias("order_count"), F.when(F.col("_amounts") > 0, total).alias("total_amount")
+    )

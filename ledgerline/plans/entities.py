@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import customers as cust
+from ledgerline.operators import history
 from ledgerline.operators import inventory as inv
 from ledgerline.operators import payments as pay
 from ledgerline.operators import decode as decode_ops
 from ledgerline.operators.decode import decode_records, decoded_entities
 from ledgerline.plans import feeds
-from ledgerline.plans.duckdb_sql import ALL_TOPICS_CTE, money_sum
+from ledgerline.plans.duckdb_sql import ALL_TOPICS_CTE, CUSTOMERS_CTE, INVENTORY_CTE, money_sum, records_once
 from ledgerline.retail import (
     COMPLETED,
     CUSTOMERS,
@@ -37,6 +38,21 @@ def customer_profiles_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current(spark, data_dir, CUSTOMERS)
 
 
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's profile with the time span in which it was valid."""
+    events = feeds.entity_history(feeds.records(spark, data_dir), CUSTOMERS)
+    return history.state_periods(events, "customer_id", ["name", "email", "address"])
+
+
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each item was out of stock, a quantity of exactly zero, and for how many seconds."""
+    events = feeds.entity_history(feeds.records(spark, data_dir), INVENTORY)
+    out = F.coalesce(F.col("quantity") == 0, F.lit(False))
+    periods = history.state_periods(events.withColumn("out", out), "item_id", ["out"]).where("out")
+    seconds = (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / 1_000_000
+    return periods.select("item_id", F.col("valid_from").alias("started_at"), F.col("valid_to").alias("ended_at"), seconds.alias("duration_seconds"))
+
+
 def payments_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver for the payments topic: the latest record of every payment attempt."""
     return _current(spark, data_dir, PAYMENTS)
@@ -264,3 +280,22 @@ PAYMENT_RECOVERY_SQL = (
     "SELECT order_id, attempts, failures, first_failure_at, "
     "COALESCE(last_success > first_failure_at, false) AS recovered FROM p WHERE failures > 0"
 )
+
+_ONCE_PER_TIME = 'QUALIFY row_number() OVER (PARTITION BY {key}, ingested_at ORDER BY "partition" DESC, "offset" DESC) = 1'
+
+CUSTOMER_PROFILE_HISTORY_SQL = (
+    f"WITH {records_once()}, {CUSTOMERS_CTE}, once AS (SELECT * FROM cus WHERE customer_id IS NOT NULL {_ONCE_PER_TIME.format(key='customer_id')}), "
+    "prev AS (SELECT *, lag({'n': name, 'e': email, 'a': address}) OVER (PARTITION BY customer_id ORDER BY ingested_at) AS p FROM once), "
+    "versions AS (SELECT * FROM prev WHERE p IS NULL OR p IS DISTINCT FROM {'n': name, 'e': email, 'a': address}) "
+    "SELECT customer_id, name, email, address, ingested_at AS valid_from, "
+    "lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY ingested_at) AS valid_to FROM versions"
+)
+
+STOCKOUT_PERIODS_SQL = (
+    f"WITH {records_once()}, {INVENTORY_CTE}, once AS (SELECT *, COALESCE(quantity = 0, false) AS o FROM inv WHERE item_id IS NOT NULL "
+    f"{_ONCE_PER_TIME.format(key='item_id')}), "
+    "prev AS (SELECT *, lag(o) OVER (PARTITION BY item_id ORDER BY ingested_at) AS p FROM once), "
+    "turns AS (SELECT *, lead(ingested_at) OVER (PARTITION BY item_id ORDER BY ingested_at) AS until FROM prev WHERE p IS DISTINCT FROM o) "
+    "SELECT item_id, ingested_at AS started_at, until AS ended_at, (epoch_us(until) - epoch_us(ingested_at)) / 1e6 AS duration_seconds "
+    "FROM turns WHERE o"
+)

@@ -8,7 +8,7 @@ from ledgerline.operators.decode import TopicSpec, decode_records, decode_topic,
 from ledgerline.operators.latest import latest_per_key, newest_by_content, newest_first
 from ledgerline.retail import ORDERS
 from ledgerline.schemas import SILVER_COLUMNS
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, written_once
 
 RECORDS = "topic_records"
 NEXT_RECORDS = "topic_records_next"
@@ -55,3 +55,14 @@ def latest_orders(recs: DataFrame) -> DataFrame:
 def order_events(recs: DataFrame) -> DataFrame:
     """Decoded order events with an order id, one per log position, with partition and offset."""
     return decode_topic(recs, ORDERS)
+
+
+def entity_history(recs: DataFrame, spec: TopicSpec) -> DataFrame:
+    """All decoded records of a topic's entities, one per entity and record time.
+
+    Of records with equal time the one from the greatest partition, then offset,
+    counts. They are written once, since a history is read several times.
+    """
+    columns = [spec.id_field, "ingested_at"]
+    rows = latest_per_key(decode_records(recs, spec), columns, newest_first(), null_keys_by=["partition", "offset", "ingested_at"])
+    return written_once(rows, f"{spec.topic}_history")

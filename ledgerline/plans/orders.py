@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import utc_date_of_instant
 from ledgerline.operators import history, quality, sketches, summaries
-from ledgerline.operators.decode import rejected_records
+from ledgerline.operators.decode import decode_records, rejected_records
 from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.plans import feeds
 from ledgerline.plans.duckdb_sql import ORDERS_CTE, SILVER_SELECT, money_sum
 from ledgerline.retail import COMPLETED, ORDER_STATUSES, ORDERS
 from ledgerline.schemas import SILVER_COLUMNS
+from ledgerline.sources.tables import written_once
 
 
 def decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,15 @@ def order_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between statuses over their event history."""
-    return history.state_transitions(feeds.order_events(feeds.records(spark, data_dir)), "order_id")
+    events = feeds.order_events(feeds.records(spark, data_dir)).select("order_id", "status", "ingested_at", "partition", "offset")
+    return history.state_transitions(written_once(events, "order_status_transitions"), "order_id")
+
+
+def order_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amounts that stood in each status at the end of each UTC day with records."""
+    events = decode_records(feeds.records(spark, data_dir), ORDERS).withColumn("day", utc_date_of_instant("ingested_at"))
+    last = latest_per_key(events, ["day", "order_id"], newest_first(), null_keys_by=["partition", "offset", "ingested_at"])
+    return history.backlog_by_day(written_once(last.select("day", "order_id", "status", "amount"), "order_backlog"), "order_id")
 
 
 def order_fulfilment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +179,11 @@ QUARANTINE_REJECTED_RECORDS_SQL = (
     "txt AS value, CASE WHEN obj IS NULL THEN 'unparsable' ELSE 'missing_key' END AS reason "
     "FROM ord WHERE order_id IS NULL"
 )
+
+ORDER_BACKLOG_BY_DAY_SQL = (
+    f"WITH {ORDERS_CTE}, dated AS (SELECT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS d FROM ord WHERE order_id IS NOT NULL), "
+    "days AS (SELECT DISTINCT d AS day FROM dated), "
+    "state AS (SELECT day, dated.* FROM days JOIN dated ON dated.d <= days.day QUALIFY row_number() OVER "
+    '(PARTITION BY day, order_id ORDER BY ingested_at DESC, "partition" DESC, "offset" DESC) = 1) '
+    f"SELECT day, status, COUNT(*) AS order_count, {money_sum('amount')} AS total_amount FROM state GROUP BY ALL"
+)

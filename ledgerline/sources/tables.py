@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import FileSystem
+from ledgerline.session import FileSystem, new_run_dir
 
 _VERSION_PREFIX = "v"
 _STAGING = "_staging"
@@ -25,6 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the run and read it back, for plans that use it several times."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_narrow_scan(df: DataFrame, keys: list[str], min_tasks: int | None = None) -> DataFrame:
     """Spread a scan that yields far fewer tasks than there are cores.
 
