@@ -33,17 +33,22 @@ def parse_object(text: "Column | str", fields: str) -> Column:
     return F.get(only, F.lit(0))
 
 
-def text_of(value: Column, text: "Column | str", name: str) -> Column:
-    """The field ``name`` of a JSON object as text if it is a string or a number; NULL for booleans, arrays and objects.
+def written(text: "Column | str", name: str) -> Column:
+    """The field ``name`` of a JSON object as Spark reads it into text, whatever its type."""
+    return F.from_json(text, f"struct<`{name}`: string>", _JSON)[name]
+
+
+def text_of(value: Column, written: Column) -> Column:
+    """A JSON field as text if it is a string or a number; NULL for booleans, arrays and objects.
 
     ``value`` is the field as a variant, which tells its type but shortens
-    numbers (12.00 to 12, many digits to an exponent). Numbers are therefore read
-    again from ``text``: whole ones keep their digits, others are the shortest
+    numbers (12.00 to 12, many digits to an exponent). Numbers are therefore
+    taken from ``written``: whole ones keep their digits, others are the shortest
     text of their double value.
     """
     kind = F.schema_of_variant(value)
-    number = F.from_json(text, f"struct<`{name}`: string>", _JSON)[name]
-    return F.when(kind == "STRING", value.cast("string")).when(kind.rlike("^(BIGINT|DECIMAL.*|DOUBLE|FLOAT)$"), F.replace(number, F.lit('"'), F.lit("")))
+    number = F.replace(written, F.lit('"'), F.lit(""))
+    return F.when(kind == "STRING", value.cast("string")).when(kind.rlike("^(BIGINT|DECIMAL.*|DOUBLE|FLOAT)$"), number)
 
 
 def finite_or_null(col: Column) -> Column:

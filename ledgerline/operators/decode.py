@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.payload import finite_or_null, is_json_object, parse_object, text_of, truncate_to_long
+from ledgerline.functions.payload import finite_or_null, is_json_object, parse_object, text_of, truncate_to_long, written
 from ledgerline.functions.text import utf8_text
 from ledgerline.sources.tables import spread_narrow_scan
 
@@ -48,7 +48,7 @@ class PayloadField:
     def column(self, payload: Column, text: Column) -> Column:
         raw = payload[self.name]
         if self.kind == "text":
-            raw = text_of(raw, text, self.name)
+            raw = text_of(raw, written(text, self.name))
         elif self.kind == "number":
             raw = finite_or_null(raw)
         elif self.kind == "seconds":
@@ -75,7 +75,7 @@ class TopicSpec:
 
     def id_value(self, text: Column) -> Column:
         """The entity id alone."""
-        return text_of(parse_object(text, f"`{self.id_field}`: variant")[self.id_field], text, self.id_field)
+        return text_of(parse_object(text, f"`{self.id_field}`: variant")[self.id_field], written(text, self.id_field))
 
     @property
     def field_names(self) -> list[str]:

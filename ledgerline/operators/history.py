@@ -80,6 +80,29 @@ def state_periods(events: DataFrame, key: str, states: list[str], time: str = "i
     return periods.select(key, *states, F.col(time).alias("valid_from"), F.col(f"_next.{time}").alias("valid_to"))
 
 
+def with_value_then(rows: DataFrame, key: str, at: str, values: DataFrame, since: str, name: str) -> DataFrame:
+    """Add ``name``: the row of ``values`` of the same key that was the latest at the time ``at``, as a struct.
+
+    ``at`` and ``since`` are whole seconds; of values that began at or before
+    ``at`` the last one counts, and it is NULL if there is none. Rows without key
+    or time get NULL. Keys are cut into blocks of time as in
+    :func:`with_neighbour`, so a key with most of the rows is many tasks' work.
+    """
+    asking = F.col(key).isNotNull() & F.col(at).isNotNull()
+    kept = F.struct(*rows.columns)
+    asked = rows.where(asking).select(F.col(key).alias("_key"), F.col(at).alias("_time"), F.lit(1).alias("_asks"), kept.alias("_row"))
+    given = values.select(F.col(key).alias("_key"), F.col(since).alias("_time"), F.lit(0).alias("_asks"), F.struct(*values.columns).alias("_value"))
+    both = asked.unionByName(given, allowMissingColumns=True).withColumn("_block", F.floor(F.col("_time") / BLOCK_SECONDS))
+
+    blocks = both.groupBy("_key", "_block").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_time"))).alias("_edge"))
+    earlier = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_edge", F.last("_edge", ignorenulls=True).over(earlier)).where("_edge IS NOT NULL")
+    so_far = Window.partitionBy("_key", "_block").orderBy("_time", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_value", F.last("_value", ignorenulls=True).over(so_far)).where("_asks = 1")
+    found = found.join(blocks, ["_key", "_block"], "left").select("_row.*", F.coalesce("_value", "_edge").alias(name))
+    return found.unionByName(rows.where(~asking), allowMissingColumns=True)
+
+
 def state_transitions(events: DataFrame, key: str, state: str = "status") -> DataFrame:
     """Count moves between consecutive differing states of each key.
 

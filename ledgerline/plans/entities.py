@@ -11,6 +11,7 @@ from ledgerline.operators import inventory as inv
 from ledgerline.operators import payments as pay
 from ledgerline.operators import decode as decode_ops
 from ledgerline.operators.decode import decode_records, decoded_entities
+from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans import feeds
 from ledgerline.plans.duckdb_sql import ALL_TOPICS_CTE, CUSTOMERS_CTE, INVENTORY_CTE, money_sum, records_once
 from ledgerline.retail import (
@@ -26,6 +27,7 @@ from ledgerline.retail import (
     inventory_report,
     payment_report,
 )
+from ledgerline.sources.tables import written_once
 
 
 def _current(spark: SparkSession, data_dir: str, spec) -> DataFrame:
@@ -44,6 +46,18 @@ def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.state_periods(events, "customer_id", ["name", "email", "address"])
 
 
+def orders_with_past_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its customer's profile as it was when the order was placed; NULL where none was known yet."""
+    orders = feeds.latest_orders(feeds.records(spark, data_dir)).select("order_id", "customer_id", "created_at")
+    versions = written_once(customer_profile_history(spark, data_dir).drop("valid_to"), "profile_versions")
+    # Creation times are whole seconds, so a version counts from the first whole second that it covers.
+    versions = versions.withColumn("since", F.ceil(F.unix_micros("valid_from") / 1_000_000))
+    versions = latest_per_key(versions, ["customer_id", "since"], [F.col("valid_from").desc()])
+    found = history.with_value_then(written_once(orders, "placed_orders"), "customer_id", "created_at", versions, "since", "profile")
+    profile = [F.col(f"profile.{x}") for x in ("name", "email", "address")]
+    return found.select("order_id", "customer_id", "created_at", *profile, F.col("profile.valid_from").alias("profile_from"))
+
+
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each item was out of stock, a quantity of exactly zero, and for how many seconds."""
     events = feeds.entity_history(feeds.records(spark, data_dir), INVENTORY)
@@ -299,3 +313,10 @@ STOCKOUT_PERIODS_SQL = (
     "SELECT item_id, ingested_at AS started_at, until AS ended_at, (epoch_us(until) - epoch_us(ingested_at)) / 1e6 AS duration_seconds "
     "FROM turns WHERE o"
 )
+
+ORDERS_WITH_PAST_PROFILE_SQL = (
+    f"WITH {ALL_TOPICS_CTE}, versions AS ({CUSTOMER_PROFILE_HISTORY_SQL.replace(f'WITH {records_once()}, {CUSTOMERS_CTE}, ', 'WITH ')}) "
+    "SELECT o.order_id, o.customer_id, o.created_at, v.name, v.email, v.address, v.valid_from AS profile_from FROM lat o "
+    "LEFT JOIN versions v ON o.customer_id = v.customer_id AND epoch_us(v.valid_from) <= o.created_at * 1000000 "
+    "AND (v.valid_to IS NULL OR epoch_us(v.valid_to) > o.created_at * 1000000)"
+)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import utc_date_of_instant
-from ledgerline.operators import history, quality, sketches, summaries
+from ledgerline.operators import history, log_health, quality, sketches, summaries
 from ledgerline.operators.decode import decode_records, rejected_records
 from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.plans import feeds
@@ -77,6 +77,24 @@ def order_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.backlog_by_day(written_once(last.select("day", "order_id", "status", "amount"), "order_backlog"), "order_id")
 
 
+def late_state_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose current state arrived only after a newer record of its log partition, and how late.
+
+    A state that was delivered several times is late only if all its deliveries
+    were; the least lateness counts.
+    """
+    records = feeds.records(spark, data_dir).where(F.col("topic") == ORDERS.topic)
+    content = [c for c in SILVER_COLUMNS if c != "order_id"]
+    events = written_once(feeds.order_events(records).select(*SILVER_COLUMNS, "partition", "offset"), "late_state_corrections")
+    current = latest_per_key(events, ["order_id"], newest_first()).select("order_id", F.struct(*content).alias("_state"))
+    deliveries = events.join(current, "order_id").where(F.struct(*content).eqNullSafe(F.col("_state")))
+    late = log_health.late_records(records).select("partition", "offset", "lateness_seconds")
+    found = deliveries.join(late, ["partition", "offset"], "left").groupBy("order_id", "status", "ingested_at").agg(
+        F.min("lateness_seconds").alias("lateness_seconds"), F.bool_and(F.col("lateness_seconds").isNotNull()).alias("_late")
+    )
+    return found.where("_late").drop("_late")
+
+
 def order_fulfilment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per completed order: first PENDING and first COMPLETED record time and the seconds between."""
     events = feeds.order_events(feeds.records(spark, data_dir))
@@ -187,3 +205,14 @@ ORDER_BACKLOG_BY_DAY_SQL = (
     '(PARTITION BY day, order_id ORDER BY ingested_at DESC, "partition" DESC, "offset" DESC) = 1) '
     f"SELECT day, status, COUNT(*) AS order_count, {money_sum('amount')} AS total_amount FROM state GROUP BY ALL"
 )
+
+LATE_STATE_CORRECTIONS_SQL = (
+    f"WITH {ORDERS_CTE}, seen AS (SELECT \"partition\", \"offset\", \"timestamp\", MAX(\"timestamp\") OVER (PARTITION BY \"partition\" ORDER BY \"offset\" "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM rec WHERE topic = 'orders'), "
+    "late AS (SELECT *, (epoch_us(before) - epoch_us(\"timestamp\")) / 1e6 AS seconds FROM seen WHERE \"timestamp\" < before) "
+    "SELECT l.order_id, l.status, l.ingested_at, MIN(seconds) AS lateness_seconds FROM lat l JOIN ord o ON l.order_id = o.order_id "
+    "AND l.ingested_at = o.ingested_at AND l.status IS NOT DISTINCT FROM o.status AND l.amount IS NOT DISTINCT FROM o.amount "
+    "AND l.customer_id IS NOT DISTINCT FROM o.customer_id AND l.created_at IS NOT DISTINCT FROM o.created_at "
+    "LEFT JOIN late ON late.\"partition\" = o.\"partition\" AND late.\"offset\" = o.\"offset\" "
+    "GROUP BY ALL HAVING COUNT(*) = COUNT(seconds)"
+)

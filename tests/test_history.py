@@ -6,7 +6,7 @@ import datetime
 import random
 
 import pytest
-from support import assert_same, data_dir
+from support import assert_same, data_dir, records, ts
 
 from ledgerline.operators import history
 from ledgerline.operators.history import event_history, state_transitions
@@ -63,6 +63,8 @@ def test_transitions_with_a_hot_key_split_across_tasks(spark, monkeypatch, setti
         (orders.order_backlog_by_day, orders.ORDER_BACKLOG_BY_DAY_SQL),
         (entities.customer_profile_history, entities.CUSTOMER_PROFILE_HISTORY_SQL),
         (entities.stockout_periods, entities.STOCKOUT_PERIODS_SQL),
+        (entities.orders_with_past_profile, entities.ORDERS_WITH_PAST_PROFILE_SQL),
+        (orders.late_state_corrections, orders.LATE_STATE_CORRECTIONS_SQL),
     ],
 )
 def test_jobs_return_what_their_sql_states(spark, job, sql, folder):
@@ -128,3 +130,24 @@ def test_history_counts_and_final_state(spark):
     latest = spark.createDataFrame([("a", "COMPLETED"), ("b", None)], "order_id string, status string")
     got = {r.order_id: (r.event_count, r.status_count, r.final_status) for r in event_history(events, "order_id", latest).collect()}
     assert got == {"a": (3, 2, "COMPLETED"), "b": (1, 0, None)}
+
+
+def test_value_at_a_time_for_a_key_with_most_rows(spark, monkeypatch):
+    monkeypatch.setattr(history, "BLOCK_SECONDS", 10)
+    rng = random.Random(6)
+    given = [("hot", t, f"v{t}") for t in sorted(rng.sample(range(5, 400), 60))] + [("other", 7, "w")]
+    asked = [(i, "hot", rng.randrange(450)) for i in range(500)] + [(500, "other", 7), (501, "other", 6), (502, None, 9), (503, "hot", None), (504, "new", 1)]
+    rows = spark.createDataFrame(asked, "id int, k string, t long").repartition(4)
+    values = spark.createDataFrame(given, "k string, since long, v string")
+    found = history.with_value_then(rows, "k", "t", values, "since", "then").collect()
+    expected = {i: max(((s, v) for g, s, v in given if g == k and t is not None and s <= t), default=(0, None))[1] for i, k, t in asked}
+    assert {r.id: r.then and r.then.v for r in found} == expected and len(found) == len(asked)
+
+
+def test_a_state_delivered_on_time_as_well_is_no_correction(spark, tmp_path):
+    # Made-up order events: (offset, order, status, hour of the record time).
+    events = [(0, "a", "PENDING", 1), (1, "b", "PENDING", 5), (2, "a", "COMPLETED", 3), (3, "c", "PENDING", 4), (4, "b", "PENDING", 5), (5, "d", "PENDING", 6), (6, "c", "PENDING", 4)]
+    rows = [{"offset": o, "timestamp": ts(1, h), "value": f'{{"order_id": "{k}", "status": "{s}"}}'} for o, k, s, h in events]
+    records(spark, rows).write.parquet(str(tmp_path / "topic_records.parquet"))
+    found = orders.late_state_corrections(spark, str(tmp_path)).collect()
+    assert sorted((r.order_id, r.status, r.lateness_seconds) for r in found) == [("a", "COMPLETED", 7200.0), ("c", "PENDING", 3600.0)]
