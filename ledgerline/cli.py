@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     g = sub.add_parser("gate", help="audit the current Silver and Gold snapshots")
     g.add_argument("--silver", required=True)
     g.add_argument("--gold", required=True)
+    for command in (r, g):
+        command.add_argument("--format", default="parquet", help="table format of both layers")
     i = sub.add_parser("ingest", help="stream record files or Kafka topics into Bronze")
     origin = i.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="folder of Parquet record files")
@@ -58,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"ledgerline-{args.command}").getOrCreate()
     if args.command == "refresh":
-        silver, gold = Layer(spark, args.silver), Layer(spark, args.gold)
+        silver, gold = (Layer(spark, path, args.format) for path in (args.silver, args.gold))
         silver_target = silver.read()
         if silver_target is None and args.silver_seed:
             silver_target = spark.read.parquet(args.silver_seed)
@@ -70,9 +72,9 @@ def main(argv: list[str] | None = None) -> int:
         ).collect()
         return 0 if _print(rows) else 1
     if args.command == "gate":
-        silver, gold = Layer(spark, args.silver), Layer(spark, args.gold)
+        silver, gold = (Layer(spark, path, args.format) for path in (args.silver, args.gold))
         missing = f"{args.silver}/_no_snapshot"
-        rows = audit_layers(spark, silver.current_path() or missing, gold.current_path() or f"{args.gold}/_no_snapshot").collect()
+        rows = audit_layers(spark, silver.current_path() or missing, gold.current_path() or f"{args.gold}/_no_snapshot", args.format).collect()
         return 0 if _print(rows) else 1
     stream = kafka_record_stream(spark, args.kafka, args.topics.split(",")) if args.kafka else record_stream(spark, args.source)
     query = start_bronze_ingest(

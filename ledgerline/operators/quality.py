@@ -262,7 +262,13 @@ def row_consistency(
     # The target count is a scalar subquery: each side is counted once, with
     # no join between them.
     target_rows = target.agg(F.count(F.lit(1))).scalar()
-    both = source.agg(F.count(F.lit(1)).alias("_src")).withColumn("_tgt", target_rows)
+    counts = source.agg(F.count(F.lit(1)).alias("source_rows")).withColumn("target_rows", target_rows)
+    return row_loss(counts, source_name, target_name, max_loss_pct)
+
+
+def row_loss(counts: DataFrame, source_name: str, target_name: str, max_loss_pct: float = 5.0) -> DataFrame:
+    """The verdict of :func:`row_consistency` from one row with ``source_rows`` and ``target_rows``."""
+    both = counts.select(F.col("source_rows").alias("_src"), F.col("target_rows").alias("_tgt"))
     loss = F.try_divide((F.col("_src") - F.col("_tgt")) * F.lit(100.0), F.col("_src"))
     empty = F.col("_src") == 0
     return both.select(

@@ -30,11 +30,6 @@ def status_totals(orders: DataFrame) -> DataFrame:
     return sales_summary(orders).select("status", "order_count", "total_revenue")
 
 
-def stamp(df: DataFrame, as_of: "Column | None" = None, column: str = "updated_at") -> DataFrame:
-    """Add one refresh time to every row (``current_timestamp()`` unless given)."""
-    return df.withColumn(column, as_of if as_of is not None else F.current_timestamp())
-
-
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Order count and revenue per UTC order date (from ``created_at``) and status."""
     dated = orders.withColumn("order_date", utc_date_of_epoch_seconds("created_at"))

@@ -10,10 +10,10 @@ import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import retail
 from ledgerline.operators import quality as q
-from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.plans import feeds
 from ledgerline.plans.duckdb_sql import gold_suite_sql, silver_suite_sql
 from ledgerline.sources.tables import read_table
@@ -131,10 +131,10 @@ def dq_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_row_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row loss between decoded Bronze orders and the deduplicated Silver orders."""
+    """Row loss between decoded Bronze orders and the deduplicated Silver orders, which hold each order id once."""
     events = feeds.order_events(feeds.records(spark, data_dir))
-    latest = latest_per_key(events, ["order_id"], newest_first())
-    return q.row_consistency(events, latest, "bronze_orders", "silver_orders", 5.0)
+    counts = events.agg(F.count(F.lit(1)).alias("source_rows"), F.count_distinct("order_id").alias("target_rows"))
+    return q.row_loss(counts, "bronze_orders", "silver_orders", 5.0)
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

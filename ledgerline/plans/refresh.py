@@ -29,7 +29,7 @@ from ledgerline.plans import feeds
 from ledgerline.plans.duckdb_sql import ORDERS_CTE, SILVER_SELECT, gold_suite_sql, money_sum, silver_suite_sql
 from ledgerline.schemas import BRONZE, GOLD_COLUMNS, INGEST_BATCHES, SILVER_COLUMNS, SILVER_ORDERS
 from ledgerline.session import bounded_broadcast, new_run_dir
-from ledgerline.sources.tables import Layer, read_table
+from ledgerline.sources.tables import Layer, read_table, written_once
 
 ORDER_KEY = ["order_id"]
 # Day sources up to this many rows are broadcast explicitly in the daily refresh.
@@ -172,7 +172,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a Silver refresh does: orders inserted, orders replaced and stored rows kept."""
-    source_ids = feeds.latest_orders(feeds.records(spark, data_dir)).select("order_id")
+    source_ids = written_once(feeds.latest_orders(feeds.records(spark, data_dir)).select("order_id"), "silver_change_summary")
     target = read_table(spark, data_dir, feeds.SILVER)
     stored_ids = target.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     matched = source_ids.join(stored_ids.withColumn("_stored", F.lit(True)), "order_id", "left")
@@ -194,7 +194,7 @@ def silver_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_orders_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's latest order states into Silver without older records overwriting newer rows."""
-    source = feeds.latest_orders(feeds.records(spark, data_dir))
+    source = written_once(feeds.latest_orders(feeds.records(spark, data_dir)), "upsert_orders_newer_only")
     target = read_table(spark, data_dir, feeds.SILVER).select(*SILVER_COLUMNS)
     return upsert_newer_only(target, source, ORDER_KEY, "ingested_at")
 

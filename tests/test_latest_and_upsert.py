@@ -12,7 +12,7 @@ from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.operators.upsert import upsert, upsert_newer_only
 from ledgerline.schemas import SILVER_ORDERS
 
-T0 = datetime.datetime(2024, 1, 1, 10, 0, tzinfo=datetime.timezone.utc)
+T0 = datetime.datetime(2026, 3, 29, 0, 45, tzinfo=datetime.timezone.utc)
 
 
 def _silver(spark, rows):
@@ -28,10 +28,11 @@ def _events(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_unique_orders_are_all_kept(spark):
-    rows = [(f"order-00{i}", "cust-A", 10.0 * i, "PENDING", 1_700_000_000 + i, _at(i / 60)) for i in range(1, 6)]
+def test_ids_that_differ_in_any_character_are_different_orders(spark):
+    ids = ["7f", "7F", " 7f", "7f ", "", "７f", "7f\n"]
+    rows = [(x, None, None, "PAID" if n % 2 else None, None, None if n == 3 else _at(n % 2)) for n, x in enumerate(ids)]
     out = latest_per_key(_silver(spark, rows), ["order_id"], [F.col("ingested_at").desc()])
-    assert out.count() == 5
+    assert sorted(r.order_id for r in out.collect()) == sorted(ids)
     assert out.columns == [f.name for f in SILVER_ORDERS.fields]
 
 
@@ -48,8 +49,8 @@ def test_latest_state_wins_whatever_the_order_of_arrival(spark):
 def test_empty_and_single_input(spark):
     empty = _silver(spark, [])
     assert latest_per_key(empty, ["order_id"], [F.col("ingested_at").desc()]).count() == 0
-    one = _silver(spark, [("order-001", "cust-A", 1.0, "PENDING", 1, _at(0))])
-    assert latest_per_key(one, ["order_id"], [F.col("ingested_at").desc()]).collect()[0].order_id == "order-001"
+    one = _silver(spark, [("only", None, -3.5, "PAID", None, _at(0))])
+    assert latest_per_key(one, ["order_id"], [F.col("ingested_at").desc()]).collect()[0].order_id == "only"
 
 
 def test_ties_break_on_partition_then_offset_and_late_records_lose(spark):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from support import data_dir
 
 from ledgerline import retail
 from ledgerline.operators import quality as q
+from ledgerline.plans.checks import dq_row_consistency
 
 ORDER = "order_id string, customer_id string, amount double, status string, created_at bigint"
 
@@ -194,3 +196,8 @@ def test_unreadable_table_gives_one_failed_check(spark, tmp_path):
     )
     rows = report.collect()
     assert len(rows) == 1 and rows[0].check_name == "silver_orders_readable" and not rows[0].passed
+
+
+def test_row_loss_reads_the_log_once(spark):
+    plan = dq_row_consistency(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
