@@ -17,14 +17,14 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from hashlib import sha256
 from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerline.llm import words as W
 
@@ -47,6 +47,7 @@ def split_words(text: str) -> list[str]:
 
 
 KEPT_WORDS = 200_000  # encoded words and table entries that a worker keeps; more are worked out again
+KEPT_LENGTH = 64  # characters of a word that is kept, at most, so that strings without spaces don't fill the memory
 
 
 def _byte_characters() -> dict[str, int]:
@@ -152,26 +153,34 @@ class MergeAutomaton:
         for word in split_words(text):
             tokens = kept.get(word)
             if tokens is None:
-                if len(kept) >= KEPT_WORDS:
-                    kept.clear()
-                tokens = kept[word] = self._encode_word(word.encode())
+                tokens = self._encode_word(word.encode())
+                if len(word) <= KEPT_LENGTH:
+                    if len(kept) >= KEPT_WORDS:
+                        kept.clear()
+                    kept[word] = tokens
             out.append(tokens)
         return out
 
-    def encode(self, text: str) -> list[int]:
+    def encode_words(self, text: str) -> list[tuple[int, ...]]:
+        """The tokens of each word of ``text``, special tokens as words of their own."""
         if not self._split or not any(x in text for x in self.special):
-            return list(chain.from_iterable(self._encode_plain(text)))
+            return self._encode_plain(text)
         parts = (((self.special[x],),) if x in self.special else self._encode_plain(x) for x in self._split.split(text))
-        return list(chain.from_iterable(chain.from_iterable(parts)))
+        return list(chain.from_iterable(parts))
+
+    def encode(self, text: str) -> list[int]:
+        return list(chain.from_iterable(self.encode_words(text)))
 
     def count(self, text: str) -> int:
         """Number of tokens of ``text``."""
-        if self.special and any(x in text for x in self.special):
-            return len(self.encode(text))
-        return sum(map(len, self._encode_plain(text)))
+        return sum(map(len, self.encode_words(text)))
 
-    def decode(self, tokens: list[int]) -> str:
-        return b"".join(map(self.labels.__getitem__, tokens)).decode("utf-8", "replace")
+    def decode_bytes(self, tokens: Iterable[int]) -> bytes:
+        """The labels of the tokens' arcs; parts of a text may end within a character."""
+        return b"".join(map(self.labels.__getitem__, tokens))
+
+    def decode(self, tokens: Iterable[int]) -> str:
+        return self.decode_bytes(tokens).decode("utf-8", "replace")
 
 
 _loaded: dict[str, MergeAutomaton] = {}
@@ -229,10 +238,35 @@ def tokenizer_file(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.j
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document the number of tokens and SHA-256 digests of its ids and of the decoded text."""
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
-        "doc_id",
-        F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    """Per document the number of tokens and SHA-256 digests of its ids and of the decoded text.
+
+    A text is encoded, decoded and digested in one pass, so its tokens never
+    leave the worker. Words repeat, so what their tokens decode to is kept.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = automaton(tokenizer)
+        kept: dict[tuple[int, ...], tuple[str, bytes]] = {}
+
+        def written(tokens: tuple[int, ...]) -> tuple[str, bytes]:
+            if len(kept) >= KEPT_WORDS:
+                kept.clear()
+            out = ",".join(map(str, tokens)), model.decode_bytes(tokens)
+            if len(tokens) <= KEPT_LENGTH:
+                kept[tokens] = out
+            return out
+
+        for batch in batches:
+            for first, texts in texts_of(batch.column(1)):
+                rows = []
+                for text in texts:
+                    words = model.encode_words(text)
+                    parts = [kept.get(x) or written(x) for x in words]
+                    ids, decoded = zip(*parts, strict=True) if parts else ((), ())
+                    text = b"".join(decoded).decode("utf-8", "replace")
+                    rows.append((sum(map(len, words)), sha256(",".join(ids).encode()).hexdigest(), sha256(text.encode()).hexdigest()))
+                columns = [pa.array(x) for x in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -33,12 +33,27 @@ OTHER_LABELS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer menu modal"
     " nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe".split()
 )
+#: What may as well wrap the article, like a form around the whole page: it only counts with less than half of the page's words.
+UNSURE_ELEMENTS = frozenset(["form"])
 WHOLE = frozenset("html body main article".split())  # these hold the article, whatever their class is
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins del kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 MILD = 0.1  # the least that a word adds and a tag costs
 WORD = "word"
 
 
+def _marked(attributes: str) -> str:
+    """How a tag's labels mark its element as something else than the article: surely, unsurely or not ("").
+
+    A class name from the list is sure, and so is one that begins with comment.
+    One that only contains a listed word is not: both ``site-footer`` and
+    ``with-sidebar`` occur.
+    """
+    names = {w for x in LABELS.findall(attributes) for w in x.lower().strip("\"'").split()}
+    if not names.isdisjoint(OTHER_LABELS) or any(x.startswith("comment") for x in names):
+        return "surely"
+    return "" if OTHER_LABELS.isdisjoint(w for x in names for w in re.split(r"[^a-z]+", x)) else "unsurely"
+
+
 @dataclass
 class Piece:
     kind: str  # WORD, or the element's name, with a star if its labels mark it as something else
@@ -52,6 +67,7 @@ def pieces(html: str) -> list[Piece]:
     out: list[Piece] = []
     opened: dict[str, list[int]] = {}
     spans: list[tuple[int, int, bool]] = []
+    unsure: set[int] = set()
     at = 0
     for m in TOKEN.finditer(html):
         if m.start() > at:
@@ -68,11 +84,24 @@ def pieces(html: str) -> list[Piece]:
             else:
                 out.append(Piece(name))
             continue
-        labels = {w for x in LABELS.findall(m["attributes"]) for w in re.split(r"[^a-z]+", x.lower())} if m["attributes"] else set()
+        marked = _marked(m["attributes"]) if m["attributes"] and name not in WHOLE else ""
+        if marked != "surely" and (marked or name in UNSURE_ELEMENTS):
+            unsure.add(len(out))
         opened.setdefault(name, []).append(len(out))
-        out.append(Piece(name + "*" * (name not in WHOLE and not labels.isdisjoint(OTHER_LABELS))))
+        out.append(Piece(name + "*" * bool(marked)))
     if at < len(html):
         out.append(Piece(WORD, unescape(html[at:])))
+    if unsure:
+        sure = np.zeros(len(out) + 1, np.int64)
+        for start, end, _ in spans:
+            if start not in unsure and (out[start].kind in OTHER_ELEMENTS or out[start].kind.endswith("*")):
+                sure[start] += 1
+                sure[end] -= 1
+        counts = [len(x.text.split()) if x.kind == WORD and not other else 0 for x, other in zip(out, np.cumsum(sure), strict=False)]
+        words = np.cumsum([0, *counts])
+        for start, end, _ in spans:
+            if start in unsure and 2 * (words[end] - words[start]) >= words[-1] > 0:
+                out[start].kind = out[end - 1].kind = "div"  # it holds the article: an ordinary box
     spans += [(start, len(out), True) for start in opened.get("article", [])]
     ends = {True: 0, False: 0}
     begins = {start: (end, article) for start, end, article in spans if article or out[start].kind in OTHER_ELEMENTS or out[start].kind.endswith("*")}

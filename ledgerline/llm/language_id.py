@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import words as W
 
 UNKNOWN = "und"
+PARTS = 64  # of a language's texts that are drawn from separately
 PIECE = 256  # bytes parsed in one walk; a phrase ends with its piece
 LOWER_ASCII = np.zeros(256, np.uint8)
 LOWER_ASCII[:] = ord(" ")
@@ -77,6 +78,8 @@ class CrossParser:
 
     @classmethod
     def fit(cls, texts: dict[str, bytes]) -> CrossParser:
+        if not texts:
+            return cls([], np.zeros(256, np.int64), np.zeros(0, np.int64), np.zeros((0, 1), np.int32))
         data = {k: normalised(v) for k, v in sorted(texts.items())}
         used = np.unique(np.concatenate([*data.values(), np.array([32], np.uint8)]))
         symbols = np.zeros(256, np.int64)
@@ -128,12 +131,19 @@ def fit_languages(docs: DataFrame, documents: int = 100, length: int = 30_000) -
 
     The model needs little text, so it takes ``documents`` per language, drawn
     by a hash from those that differ, and ``length`` bytes of them, an equal share of each.
+    They are drawn within parts of a language first, so a language with most of
+    the rows is many tasks' work. Without labelled rows the model knows no language.
     """
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+
+    def drawn(rows: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy("hash", "text"))
+        return rows.withColumn("n", place).where(F.col("n") <= documents)
+
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     share = max(1, length // documents)
     some = labelled.select("lang", F.expr(f"substring(text, 1 + pmod(xxhash64(text), greatest(1, length(text) - {share})), {share})").alias("text"))
-    rows = some.distinct().withColumn("n", draw).where(F.col("n") <= documents).collect()
+    some = some.distinct().withColumn("hash", F.xxhash64("text")).withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(PARTS)))
+    rows = drawn(drawn(some, "lang", "part"), "lang").collect()
     texts: dict[str, bytes] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.n)):
         texts[row.lang] = texts.get(row.lang, b"") + b" " + row.text.encode()
@@ -145,7 +155,8 @@ def identify_languages(docs: DataFrame, model: CrossParser) -> DataFrame:
 
     ``score`` is 0 to 1: how much fewer phrases the best language needs than the
     second, 1 if the model has one language only. Texts that are null or have no
-    letter are ``und`` with score 0. Ties go to the first language by name.
+    letter are ``und`` with score 0, as are all if the model knows no language.
+    Ties go to the first language by name.
     """
     if not model.languages:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import automaton, texts_of
+from ledgerline.llm.scratch import staged
 
 BLOCK = 1024  # lengths summed together before the sums over blocks
 
@@ -35,9 +36,10 @@ def with_suffix_sums(histogram: DataFrame) -> DataFrame:
     - ``tokens_kept``: tokens left when every document is cut at the limit
     - ``share_within``: share of documents that fit whole, so the first row that
       reaches q has the q-quantile of the lengths
-    An empty histogram gives no rows.
+    An empty histogram gives no rows. It is written once, since it is read
+    twice and counting tokens again would take as long as the first time.
     """
-    histogram = histogram.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+    histogram = staged(histogram, "token_histogram").withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     sums = {"documents_from": F.sum("documents"), "tokens_from": F.sum(F.col("n_tokens") * F.col("documents"))}
     blocks = histogram.groupBy("block").agg(*(x.alias(f"{k}_later") for k, x in sums.items()))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)  # a row for each 1,024 lengths
