@@ -10,10 +10,12 @@ a necessary condition, and only pairs that meet all of them are verified.
   many documents carry is thus hardly ever in a prefix.
 - Equal sets are one node of the graph, whatever number of copies there is.
 - Members of a prefix token's group are first compared with one hub of the
-  group only. The second pass compares what the first left in different
-  components, so a large group of near copies doesn't yield all its pairs.
-- Before verification a pair must also pass the length, position and parity
-  filters, none of which loses a link.
+  group only. Each further round takes new hubs and compares them with what is
+  in other components. Once few such members are left, or hubs no longer help, they
+  are compared with their whole group. So a large group of near copies doesn't yield all its
+  pairs, and no link between components is lost.
+- The join itself applies the length, position and parity filters, none of which
+  loses a link.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from ledgerline.llm.scratch import staged
 from ledgerline.session import bounded_broadcast
 
 PARITY = ["p0", "p1", "p2", "p3"]
+ROUNDS = 8  # of comparing with hubs, at most
 MOST_SENT = 5_000_000  # ids that every executor may get at once
 TOKEN_BYTES = 5  # kept of each shingle hash for verification
 
@@ -112,18 +115,15 @@ def _token_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int, orders: int) -> DataFrame:
-    """The pairs that pass the remaining filters and have the wanted similarity."""
+    """The pairs that share a prefix token in every other order too and have the wanted similarity."""
 
     def with_columns(pairs: DataFrame, of: DataFrame, names: list[str]) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(of.select(F.col("node").alias(side), *(F.col(x).alias(f"{x}_{side}") for x in names)), side)
         return pairs
 
-    pairs = with_columns(pairs.distinct(), nodes, ["n", *PARITY])
-    differing = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITY), F.lit(0))
-    pairs = pairs.where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
     others = [f"prefix{k}" for k in range(1, orders)]
-    pairs = with_columns(pairs, nodes, others)
+    pairs = with_columns(pairs.distinct(), nodes, others)
     for name in others:
         pairs = pairs.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
     pairs = staged(pairs.select("a", "b"), "similar_groups")
@@ -133,16 +133,22 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perce
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different nodes and components that share a prefix token and may be similar."""
+    """Pairs of different components that share a prefix token and may be similar.
+
+    Each set has a parity bit for every cell its tokens fall into, so sets
+    differ in at least as many tokens as in bits.
+    """
     a, b = left.alias("x"), right.alias("y")
     total = F.col("x.n") + F.col("y.n")
     most = F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))  # common tokens, if this is the first
+    differing = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
     return a.join(
         b,
         (F.col("x.token") == F.col("y.token"))
         & (F.col("x.label") != F.col("y.label"))
         & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        & ((100 + percent) * most >= percent * total),
+        & ((100 + percent) * most >= percent * total)
+        & ((100 + percent) * differing <= (100 - percent) * total),
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
 
@@ -163,21 +169,34 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, orders: in
     nodes = nodes.drop("doc_id", "signature", "s")
 
     postings = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
-    postings = postings.withColumn("draw", F.xxhash64("token", "node"))
-    groups = postings.groupBy("token").agg(F.min("draw").alias("least"), F.max("draw").alias("most")).where("least <> most")
-    postings = staged(postings.join(groups.drop("most"), "token"), "similar_groups")
-    hubs = postings.where("draw = least")
-
-    first = _candidates(postings.withColumn("label", F.col("node")), hubs.withColumn("label", F.col("node")), percent)
-    links = staged(_links(first, nodes, docs, size, percent, orders), "similar_groups")
-    labels = connected_components(links)
-
-    labelled = postings.join(labels, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
-    labelled = staged(labelled, "similar_groups")
-    of_hub = labelled.where("draw = least").select("token", F.col("label").alias("hub_label"))
-    strays = labelled.join(of_hub, "token").where("label <> hub_label").drop("hub_label")
-    more = _links(_candidates(strays, labelled, percent), nodes, docs, size, percent, orders)
-    labels = connected_components(labels.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    groups = postings.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
+    postings = postings.join(groups.select("token"), "token").join(nodes.select("node", *PARITY), "node")
+    postings = staged(postings, "similar_groups")
+    total = postings.count()
+
+    links = labels = None
+    for k in range(ROUNDS + 1):
+        if labels is None:
+            labelled = postings.withColumn("label", F.col("node"))
+        else:
+            labelled = postings.join(labels, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
+        labelled = staged(labelled.withColumn("draw", F.xxhash64("token", "node", F.lit(k))), "similar_groups")
+        hubs = labelled.groupBy("token").agg(F.min(F.struct("draw", "label")).alias("hub"), F.count("*").alias("members"))
+        hubs = hubs.select("token", F.col("hub.draw").alias("hub_draw"), F.col("hub.label").alias("hub_label"), "members")
+        strays = labelled.join(hubs, "token").where("label <> hub_label")
+        left = strays.agg(F.sum("members")).first()[0] or 0  # comparisons, if all of them took place now
+        last = k == ROUNDS or k > 0 and (left <= total or left > 0.7 * before)
+        before = left
+        if last:
+            found = _candidates(strays, labelled, percent)
+        else:
+            found = _candidates(labelled, labelled.join(hubs.select("token", "hub_draw"), "token").where("draw = hub_draw"), percent)
+        found = _links(found, nodes, docs, size, percent, orders)
+        links = staged(found if links is None else links.unionByName(found), "similar_groups")
+        labels = staged(connected_components(links), "similar_groups")
+        links = labels.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+        if last:
+            break
 
     texts = texts.join(labels, "node", "left").select("signature", F.coalesce("root", "node").alias("component_id"))
     return sketches.select("doc_id", F.col("n").alias("n_shingles"), "signature").join(texts, "signature", "left").select(
