@@ -46,7 +46,7 @@ def split_words(text: str) -> list[str]:
     return (COMMON_WORD if uncommon_characters().isdisjoint(text) else WORD).findall(text)
 
 
-KEPT_WORDS = 200_000  # encoded words and table entries that a worker keeps; more are worked out again
+KEPT_WORDS = 50_000  # encoded words and table entries that a worker keeps anew before it forgets older ones
 KEPT_LENGTH = 64  # characters of a word that is kept, at most, so that strings without spaces don't fill the memory
 
 
@@ -80,6 +80,7 @@ class MergeAutomaton:
                 self._parts[token], self._born[token] = pair, rank
         self._arcs: dict[tuple[int, int], bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
+        self._older_words: dict[str, tuple[int, ...]] = {}
         # Tokens by label; None marks a beginning of labels that is no label itself.
         self._beginnings: dict[bytes, int | None] = {}
         for token in vocabulary.values():
@@ -153,10 +154,11 @@ class MergeAutomaton:
         for word in split_words(text):
             tokens = kept.get(word)
             if tokens is None:
-                tokens = self._encode_word(word.encode())
+                tokens = self._older_words.get(word) or self._encode_word(word.encode())
                 if len(word) <= KEPT_LENGTH:
-                    if len(kept) >= KEPT_WORDS:
-                        kept.clear()
+                    if len(kept) >= KEPT_WORDS:  # words that are still in use come back from the older ones
+                        self._older_words, kept = kept, {}
+                        self._words = kept
                     kept[word] = tokens
             out.append(tokens)
         return out
