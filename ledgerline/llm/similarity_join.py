@@ -20,6 +20,7 @@ a necessary condition, and only pairs that meet all of them are verified.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ from ledgerline.session import bounded_broadcast
 
 PARITY = ["p0", "p1", "p2", "p3"]
 ROUNDS = 8  # of comparing with hubs, at most
+CHEAP = 10  # comparisons for each posting that are made without another round
 MOST_SENT = 5_000_000  # ids that every executor may get at once
 TOKEN_BYTES = 5  # kept of each shingle hash for verification
 
@@ -168,35 +170,32 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, orders: in
     nodes = sketches.join(texts.select("node", F.col("signature").alias("s")), (F.col("doc_id") == F.col("node")) & (F.col("signature") == F.col("s")))
     nodes = nodes.drop("doc_id", "signature", "s")
 
-    postings = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
-    groups = postings.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
-    postings = postings.join(groups.select("token"), "token").join(nodes.select("node", *PARITY), "node")
-    postings = staged(postings, "similar_groups")
-    total = postings.count()
-
-    links = labels = None
-    for k in range(ROUNDS + 1):
-        if labels is None:
-            labelled = postings.withColumn("label", F.col("node"))
-        else:
-            labelled = postings.join(labels, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
-        labelled = staged(labelled.withColumn("draw", F.xxhash64("token", "node", F.lit(k))), "similar_groups")
-        hubs = labelled.groupBy("token").agg(F.min(F.struct("draw", "label")).alias("hub"), F.count("*").alias("members"))
-        hubs = hubs.select("token", F.col("hub.draw").alias("hub_draw"), F.col("hub.label").alias("hub_label"), "members")
-        strays = labelled.join(hubs, "token").where("label <> hub_label")
-        left = strays.agg(F.sum("members")).first()[0] or 0  # comparisons, if all of them took place now
-        last = k == ROUNDS or k > 0 and (left <= total or left > 0.7 * before)
-        before = left
-        if last:
-            found = _candidates(strays, labelled, percent)
-        else:
-            found = _candidates(labelled, labelled.join(hubs.select("token", "hub_draw"), "token").where("draw = hub_draw"), percent)
-        found = _links(found, nodes, docs, size, percent, orders)
-        links = staged(found if links is None else links.unionByName(found), "similar_groups")
+    postings = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "token")).withColumn("draw", F.xxhash64("token", "node"))
+    groups = postings.groupBy("token").agg(F.min("draw").alias("least"), F.max("draw").alias("most")).where("least <> most")
+    postings = postings.join(groups.drop("most"), "token").withColumn("hub", F.col("draw") == F.col("least")).drop("draw", "least")
+    postings = staged(postings.join(nodes.select("node", *PARITY), "node").withColumn("label", F.col("node")), "similar_groups")
+    found, total, before = _candidates(postings, postings.where("hub"), percent), postings.count(), math.inf
+    links = _links(found, nodes, docs, size, percent, orders)
+    for k in range(1, ROUNDS + 1):
         labels = staged(connected_components(links), "similar_groups")
         links = labels.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+        # Groups that have become one component are done with.
+        labelled = postings.drop("label", "hub").join(labels, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
+        labelled = labelled.withColumn("draw", F.xxhash64("token", "node", F.lit(k)))
+        groups = labelled.groupBy("token").agg(
+            F.min(F.struct("draw", "label")).alias("least"), F.count("*").alias("members"), (F.min("label") < F.max("label")).alias("open")
+        )
+        labelled = labelled.join(groups.where("open").drop("open"), "token")
+        labelled = labelled.withColumn("hub", F.col("draw") == F.col("least.draw")).withColumn("stray", F.col("label") != F.col("least.label"))
+        postings = staged(labelled.select("node", "n", "pos", "token", *PARITY, "label", "hub", "stray", "members"), "similar_groups")
+        left = postings.where("stray").agg(F.sum("members")).first()[0] or 0  # comparisons, if all took place now
+        last = k == ROUNDS or left <= CHEAP * total or left > 0.7 * before
+        found = _candidates(postings.where("stray"), postings, percent) if last else _candidates(postings, postings.where("hub"), percent)
+        postings, before = postings.drop("stray", "members"), left
+        links = links.unionByName(_links(found, nodes, docs, size, percent, orders))
         if last:
             break
+    labels = connected_components(links)
 
     texts = texts.join(labels, "node", "left").select("signature", F.coalesce("root", "node").alias("component_id"))
     return sketches.select("doc_id", F.col("n").alias("n_shingles"), "signature").join(texts, "signature", "left").select(
