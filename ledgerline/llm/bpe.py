@@ -46,7 +46,7 @@ def split_words(text: str) -> list[str]:
     return (COMMON_WORD if uncommon_characters().isdisjoint(text) else WORD).findall(text)
 
 
-KEPT_WORDS = 50_000  # encoded words and table entries that a worker keeps anew before it forgets older ones
+KEPT_WORDS = 200_000  # encoded words and table entries that a worker keeps anew before it forgets older ones
 KEPT_LENGTH = 64  # characters of a word that is kept, at most, so that strings without spaces don't fill the memory
 
 
