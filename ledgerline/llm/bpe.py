@@ -210,7 +210,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = automaton(tokenizer)
+        model = MergeAutomaton(tokenizer)  # goes with the task, since workers live on and later steps of a pipeline need the memory
         for batch in batches:
             for first, texts in texts_of(batch.column(1)):
                 tokens = pa.array([model.encode(x) for x in texts], pa.list_(pa.int32()))
