@@ -66,6 +66,7 @@ def upsert_newer_only(
     newer_than: str,
     single_shuffle: bool = False,
     source_is_small: bool = False,
+    same_buckets: bool = False,
 ) -> DataFrame:
     """Upsert where a source row replaces a key's target rows only if it is newer.
 
@@ -84,6 +85,9 @@ def upsert_newer_only(
     joins. Pass ``source_is_small=True`` only when the source's size is known
     to be small (for example counted while it was written): it is then
     broadcast explicitly and the target is scanned, never shuffled.
+    ``same_buckets=True`` is for a target and a source that are stored in the
+    same buckets of the key: each bucket of the source is hashed in memory and
+    neither side is shuffled or sorted.
     ``single_shuffle=True`` instead shuffles target and source together once
     and decides per key in a window: fewer stages, but every target row of a
     key lands in one task.
@@ -94,7 +98,9 @@ def upsert_newer_only(
     keyed = target.select(*columns).where(~key_null)
     keyless = target.select(*columns).where(key_null)
     if source_is_small:
-        decided = _newer_only_joins(keyed, F.broadcast(src), keys, newer_than, broadcast=True)
+        decided = _newer_only_joins(keyed, src, keys, newer_than, "broadcast")
+    elif same_buckets:
+        decided = _newer_only_joins(keyed, src, keys, newer_than, "shuffle_hash")
     elif single_shuffle:
         decided = _newer_only_window(keyed, src, keys, newer_than)
     else:
@@ -118,19 +124,20 @@ def _newer_only_window(keyed: DataFrame, src: DataFrame, keys: list[str], newer_
 
 
 def _newer_only_joins(
-    keyed: DataFrame, src: DataFrame, keys: list[str], newer_than: str, broadcast: bool = False
+    keyed: DataFrame, src: DataFrame, keys: list[str], newer_than: str, strategy: str | None = None
 ) -> DataFrame:
-    src_keys = src.select(*keys)
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint(strategy) if strategy else side
+
     stored = (
-        keyed.join(F.broadcast(src_keys) if broadcast else src_keys, keys, "left_semi")
+        keyed.join(hinted(src.select(*keys)), keys, "left_semi")
         .groupBy(*keys)
         .agg(F.max(newer_than).alias("_stored_max"))
     )
     winners = (
-        src.join(stored, keys, "left")
+        hinted(src).join(stored, keys, "left")
         .where(F.col("_stored_max").isNull() | (F.col(newer_than) > F.col("_stored_max")))
         .select(*keyed.columns)
     )
-    winner_keys = winners.select(*keys)
-    kept = keyed.join(F.broadcast(winner_keys) if broadcast else winner_keys, keys, "left_anti")
+    kept = keyed.join(hinted(winners.select(*keys)), keys, "left_anti")
     return kept.unionByName(winners)

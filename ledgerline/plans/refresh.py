@@ -29,11 +29,11 @@ from ledgerline.plans import feeds
 from ledgerline.plans.duckdb_sql import ORDERS_CTE, SILVER_SELECT, gold_suite_sql, money_sum, silver_suite_sql
 from ledgerline.schemas import BRONZE, GOLD_COLUMNS, INGEST_BATCHES, SILVER_COLUMNS, SILVER_ORDERS
 from ledgerline.session import bounded_broadcast, new_run_dir
-from ledgerline.sources.tables import Layer, read_table, written_once
+from ledgerline.sources.tables import Buckets, Layer, read_table, written_once
 
 ORDER_KEY = ["order_id"]
-# Day sources up to this many rows are broadcast explicitly in the daily refresh.
-SMALL_SOURCE_ROWS = 200_000
+# Records and stored orders for each bucket of the day-by-day refresh.
+BUCKET_ROWS = 500_000
 log = logging.getLogger(__name__)
 
 
@@ -336,31 +336,30 @@ def incremental_silver_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh Silver once per UTC day of records with the newer-only rule; returns the last Silver.
 
     The latest state of each order within each day is computed for all days
-    in one pass (one decode of the log, one shuffle on order and day) and
-    written partitioned by day. Each day's run then reads only its own
-    partition, upserts it into the previous day's Silver and writes a new
+    in one pass (one decode of the log) and written once. Each day's run then
+    upserts its own states into the previous day's Silver and writes a new
     snapshot, so every day starts from the Silver the day before produced.
+    States and snapshots lie in the same buckets of the order id: both are
+    shuffled once, before the first day, and no day shuffles Silver again.
     """
     run = new_run_dir(spark, "incremental_silver_by_day")
-    events = decode_records(feeds.records(spark, data_dir), retail.ORDERS).withColumn(
-        "_day", utc_date_of_instant("ingested_at")
-    )
+    records, stored = feeds.records(spark, data_dir), read_table(spark, data_dir, feeds.SILVER).select(*SILVER_COLUMNS)
+    buckets = Buckets("order_id", 1 + (records.count() + stored.count()) // BUCKET_ROWS)
+    events = decode_records(records, retail.ORDERS).withColumn("_day", utc_date_of_instant("ingested_at"))
     per_day = latest_per_key(
         events, ["_day", "order_id"], newest_first(), null_keys_by=["partition", "offset", "ingested_at"]
-    )
+    ).select(*SILVER_COLUMNS, "_day")
     staged = f"{run}/daily_latest"
-    per_day.select(*SILVER_COLUMNS, "_day").write.partitionBy("_day").parquet(staged)
-    daily = spark.read.parquet(staged)
-    # One row per day: how many order states each day's refresh upserts.
-    sizes = {r._day: r.n for r in daily.groupBy("_day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    buckets.write(per_day.repartition(buckets.n, "order_id"), staged, sort_by="_day")
+    daily = buckets.read(spark, staged, per_day.schema)
     silver = Layer(spark, f"{run}/silver")
-    current = read_table(spark, data_dir, feeds.SILVER).select(*SILVER_COLUMNS)
-    for day in sorted(sizes):
+    current = silver.write_in_buckets(buckets.deal(stored), buckets)
+    for day in sorted(r._day for r in daily.select("_day").distinct().collect()):
         source = daily.where(F.col("_day") == F.lit(day)).select(*SILVER_COLUMNS)
-        small = sizes[day] <= SMALL_SOURCE_ROWS
-        path = silver.write(upsert_newer_only(current, source, ORDER_KEY, "ingested_at", source_is_small=small))
-        current = spark.read.schema(SILVER_ORDERS).parquet(path)
-    return current
+        current = silver.write_in_buckets(
+            upsert_newer_only(current, source, ORDER_KEY, "ingested_at", same_buckets=True), buckets
+        )
+    return silver.read().select(*SILVER_COLUMNS)
 
 
 def ingest_bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:

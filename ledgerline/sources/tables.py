@@ -11,8 +11,11 @@ is no concurrent-writer protection; use a table format with MERGE for that.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.session import FileSystem, new_run_dir
 
@@ -54,6 +57,38 @@ def spread_narrow_scan(df: DataFrame, keys: list[str], min_tasks: int | None = N
     return df
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Parquet tables dealt to ``n`` buckets by ``key``; joins of two of them on the key need no shuffle.
+
+    Spark knows buckets from its catalog only, so each write and each read
+    names an external table for a moment. Dropping it leaves the files.
+    """
+
+    key: str
+    n: int
+
+    def deal(self, df: DataFrame) -> DataFrame:
+        """Shuffle ``df`` so that each task writes one bucket; rows without a key stay where they are."""
+        keyed = df.where(F.col(self.key).isNotNull()).repartition(self.n, self.key)
+        return keyed.unionByName(df.where(F.col(self.key).isNull()))
+
+    def write(self, df: DataFrame, path: str, sort_by: str | None = None) -> None:
+        name = f"ledgerline_{uuid.uuid4().hex}"
+        writer = df.write.format("parquet").option("compression", "zstd").option("path", path).bucketBy(self.n, self.key)
+        (writer.sortBy(sort_by) if sort_by else writer).saveAsTable(name)
+        df.sparkSession.sql(f"DROP TABLE {name}")
+
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        name = f"ledgerline_{uuid.uuid4().hex}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{self.key}`) INTO {self.n} BUCKETS LOCATION '{place}'")
+        df = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return df
+
+
 class Layer:
     """A layer stored as numbered, complete snapshots under one base path."""
 
@@ -109,6 +144,12 @@ class Layer:
         writer.save(target)
         return target
 
+    def write_in_buckets(self, df: DataFrame, buckets: Buckets) -> DataFrame:
+        """Stage and publish a bucketed snapshot; returns it with its buckets known to Spark."""
+        staged = f"{self.path}/{_STAGING}/{uuid.uuid4().hex}"
+        buckets.write(df, staged)
+        return buckets.read(self.spark, self.publish(staged), df.schema)
+
     def publish(self, staged: str) -> str:
         """Make a staged snapshot the current one; returns its path."""
         v = self.versions()

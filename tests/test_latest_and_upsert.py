@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.latest import latest_per_key, newest_first
 from ledgerline.operators.upsert import upsert, upsert_newer_only
 from ledgerline.schemas import SILVER_ORDERS
+from ledgerline.sources.tables import Buckets, Layer
 
 T0 = datetime.datetime(2026, 3, 29, 0, 45, tzinfo=datetime.timezone.utc)
 
@@ -181,3 +182,14 @@ def test_newer_only_join_plan_equals_single_shuffle_plan(spark):
     joins = upsert_newer_only(_target(spark), _source(spark), ["order_id"], "ingested_at")
     window = upsert_newer_only(_target(spark), _source(spark), ["order_id"], "ingested_at", single_shuffle=True)
     assert _rows(joins) == _rows(window)
+
+
+def test_newer_only_between_tables_in_the_same_buckets_shuffles_nothing(spark, tmp_path, capsys):
+    buckets, layer = Buckets("order_id", 3), Layer(spark, str(tmp_path / "owner's silver"))
+    target = layer.write_in_buckets(buckets.deal(_target(spark)), buckets)
+    source = layer.write_in_buckets(buckets.deal(_source(spark)), buckets)
+    out = upsert_newer_only(target, source, ["order_id"], "ingested_at", same_buckets=True)
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Exchange" not in plan
+    assert _rows(out) == _rows(upsert_newer_only(_target(spark), _source(spark), ["order_id"], "ingested_at"))
