@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerline.llm import words as W
-from ledgerline.llm.frequency import cell, frequency_classes
+from ledgerline.llm.frequency import CELL_BITS, cell, frequency_classes
 
 BLOCK = 5  # words; a window begins with every block
 WINDOW = 3 * BLOCK  # less for shorter items
@@ -142,8 +142,8 @@ def common_words(masks: dict[int, int], size: int, text: list[int]) -> int:
 class Finder:
     """Looks up some benchmark items in slices of texts."""
 
-    def __init__(self, passages: Passages, space: Space, weights: np.ndarray, cosine: float, exact: float, reworded: float, answer: float):
-        self.passages, self.space, self.weights = passages, space, weights
+    def __init__(self, passages: Passages, space: Space, cosine: float, exact: float, reworded: float, answer: float):
+        self.passages = passages
         self.cosine, self.exact, self.reworded, self.answer = cosine, exact, reworded, answer
         self.item, self.start = np.array(passages.item, int), np.array(passages.start, int)
         self.vectors = np.zeros((len(self.item), space.vectors.shape[1]), np.float32)
@@ -151,7 +151,7 @@ class Finder:
             of = cell(passage)
             self.vectors[i] = space.vectors[np.searchsorted(space.terms, of)].sum(0)
         self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=1, keepdims=True), 1e-9)
-        self.row_of = np.full(len(weights), -1, np.int32)
+        self.row_of = np.full(1 << CELL_BITS, -1, np.min_scalar_type(-len(space.terms) - 1))
         self.row_of[space.terms] = np.arange(len(space.terms))
         self.directions = np.concatenate([space.vectors, np.zeros((1, space.vectors.shape[1]), np.float32)])  # the last is for other words
         self.sizes = np.array([len(x) for x in passages.hashes], int)
@@ -249,7 +249,7 @@ def find_items(
     rows = benchmark.toLocalIterator()
     found = docs.sparkSession.createDataFrame([], schema)
     while block := list(islice(rows, QUERIES)):
-        shared = send((cut_items(block), space, weights))
+        shared = send((cut_items(block), space))  # without the weights of all words, which each worker would hold
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             finder = Finder(*shared.value, cosine, exact, reworded, answer)
