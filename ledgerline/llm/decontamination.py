@@ -27,6 +27,7 @@ WINDOW = 3 * BLOCK  # less for shorter items
 OFTEN = 300  # a word that is more than one in so many tells little
 LEAST = 0.1  # weight of such words, so that items made of them are found too
 PRODUCTS = 1 << 19  # cosines held at a time
+HITS = 1 << 18  # windows near a passage that are gathered before their words are compared
 PLACES = 1 << 16  # words compared at a time
 QUERIES = 20_000  # benchmark items looked up in one pass over the documents
 
@@ -159,21 +160,25 @@ class Finder:
         self.of_blocks = [np.flatnonzero(blocks == i + 1) for i in range(WINDOW // BLOCK)]  # short items have shorter windows
         self.salts = W.mix(np.arange(1, len(self.sizes) + 1))
         pairs = np.concatenate([np.zeros(0, np.uint64), *(x ^ salt for x, salt in zip(passages.hashes, self.salts, strict=True))])
+        self.pairs, self.times = np.unique(pairs, return_counts=True)  # words of each item, and how often it has them
         self.holds = np.zeros(1 << (16 * len(pairs)).bit_length(), bool)  # whether an item may have a word
         self.holds[pairs & np.uint64(len(self.holds) - 1)] = True
         self.masks: dict[int, dict[int, int]] = {}
 
     def candidates(self, found: W.Words) -> np.ndarray:
         """Text, item and the word where the item would begin, for each window near a passage; rows without repeats."""
-        rows = self.row_of[cell(found.hashes)]
-        if not len(rows) or not len(self.item):
+        terms = self.row_of[cell(found.hashes)]
+        if not len(terms) or not len(self.item):
             return np.zeros((0, 3), int)
-        rows = np.append(rows, np.full(-len(rows) % BLOCK + WINDOW - BLOCK, -1)).reshape(-1, BLOCK)
+        rows = np.append(terms, np.full(-len(terms) % BLOCK + WINDOW - BLOCK, -1)).reshape(-1, BLOCK)
         more, step = WINDOW // BLOCK - 1, max(1, PRODUCTS // len(self.item))
-        out = []
+        before = self.start.max() // WINDOW + 1  # an item may begin before the text
+        shape = len(self.sizes), len(found.bounds), len(terms) // WINDOW + before + 1
+        out, hits = [], []
         for first in range(0, len(rows) - more, step):
-            blocks = self.directions[rows[first : first + step + more]].sum(1)
+            blocks = sum(self.directions[x] for x in rows[first : first + step + more].T)
             windows = np.zeros((len(blocks) - more, blocks.shape[1]), np.float32)
+            at = np.arange(first, first + len(windows)) * BLOCK
             for i, passages in enumerate(self.of_blocks):
                 windows += blocks[i : i + len(windows)]
                 if not len(passages):
@@ -181,9 +186,13 @@ class Finder:
                 lengths = np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
                 near = np.flatnonzero(windows / lengths @ self.vectors[passages].T >= self.cosine)
                 which, nth = np.divmod(near, len(passages))
-                at, passage = (first + which) * BLOCK, passages[nth]
-                text = np.searchsorted(found.bounds, np.minimum(at + (i + 1) * BLOCK // 2, len(found.hashes) - 1), "right") - 1
-                out.append(self.possible(found, text, self.item[passage], (at - self.start[passage]) // WINDOW * WINDOW))
+                text = np.searchsorted(found.bounds, np.minimum(at + (i + 1) * BLOCK // 2, len(terms) - 1), "right") - 1
+                passage = passages[nth]
+                hits.append(np.ravel_multi_index((self.item[passage], text[which], (at[which] - self.start[passage]) // WINDOW + before), shape))
+            if first + step >= len(rows) - more or sum(map(len, hits)) > HITS:
+                item, text, begin = np.unravel_index(np.unique(np.concatenate(hits)), shape)
+                out.append(self.possible(found, text, item, (begin - before) * WINDOW))
+                hits = []
         return np.unique(np.concatenate(out), axis=0)
 
     def near(self, found: W.Words, text: np.ndarray, item: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,16 +203,23 @@ class Finder:
         return first, np.maximum(first, np.minimum(high, begin + size + margin))
 
     def possible(self, found: W.Words, text: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """Candidates without those near which too few words are in the item: no common subsequence is longer than their number."""
+        """Candidates near which enough of the item's words are, in any order: no common subsequence is longer than their number."""
         first, end = self.near(found, text, item, begin)
         bounds = np.concatenate([[0], np.cumsum(end - first)])
         keep = np.zeros(len(text), bool)
         for some in np.split(np.arange(len(text)), np.searchsorted(bounds, np.arange(PLACES, bounds[-1], PLACES))):
-            length = (end - first)[some]
+            length, size = (end - first)[some], self.sizes[item[some]]
             at = np.arange(length.sum()) + np.repeat(first[some] - np.cumsum(length) + length, length)
             pairs = found.hashes[at] ^ np.repeat(self.salts[item[some]], length)
-            inside = W.sums(self.holds[pairs & np.uint64(len(self.holds) - 1)].astype(np.int32), np.concatenate([[0], np.cumsum(length)]))
-            keep[some] = inside / self.sizes[item[some]] >= self.reworded
+            inside = np.flatnonzero(self.holds[pairs & np.uint64(len(self.holds) - 1)])
+            of = np.repeat(np.arange(len(some)), length)[inside]
+            likely = (np.bincount(of, minlength=len(some)) / size >= self.reworded)[of]
+            of, pairs = of[likely], pairs[inside[likely]]
+            nth = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            real = self.pairs[nth] == pairs
+            there, times = np.unique(of[real] * len(self.pairs) + nth[real], return_counts=True)
+            of, nth = np.divmod(there, len(self.pairs))  # a word counts as often as both have it
+            keep[some] = np.bincount(of, np.minimum(times, self.times[nth]), len(some)) / size >= self.reworded
         return np.stack([text, item, begin], 1)[keep]
 
     def find(self, found: W.Words) -> dict[tuple[int, int], float]:
@@ -212,8 +228,6 @@ class Finder:
         hits = self.candidates(found)
         for text, item, first, end in zip(*hits[:, :2].T.tolist(), *(x.tolist() for x in self.near(found, *hits.T)), strict=True):
             words, near = self.passages.hashes[item], found.hashes[first:end].tolist()
-            if sum(map(set(near).__contains__, words.tolist())) / len(words) < self.reworded:
-                continue  # nor is one longer than this
             if item not in self.masks:
                 masks: dict[int, int] = {}
                 for i, word in enumerate(words.tolist()):
