@@ -17,10 +17,11 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import chain
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import regex
@@ -50,6 +51,18 @@ KEPT_WORDS = 200_000  # encoded words and table entries that a worker keeps anew
 KEPT_LENGTH = 64  # characters of a word that is kept, at most, so that strings without spaces don't fill the memory
 
 
+TOKEN_BYTES = 4
+
+
+def packed(tokens: Iterable[int]) -> bytes:
+    """Tokens as 32-bit integers, which take far less memory than a tuple."""
+    return array("i", tokens).tobytes()
+
+
+def unpacked(tokens: bytes) -> memoryview:
+    return memoryview(tokens).cast("i")
+
+
 def _byte_characters() -> dict[str, int]:
     """The character that stands for each byte in the vocabulary file."""
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -60,7 +73,8 @@ def _byte_characters() -> dict[str, int]:
 class MergeAutomaton:
     """Encodes and decodes with the tokenizer in ``path``, a byte-level BPE file of the tokenizers library."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         byte_of = _byte_characters()
@@ -79,8 +93,8 @@ class MergeAutomaton:
             if token not in self._parts:
                 self._parts[token], self._born[token] = pair, rank
         self._arcs: dict[tuple[int, int], bool] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._older_words: dict[str, tuple[int, ...]] = {}
+        self._words: dict[str, bytes] = {}
+        self._older_words: dict[str, bytes] = {}
         # Tokens by label; None marks a beginning of labels that is no label itself.
         self._beginnings: dict[bytes, int | None] = {}
         for token in vocabulary.values():
@@ -131,7 +145,7 @@ class MergeAutomaton:
                     key = (path[-1], token)
                     accepted = arcs.get(key)
                     if accepted is None:
-                        if len(arcs) >= KEPT_WORDS:
+                        if len(arcs) >= self.kept_words:
                             arcs.clear()
                         accepted = arcs[key] = self._has_arc(*key, 1 << 62)
                     if not accepted:
@@ -149,33 +163,33 @@ class MergeAutomaton:
                 at = ends[-1]
         return tuple(path)
 
-    def _encode_plain(self, text: str) -> list[tuple[int, ...]]:
+    def _encode_plain(self, text: str) -> list[bytes]:
         kept, out = self._words, []
         for word in split_words(text):
             tokens = kept.get(word)
             if tokens is None:
-                tokens = self._older_words.get(word) or self._encode_word(word.encode())
+                tokens = self._older_words.get(word) or packed(self._encode_word(word.encode()))
                 if len(word) <= KEPT_LENGTH:
-                    if len(kept) >= KEPT_WORDS:  # words that are still in use come back from the older ones
+                    if len(kept) >= self.kept_words:  # words that are still in use come back from the older ones
                         self._older_words, kept = kept, {}
                         self._words = kept
                     kept[word] = tokens
             out.append(tokens)
         return out
 
-    def encode_words(self, text: str) -> list[tuple[int, ...]]:
-        """The tokens of each word of ``text``, special tokens as words of their own."""
+    def encode_words(self, text: str) -> list[bytes]:
+        """The packed tokens of each word of ``text``, special tokens as words of their own."""
         if not self._split or not any(x in text for x in self.special):
             return self._encode_plain(text)
-        parts = (((self.special[x],),) if x in self.special else self._encode_plain(x) for x in self._split.split(text))
+        parts = ((packed([self.special[x]]),) if x in self.special else self._encode_plain(x) for x in self._split.split(text))
         return list(chain.from_iterable(parts))
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(self.encode_words(text)))
+        return unpacked(b"".join(self.encode_words(text))).tolist()
 
     def count(self, text: str) -> int:
         """Number of tokens of ``text``."""
-        return sum(map(len, self.encode_words(text)))
+        return sum(map(len, self.encode_words(text))) // TOKEN_BYTES
 
     def decode_bytes(self, tokens: Iterable[int]) -> bytes:
         """The labels of the tokens' arcs; parts of a text may end within a character."""
@@ -202,18 +216,22 @@ def texts_of(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield part.first, [raw[a:b].decode("utf-8", "replace") for a, b in zip(part.bounds[:-1], part.bounds[1:], strict=True)]
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, kept_words: int = KEPT_WORDS // 4) -> DataFrame:
     """``doc_id`` and ``tokens``, the token ids of the whole text, for every row.
 
     Null and empty texts have no tokens. Other columns are ignored. ``tokenizer``
-    is a file that every executor can open.
+    is a file that every executor can open. More ``kept_words`` save time and
+    take memory in each Python worker; the default leaves room for the other
+    steps of a pipeline.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = MergeAutomaton(tokenizer)  # goes with the task, since workers live on and later steps of a pipeline need the memory
+        model = MergeAutomaton(tokenizer, kept_words)  # goes with the task, since workers live on and later steps of a pipeline need the memory
         for batch in batches:
             for first, texts in texts_of(batch.column(1)):
-                tokens = pa.array([model.encode(x) for x in texts], pa.list_(pa.int32()))
+                encoded = [b"".join(model.encode_words(x)) for x in texts]
+                ends = pa.array([0, *accumulate(len(x) // TOKEN_BYTES for x in encoded)], pa.int32())
+                tokens = pa.ListArray.from_arrays(ends, pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(encoded))]))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), tokens], ["doc_id", "tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
@@ -248,13 +266,14 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = automaton(tokenizer)
-        kept: dict[tuple[int, ...], tuple[str, bytes]] = {}
+        kept: dict[bytes, tuple[str, bytes]] = {}
 
-        def written(tokens: tuple[int, ...]) -> tuple[str, bytes]:
+        def written(tokens: bytes) -> tuple[str, bytes]:
             if len(kept) >= KEPT_WORDS:
                 kept.clear()
-            out = ",".join(map(str, tokens)), model.decode_bytes(tokens)
-            if len(tokens) <= KEPT_LENGTH:
+            ids = unpacked(tokens)
+            out = ",".join(map(str, ids)), model.decode_bytes(ids)
+            if len(ids) <= KEPT_LENGTH:
                 kept[tokens] = out
             return out
 
@@ -266,7 +285,7 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
                     parts = [kept.get(x) or written(x) for x in words]
                     ids, decoded = zip(*parts, strict=True) if parts else ((), ())
                     text = b"".join(decoded).decode("utf-8", "replace")
-                    rows.append((sum(map(len, words)), sha256(",".join(ids).encode()).hexdigest(), sha256(text.encode()).hexdigest()))
+                    rows.append((sum(map(len, words)) // TOKEN_BYTES, sha256(",".join(ids).encode()).hexdigest(), sha256(text.encode()).hexdigest()))
                 columns = [pa.array(x) for x in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
